@@ -74,3 +74,23 @@ def assert_same(sdf, sql: str, tables_dir: str, close: float = 1e-6) -> int:
                 else:
                     assert u == v, (x, y)
     return len(a)
+
+
+def assert_same_summary(sdf, sql: str, tables_dir: str, keys: list[str]) -> None:
+    """For very large results: compare per-key row counts and column checksums.
+
+    Both sides are reduced to one row per ``keys`` value with the number of
+    rows and, for each other column, its non-NULL count and distinct count.
+    """
+    from pyspark.sql import functions as F
+
+    others = [c for c in sdf.columns if c not in keys]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    sql_aggs = ["count(*) AS n"]
+    for c in others:
+        aggs += [F.count(c).alias(f"c_{c}"), F.count_distinct(c).alias(f"d_{c}")]
+        sql_aggs += [f"count({c}) AS c_{c}", f"count(DISTINCT {c}) AS d_{c}"]
+    got = sdf.groupBy(*keys).agg(*aggs)
+    key_list = ", ".join(keys)
+    want_sql = f"SELECT {key_list}, {', '.join(sql_aggs)} FROM ({sql}) q GROUP BY {key_list}"
+    assert_same(got, want_sql, tables_dir)

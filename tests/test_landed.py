@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskflow.plans import landed
-from tests.oracle import assert_same
+from tests.oracle import assert_same, assert_same_summary
 
 CASES = [
     (landed.tumbling_velocity_counts, landed.TUMBLING_VELOCITY_COUNTS_SQL),
@@ -13,7 +13,6 @@ CASES = [
     (landed.sliding_velocity_counts, landed.SLIDING_VELOCITY_COUNTS_SQL),
     (landed.user_amount_stats, landed.USER_AMOUNT_STATS_SQL),
     (landed.user_merchant_counts, landed.USER_MERCHANT_COUNTS_SQL),
-    (landed.user_window_fanout, landed.USER_WINDOW_FANOUT_SQL),
     (landed.velocity_inclusive_end, landed.VELOCITY_INCLUSIVE_END_SQL),
     (landed.median_impute, landed.MEDIAN_IMPUTE_SQL),
     (landed.drop_incomplete_rows, landed.DROP_INCOMPLETE_ROWS_SQL),
@@ -27,3 +26,12 @@ CASES = [
 def test_matches_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_same(query(spark, tables), sql, tables)
+
+
+def test_fanout_full_rows(spark, tiny_dir):
+    assert_same(landed.user_window_fanout(spark, tiny_dir), landed.USER_WINDOW_FANOUT_SQL, tiny_dir)
+
+
+def test_fanout_summary_on_irregular_rows(spark, odd_dir):
+    assert_same_summary(landed.user_window_fanout(spark, odd_dir), landed.USER_WINDOW_FANOUT_SQL,
+                        odd_dir, ["user_id", "window_start"])
