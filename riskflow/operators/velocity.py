@@ -87,14 +87,14 @@ def attach_velocity(df: DataFrame, key: str, ts: str, size: str,
     """
     if counts is None:
         counts = tumbling_counts(df, key, ts, size, count_col)
-    counts = counts.select(F.col(key).alias("_k"), F.col("window_start").alias("_ws"),
+    counts = counts.select(F.col(key).alias("_k"), F.col("window_start").alias("_cws"),
                            "window_start", "window_end", count_col)
     step = _interval_micros(size)
     start = window_start(F.col(ts), size)
     if closed == "left":
         probe = df.withColumn("_ws", start)
-        joined = probe.join(counts, (F.col(key) == F.col("_k")) & (F.col("_ws") == counts["_ws"]), "left")
-        return joined.drop("_k", "_ws")
+        joined = probe.join(counts, (F.col(key) == F.col("_k")) & (F.col("_ws") == F.col("_cws")), "left")
+        return joined.drop("_k", "_ws", "_cws")
     if closed != "both":
         raise ValueError(f"closed must be 'left' or 'both', got {closed!r}")
     # Candidate windows: the row's own, plus the previous one when the row sits
@@ -108,11 +108,11 @@ def attach_velocity(df: DataFrame, key: str, ts: str, size: str,
                .withColumn("_ws", F.col("_cand.s"))
                .withColumn("_own", F.col("_cand.own"))
                .drop("_cand"))
-    joined = probe.join(counts, (F.col(key) == F.col("_k")) & (probe["_ws"] == counts["_ws"]), "left")
+    joined = probe.join(counts, (F.col(key) == F.col("_k")) & (F.col("_ws") == F.col("_cws")), "left")
     # The own window always exists for a row with key and time, so only the
     # extra candidate can miss; drop it when it does.
     kept = joined.where(F.col("_own") | F.col("_k").isNotNull())
-    return kept.drop("_k", "_ws", "_own")
+    return kept.drop("_k", "_ws", "_cws", "_own")
 
 
 def attach_user_windows(df: DataFrame, counts: DataFrame, key: str = "user_id") -> DataFrame:
