@@ -50,6 +50,56 @@ def prepare_scaled_features_job(spark: SparkSession, tables_dir: str,
     return _snapshot(spark, prepare.prepare_scaled_features(raw, rules), "model_ready_scaled")
 
 
+_SCALED_ROWS_SQL = """
+WITH rows AS (
+  SELECT transaction_id, user_id, amount, "type", timestamp_ts FROM raw_transactions
+  WHERE transaction_id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL
+    AND NOT isnan(amount) AND timestamp_ts IS NOT NULL
+), c AS (
+  SELECT user_id, epoch_us(timestamp_ts) // 300000000 AS w, count(*) AS user_tx_count
+  FROM rows GROUP BY 1, 2
+)
+SELECT r.*, hour(r.timestamp_ts AT TIME ZONE 'UTC')::INTEGER AS hour_of_day,
+       (dayofweek(r.timestamp_ts AT TIME ZONE 'UTC') + 1)::INTEGER AS day_of_week,
+       CASE WHEN r."type" = 'purchase' THEN 1 ELSE 0 END AS type_index,
+       c.user_tx_count, CASE WHEN c.user_tx_count > 5 THEN 1 ELSE 0 END AS rapid_transaction
+FROM rows r JOIN c ON r.user_id = c.user_id AND epoch_us(r.timestamp_ts) // 300000000 = c.w
+"""
+
+PREPARE_SCALED_FEATURES_SQL = f"""
+WITH f AS ({_SCALED_ROWS_SQL}), s AS (
+  SELECT coalesce(stddev_samp(amount), 0) AS s0, coalesce(stddev_samp(user_tx_count), 0) AS s1,
+         coalesce(stddev_samp(hour_of_day), 0) AS s2, coalesce(stddev_samp(day_of_week), 0) AS s3,
+         coalesce(stddev_samp(type_index), 0) AS s4, coalesce(stddev_samp(rapid_transaction), 0) AS s5
+  FROM f
+)
+SELECT transaction_id, user_id, amount, "type", timestamp_ts, hour_of_day, day_of_week, type_index,
+       user_tx_count, rapid_transaction, amount AS amount_imputed,
+       user_tx_count::DOUBLE AS user_tx_count_imputed,
+       [amount, user_tx_count::DOUBLE, hour_of_day::DOUBLE, day_of_week::DOUBLE, type_index::DOUBLE,
+        rapid_transaction::DOUBLE] AS features,
+       [CASE WHEN s0 = 0 THEN 0.0 ELSE amount / s0 END,
+        CASE WHEN s1 = 0 THEN 0.0 ELSE user_tx_count / s1 END,
+        CASE WHEN s2 = 0 THEN 0.0 ELSE hour_of_day / s2 END,
+        CASE WHEN s3 = 0 THEN 0.0 ELSE day_of_week / s3 END,
+        CASE WHEN s4 = 0 THEN 0.0 ELSE type_index / s4 END,
+        CASE WHEN s5 = 0 THEN 0.0 ELSE rapid_transaction / s5 END] AS scaled_features
+FROM f, s
+"""
+
+FEATURE_SCALE_FACTORS_SQL = f"""
+WITH f AS ({_SCALED_ROWS_SQL})
+SELECT 0 AS position, 'amount_imputed' AS feature, avg(amount) AS mean,
+       coalesce(stddev_samp(amount), 0) AS std FROM f
+UNION ALL SELECT 1, 'user_tx_count_imputed', avg(user_tx_count), coalesce(stddev_samp(user_tx_count), 0) FROM f
+UNION ALL SELECT 2, 'hour_of_day', avg(hour_of_day), coalesce(stddev_samp(hour_of_day), 0) FROM f
+UNION ALL SELECT 3, 'day_of_week', avg(day_of_week), coalesce(stddev_samp(day_of_week), 0) FROM f
+UNION ALL SELECT 4, 'type_index', avg(type_index), coalesce(stddev_samp(type_index), 0) FROM f
+UNION ALL SELECT 5, 'rapid_transaction', avg(rapid_transaction), coalesce(stddev_samp(rapid_transaction), 0)
+FROM f
+"""
+
+
 def feature_scale_factors(spark: SparkSession, tables_dir: str,
                           rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Mean and sample deviation of each packed linear-model feature."""

@@ -41,25 +41,33 @@ def build_session(master: str | None = None, app_name: str = "riskflow",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session, without Spark's per-context suffix.
 
-    On a local master with no folder configured, a fresh folder is made and
-    registered.  On a cluster an unset folder is an error: a machine-local
-    path would not be visible to the executors.
+    ``spark.checkpoint.dir`` wins; otherwise the folder given to
+    ``setCheckpointDir``.  On a local master with neither, one stable folder
+    under the system temporary folder is used and registered.  On a cluster
+    an unset folder is an error: a machine-local path would not be visible to
+    the executors.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(for example an object-store or HDFS path) before running jobs")
-        configured = tempfile.mkdtemp(prefix="riskflow-ckpt-")
+        # Spark appends a per-context folder; artifacts are shared across contexts.
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a shared folder "
+            "(for example an object-store or HDFS path) before running jobs")
+    # One stable folder per machine in local mode, so artifacts keyed by their
+    # inputs (fitted models, stream checkpoints) are reused by later sessions.
+    configured = os.path.join(tempfile.gettempdir(), "riskflow-checkpoints")
     sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return configured
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
