@@ -21,9 +21,9 @@ from riskflow.functions.rules import (
     risk_score,
     to_usd,
 )
-from riskflow.functions.timefns import local_wall_clock, utc_date
-from riskflow.operators.behaviour import attach_merchant_counts, attach_user_stats
-from riskflow.operators.velocity import attach_velocity
+from riskflow.functions.timefns import local_wall_clock, parse_v1_event_time, utc_date
+from riskflow.operators.behaviour import user_amount_stats
+from riskflow.operators.velocity import attach_velocity, sliding_counts, tumbling_counts
 
 SCORED_COLUMNS = [
     "transaction_id", "user_id", "amount", "currency", "country", "type", "merchant",
@@ -52,18 +52,30 @@ def behavioural_rules(df: DataFrame, rules: RuleConfig = DEFAULT_RULES,
                       velocity_closed: str = "left") -> DataFrame:
     """Velocity, spending-anomaly and merchant rules, the risk score and the label.
 
-    A NULL user or time misses the velocity count, so its rapid flag, score
-    and label stay NULL; a NULL merchant gives ``is_new_merchant`` 0.
+    The three aggregates (5-second counts, user mean and deviation, user-
+    merchant counts) are all computed from ``df`` itself, each reading only
+    its own columns, and joined back in turn; small aggregates are broadcast
+    by adaptive execution at run time.  A NULL user or time misses the
+    velocity count, so its rapid flag, score and label stay NULL; a NULL
+    merchant gives ``is_new_merchant`` 0.
     """
-    with_velocity = attach_velocity(df, "user_id", "timestamp_utc", rules.velocity_window,
-                                    "tx_count_5s", closed=velocity_closed)
-    with_velocity = with_velocity.drop("window_start", "window_end")
-    with_velocity = with_velocity.withColumn("is_rapid_tx",
-                                             is_rapid(F.col("tx_count_5s"), rules.rapid_count))
-    with_stats = attach_user_stats(with_velocity, "amount", "user_id")
-    with_merchants = attach_merchant_counts(with_stats, "user_id", "merchant")
+    counts = tumbling_counts(df.select("user_id", "timestamp_utc"), "user_id", "timestamp_utc",
+                             rules.velocity_window, "tx_count_5s")
+    stats = (user_amount_stats(df.select("user_id", "amount"), "amount", "user_id")
+             .where(F.col("user_id").isNotNull())
+             .select(F.col("user_id").alias("_su"), "avg_amount_user", "std_amount_user"))
+    merchants = (df.where(F.col("user_id").isNotNull() & F.col("merchant").isNotNull())
+                 .groupBy("user_id", "merchant").agg(F.count(F.lit(1)).alias("merchant_count_user"))
+                 .select(F.col("user_id").alias("_mu"), F.col("merchant").alias("_mm"),
+                         "merchant_count_user"))
+    out = attach_velocity(df, "user_id", "timestamp_utc", rules.velocity_window, "tx_count_5s",
+                          closed=velocity_closed, counts=counts).drop("window_start", "window_end")
+    out = out.join(stats, F.col("user_id") == F.col("_su"), "left").drop("_su")
+    out = out.join(merchants, (F.col("user_id") == F.col("_mu")) & (F.col("merchant") == F.col("_mm")),
+                   "left").drop("_mu", "_mm")
     flags = ["is_high_value", "is_foreign_tx", "is_rapid_tx", "is_new_merchant", "is_amount_anomaly"]
-    scored = with_merchants.withColumns({
+    scored = out.withColumns({
+        "is_rapid_tx": is_rapid(F.col("tx_count_5s"), rules.rapid_count),
         "is_new_merchant": is_new_merchant(F.col("merchant_count_user")),
         "is_amount_anomaly": is_amount_anomaly(F.col("amount"), F.col("avg_amount_user"),
                                                F.col("std_amount_user"), rules.anomaly_k),
@@ -85,38 +97,36 @@ def score_behavioural(messages: DataFrame, rules: RuleConfig = DEFAULT_RULES,
     return scored.select(*extra, *SCORED_COLUMNS)
 
 
-def score_basic(messages: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def score_basic(messages: DataFrame, rules: RuleConfig = DEFAULT_RULES,
+                row_key: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Three-rule scoring: high raw amount, foreign, and peak sliding-window velocity.
 
-    Each message is matched to every sliding window that covers it and
-    reduced to one row per message by the peak count; a message without a
-    user or time gets count 1 and no rapid flag.  The label needs two rules.
+    Event time is the strictly parsed text ``timestamp``.  Each message is
+    matched to every sliding window that covers it and reduced to one row per
+    message (``row_key``, unique per record) by the peak count of its user; a
+    message without a user or time gets count 1.  The label needs two rules.
     """
-    from riskflow.functions.timefns import parse_v1_event_time
-
     base = messages.withColumns({
         "event_time": parse_v1_event_time(F.col("timestamp")),
         "is_high_value": is_high_value(F.col("amount"), rules.high_value_raw),
         "is_foreign_tx": is_foreign(F.col("currency"), F.col("country"),
                                     rules.home_currency, rules.domestic_countries),
     })
-    from riskflow.operators.velocity import sliding_counts
-
-    counts = sliding_counts(base, "user_id", "event_time", rules.sliding_window,
-                            rules.sliding_slide, "tx_count_5s")
-    # Expand each message into its covering windows, join, and keep the peak.
+    counts = sliding_counts(base.select("user_id", "event_time"), "user_id", "event_time",
+                            rules.sliding_window, rules.sliding_slide, "tx_count_5s")
     windows = F.window(F.col("event_time"), rules.sliding_window, rules.sliding_slide)
-    keyed = base.withColumn("_row", F.monotonically_increasing_id())
-    expanded = keyed.select("_row", "user_id", windows.start.alias("_ws"))
-    matched = (expanded.join(counts.select(F.col("user_id").alias("_u"),
-                                           F.col("window_start").alias("_ws"), "tx_count_5s"),
-                             (F.col("user_id") == F.col("_u")) & (expanded["_ws"] == F.col("_ws")),
-                             "inner")
-                       .groupBy("_row").agg(F.max("tx_count_5s").alias("tx_count_5s")))
-    out = keyed.join(matched, "_row", "left").drop("_row")
+    expanded = base.where(F.col("user_id").isNotNull()).select(
+        *row_key, F.col("user_id").alias("_u"), windows.start.alias("_ws"))
+    right = counts.select(F.col("user_id").alias("_cu"), F.col("window_start").alias("_cws"), "tx_count_5s")
+    peak = (expanded.join(right, (F.col("_u") == F.col("_cu")) & (F.col("_ws") == F.col("_cws")), "inner")
+            .groupBy(*row_key).agg(F.max("tx_count_5s").alias("tx_count_5s")))
+    out = base.join(peak, list(row_key), "left")
     out = out.withColumn("tx_count_5s", F.coalesce(F.col("tx_count_5s"), F.lit(1).cast("long")))
     out = out.withColumn("is_rapid_tx", is_rapid(F.col("tx_count_5s"), rules.rapid_count))
     out = out.withColumn("fraud_risk_score",
                          risk_score(["is_high_value", "is_foreign_tx", "is_rapid_tx"]))
-    return out.withColumn("is_fraudulent",
-                          F.col("fraud_risk_score") >= F.lit(rules.basic_fraud_min_score))
+    out = out.withColumn("is_fraudulent",
+                         F.col("fraud_risk_score") >= F.lit(rules.basic_fraud_min_score))
+    return out.select(*row_key, "transaction_id", "user_id", "amount", "currency", "country", "type",
+                      "event_time", "is_high_value", "is_foreign_tx", "tx_count_5s", "is_rapid_tx",
+                      "fraud_risk_score", "is_fraudulent")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.functions.timefns import parse_v1_event_time
-from riskflow.operators.scorer import score_behavioural
+from riskflow.operators.scorer import score_basic, score_behavioural
 from riskflow.schemas import MESSAGE_FIELDS
-from riskflow.sources.tables import TX_TOPIC, read_named
+from riskflow.session import workspace
+from riskflow.sources.tables import TX_TOPIC, read_named, write_snapshot
 from riskflow.sources.topic import decode_transactions
 
 # Offsets per block when a running value is taken along a topic partition:
@@ -183,7 +184,11 @@ def score_topic_transactions(spark: SparkSession, tables_dir: str,
     familiarity are computed over all decoded messages.
     """
     decoded = decode_transactions(_topic(spark, tables_dir), keep=("partition", "offset"))
-    return score_behavioural(decoded, rules)
+    # Parse the JSON once: the scorer reads its input four times (rows and
+    # three aggregates), and a columnar copy lets each read take only its columns.
+    path = workspace(spark, "tables", "decoded_topic")
+    write_snapshot(decoded, path)
+    return score_behavioural(spark.read.parquet(path), rules)
 
 
 SCORE_TOPIC_TRANSACTIONS_SQL = f"""
@@ -224,3 +229,41 @@ SELECT "partition", "offset", transaction_id, user_id, amount, currency, country
        (event_time AT TIME ZONE 'UTC')::DATE AS event_date
 FROM jn
 """
+
+
+def score_topic_basic(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Three-rule scoring of every topic record: high raw amount, foreign, peak sliding velocity."""
+    decoded = decode_transactions(_topic(spark, tables_dir), keep=("partition", "offset"))
+    return score_basic(decoded, rules)
+
+
+SCORE_TOPIC_BASIC_SQL = rf"""
+WITH {_DECODE_CTE},
+tm AS (
+  SELECT d.*, CASE WHEN regexp_full_match("timestamp", '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}\.\d{{1,6}}')
+                   THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f')::TIMESTAMPTZ END AS event_time
+  FROM d
+),
+c AS (
+  SELECT user_id, (epoch_us(event_time) // 1000000) - k AS s, count(*) AS n
+  FROM tm, range(0, 5) AS r(k) WHERE event_time IS NOT NULL GROUP BY 1, 2
+),
+p AS (
+  SELECT tm."partition", tm."offset", max(c.n) AS peak
+  FROM tm, range(0, 5) AS r(k)
+  JOIN c ON tm.user_id = c.user_id AND (epoch_us(tm.event_time) // 1000000) - r.k = c.s
+  WHERE tm.event_time IS NOT NULL GROUP BY 1, 2
+),
+f AS (
+  SELECT tm.*, CASE WHEN amount > 400 AND NOT isnan(amount) THEN 1 ELSE 0 END AS is_high_value,
+         CASE WHEN currency <> 'USD' AND country NOT IN ('USA', 'UK') THEN 1 ELSE 0 END AS is_foreign_tx,
+         coalesce(p.peak, 1) AS tx_count_5s
+  FROM tm LEFT JOIN p ON tm."partition" = p."partition" AND tm."offset" = p."offset"
+)
+SELECT "partition", "offset", transaction_id, user_id, amount, currency, country, "type", event_time,
+       is_high_value, is_foreign_tx, tx_count_5s,
+       CASE WHEN tx_count_5s > 2 THEN 1 ELSE 0 END AS is_rapid_tx,
+       (is_high_value + is_foreign_tx + CASE WHEN tx_count_5s > 2 THEN 1 ELSE 0 END)::INTEGER AS fraud_risk_score,
+       (is_high_value + is_foreign_tx + CASE WHEN tx_count_5s > 2 THEN 1 ELSE 0 END) >= 2 AS is_fraudulent
+FROM f
+"""

@@ -13,6 +13,7 @@ CASES = [
     (T.late_message_report, T.LATE_MESSAGE_REPORT_SQL),
     (T.topic_quality_report, T.TOPIC_QUALITY_REPORT_SQL),
     (T.score_topic_transactions, T.SCORE_TOPIC_TRANSACTIONS_SQL),
+    (T.score_topic_basic, T.SCORE_TOPIC_BASIC_SQL),
 ]
 
 
