@@ -39,7 +39,7 @@ def approx_median(df: DataFrame, col: str, max_rank_error: float = 0.001) -> Dat
                       F.when(F.col("present") > 0, F.col("median")).cast("double").alias("median")))
 
 
-def exact_lower_median(df: DataFrame, col: str, buckets: int = 1024) -> float | None:
+def exact_lower_median(df: DataFrame, col: str, buckets: int = 4096) -> float | None:
     """The smallest present value m with at least half of all present values <= m.
 
     Exact and distributed: one pass sketches ``buckets`` range boundaries, the

@@ -112,3 +112,13 @@ def currency_coverage(df: DataFrame, rates: Mapping[str, float],
                     usd_rate(F.col(currency), rates).alias("rate"),
                     F.col("null_amounts").cast("long").alias("null_amounts"),
                     "usd_total"))
+
+
+def flagged(df: DataFrame, col: str, value: object = 1) -> DataFrame:
+    """Rows whose ``col`` equals ``value`` (predicted frauds, fired rules)."""
+    return df.where(F.col(col) == F.lit(value))
+
+
+def present(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is non-NULL (and not NaN for floating columns)."""
+    return drop_incomplete(df, [col])

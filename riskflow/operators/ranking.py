@@ -42,7 +42,7 @@ def _range_buckets(df: DataFrame, order_col: str, buckets: int, strata: Sequence
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
                    descending: bool = False, inclusive: bool = True,
-                   buckets: int = 256) -> DataFrame:
+                   buckets: int = 2048) -> DataFrame:
     """Running sums of ``value_cols`` in ``order_col`` order, one row per input row.
 
     Rows must have distinct ``order_col`` values (aggregate first).  Adds
@@ -68,7 +68,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
 
 def stratified_ranks(df: DataFrame, strata: Sequence[str], seed: int,
                      rank_col: str = "_rank", size_col: str = "_n",
-                     buckets: int = 64) -> DataFrame:
+                     buckets: int = 4096) -> DataFrame:
     """Give every row a 0-based rank within its stratum, in seeded-hash order.
 
     Identical rows get consecutive ranks.  The result depends only on the

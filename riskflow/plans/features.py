@@ -12,20 +12,36 @@ from pyspark.sql import functions as F
 
 from riskflow.config import DEFAULT_RULES, MODEL_FEATURES, MODEL_LABEL, RuleConfig
 from riskflow.operators import prepare, sampling, scoring
-from riskflow.session import workspace
-from riskflow.sources.tables import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, read_named, write_snapshot
+from riskflow.session import input_fingerprint, workspace
+from riskflow.sources.tables import (
+    RAW_TRANSACTIONS,
+    SCORED_TRANSACTIONS,
+    read_named,
+    read_table,
+    table_path,
+    write_snapshot,
+)
+
+
+def snapshot_path(spark: SparkSession, name: str, source: str) -> str:
+    """Where a job's output table for one input lives: keyed by the input's files.
 
+    Distinct inputs never share an output folder, so a DataFrame returned for
+    one input can never read another input's rewrite.
+    """
+    return workspace(spark, "tables", f"{name}-{input_fingerprint(spark, source)}")
 
-def _snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = workspace(spark, "tables", name)
+
+def _snapshot(spark: SparkSession, df: DataFrame, name: str, source: str) -> DataFrame:
+    path = snapshot_path(spark, name, source)
     write_snapshot(df, path)
     return spark.read.parquet(path)
 
 
 def prepare_model_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine zero-filled features and the label per scored row; replaces the model-ready table."""
-    scored = read_named(spark, tables_dir, SCORED_TRANSACTIONS)
-    return _snapshot(spark, prepare.prepare_model_features(scored), "model_ready")
+    source = table_path(tables_dir, SCORED_TRANSACTIONS)
+    return _snapshot(spark, prepare.prepare_model_features(read_table(spark, source)), "model_ready", source)
 
 
 PREPARE_MODEL_FEATURES_SQL = """
@@ -46,8 +62,9 @@ FROM scored_transactions
 def prepare_scaled_features_job(spark: SparkSession, tables_dir: str,
                                 rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Scaled six-feature rows from landed transactions; replaces the scaled snapshot table."""
-    raw = read_named(spark, tables_dir, RAW_TRANSACTIONS)
-    return _snapshot(spark, prepare.prepare_scaled_features(raw, rules), "model_ready_scaled")
+    source = table_path(tables_dir, RAW_TRANSACTIONS)
+    return _snapshot(spark, prepare.prepare_scaled_features(read_table(spark, source), rules),
+                     "model_ready_scaled", source)
 
 
 _SCALED_ROWS_SQL = """

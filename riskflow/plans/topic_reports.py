@@ -14,8 +14,8 @@ from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.functions.timefns import parse_v1_event_time
 from riskflow.operators.scorer import score_basic, score_behavioural
 from riskflow.schemas import MESSAGE_FIELDS
-from riskflow.session import workspace
-from riskflow.sources.tables import TX_TOPIC, read_named, write_snapshot
+from riskflow.session import input_fingerprint, workspace
+from riskflow.sources.tables import TX_TOPIC, read_named, table_path, write_snapshot
 from riskflow.sources.topic import decode_transactions
 
 # Offsets per block when a running value is taken along a topic partition:
@@ -74,7 +74,7 @@ PARSE_V1_EVENT_TIME_SQL = rf"""
 WITH {_DECODE_CTE}
 SELECT "partition", "offset", "timestamp" AS timestamp_text,
        CASE WHEN regexp_full_match("timestamp", '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}\.\d{{1,6}}')
-            THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f')::TIMESTAMPTZ END AS event_time
+            THEN timezone('UTC', try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f')) END AS event_time
 FROM d
 """.replace("{{", "{").replace("}}", "}")
 
@@ -168,7 +168,7 @@ SELECT "partition", count(*) AS messages, count(DISTINCT value) AS distinct_valu
        count(*) FILTER (WHERE timestamp_utc IS NULL) AS null_event_time,
        count(*) FILTER (WHERE "timestamp" IS NOT NULL AND NOT (
            regexp_full_match("timestamp", '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}\.\d{{1,6}}')
-           AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f')::TIMESTAMPTZ IS NOT NULL)) AS unparsed_v1_time,
+           AND timezone('UTC', try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f')) IS NOT NULL)) AS unparsed_v1_time,
        count(*) FILTER (WHERE key IS NULL) AS keyless,
        min("offset") AS min_offset, max("offset") AS max_offset,
        min(broker_time) AS first_broker_time, max(broker_time) AS last_broker_time
@@ -186,7 +186,8 @@ def score_topic_transactions(spark: SparkSession, tables_dir: str,
     decoded = decode_transactions(_topic(spark, tables_dir), keep=("partition", "offset"))
     # Parse the JSON once: the scorer reads its input four times (rows and
     # three aggregates), and a columnar copy lets each read take only its columns.
-    path = workspace(spark, "tables", "decoded_topic")
+    path = workspace(spark, "tables",
+                     f"decoded_topic-{input_fingerprint(spark, table_path(tables_dir, TX_TOPIC))}")
     write_snapshot(decoded, path)
     return score_behavioural(spark.read.parquet(path), rules)
 
@@ -241,7 +242,7 @@ SCORE_TOPIC_BASIC_SQL = rf"""
 WITH {_DECODE_CTE},
 tm AS (
   SELECT d.*, CASE WHEN regexp_full_match("timestamp", '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}\.\d{{1,6}}')
-                   THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f')::TIMESTAMPTZ END AS event_time
+                   THEN timezone('UTC', try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f')) END AS event_time
   FROM d
 ),
 c AS (

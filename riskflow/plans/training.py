@@ -52,7 +52,7 @@ def fit_logistic(spark: SparkSession, raw: DataFrame, model_dir: str,
     rows = prepare.prepare_scaled_features(raw, rules, scale=False)
     split = sampling.random_split(rows, rules.test_fraction, rules.seed,
                                   cols=["transaction_id", "user_id", "amount", "type", "timestamp_ts"])
-    path = workspace(spark, "tables", "logistic_split")
+    path = f"{model_dir}/split"
     write_snapshot(train.with_label(split, "rapid_transaction"), path)
     split = spark.read.parquet(path)
     train_rows = split.where(F.col("split") == "train")
@@ -100,7 +100,7 @@ def infer_basic_predictions(spark: SparkSession, tables_dir: str,
     scored = scoring.score(rows, model)
     out = scored.select("transaction_id", "user_id", "amount", "rapid_transaction",
                         F.col("prediction").cast("double").alias("prediction"))
-    path = workspace(spark, "tables", "basic_predictions")
+    path = f"{model_dir}/basic_predictions"
     write_snapshot(out, path)
     return spark.read.parquet(path)
 
@@ -120,7 +120,7 @@ def fit_boosted(spark: SparkSession, scored: DataFrame, model_dir: str,
     model with its features and threshold, the search table, feature
     importances and the test metrics under ``model_dir``.
     """
-    write_snapshot(prepare.prepare_model_features(scored), workspace(spark, "tables", "model_ready"))
+    write_snapshot(prepare.prepare_model_features(scored), f"{model_dir}/model_ready")
     rows = prepare.model_ready_label_rows(scored, carry=("transaction_id",))
     split = sampling.stratified_split(rows, MODEL_LABEL, rules.test_fraction, rules.seed)
     split_path = f"{model_dir}/split"
@@ -251,7 +251,7 @@ def infer_daily_predictions(spark: SparkSession, tables_dir: str, rules: RuleCon
     now = time.time()
     run_ts = int(now) if run_ts is None else run_ts
     run_date = run_date or dt.datetime.fromtimestamp(run_ts, dt.timezone.utc).date()
-    out_path = workspace(spark, "tables", "fraud_predictions")
+    out_path = f"{model_dir}/fraud_predictions"
     written, _summary = score_daily(spark, read_table(spark, scored_path), model_dir, out_path,
                                     run_date, run_ts, rules)
     return written
@@ -264,13 +264,14 @@ def run_full_cycle(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEF
     """
     from riskflow.streaming.topic_streams import drain_topic_to_scored
 
-    scored_path = workspace(spark, "tables", "cycle_scored")
-    checkpoint = workspace(spark, "checkpoints", "cycle_scored")
-    drain_topic_to_scored(spark, table_path(tables_dir, "tx_topic"), scored_path, checkpoint, rules)
+    topic = table_path(tables_dir, "tx_topic")
+    base = workspace(spark, "cycles", input_fingerprint(spark, topic))
+    scored_path, checkpoint = f"{base}/scored_transactions", f"{base}/checkpoint"
+    drain_topic_to_scored(spark, topic, scored_path, checkpoint, rules)
     model_dir = _ensure_boosted(spark, scored_path, rules)
     run_ts = int(time.time())
     run_date = dt.datetime.fromtimestamp(run_ts, dt.timezone.utc).date()
-    out_path = workspace(spark, "tables", "cycle_predictions")
+    out_path = f"{base}/fraud_predictions"
     _written, summary = score_daily(spark, read_table(spark, scored_path), model_dir, out_path,
                                     run_date, run_ts, rules)
     return summary

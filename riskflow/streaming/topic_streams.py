@@ -213,3 +213,24 @@ def console_monitor(scored: DataFrame, columns: list[str]):
     return (scored.select(*columns).writeStream.format("console")
             .option("truncate", "false").outputMode("append").start())
 
+
+
+def fan_out(stream: DataFrame, sinks: list, checkpoint: str, trigger: dict | None = None):
+    """Feed one stream to several batch sinks per micro-batch, computing it once.
+
+    Each sink is a function ``(batch_df, batch_id) -> None``; the batch is
+    persisted for the duration of the sinks and released afterwards.  Sinks
+    should overwrite by batch id (see :func:`riskflow.sources.tables.append_by_date`)
+    so a replayed batch replaces itself.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for sink in sinks:
+                sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.start()

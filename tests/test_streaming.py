@@ -71,3 +71,25 @@ def test_stream_scorer_replay_does_not_duplicate(spark, tiny_dir, scratch_dir):
     scored = spark.read.parquet(out)
     assert scored.count() == spark.read.parquet(source).count()
     assert "event_date" in scored.columns and "batch_id" in scored.columns
+
+
+def test_fan_out_feeds_every_sink_once(spark, tiny_dir, scratch_dir):
+    from riskflow.sources.tables import append_by_date
+
+    source = f"{tiny_dir}/tx_topic.parquet"
+    decoded = S.decode_transactions(S.topic_file_stream(spark, source), keep=("partition", "offset"))
+    scored_out, raw_out = os.path.join(scratch_dir, "scored"), os.path.join(scratch_dir, "raw")
+
+    def scored_sink(batch, batch_id):
+        append_by_date(S.score_behavioural(batch), scored_out, batch_id)
+
+    def raw_sink(batch, batch_id):
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(raw_out)
+
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    S._run(S.fan_out(decoded, [scored_sink, raw_sink], ckpt))
+    S._run(S.fan_out(decoded, [scored_sink, raw_sink], ckpt))
+    n = spark.read.parquet(source).count()
+    assert spark.read.parquet(scored_out).count() == n
+    assert spark.read.parquet(raw_out).count() == n
