@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from riskflow.config import DEFAULT_RULES, MODEL_FEATURES, MODEL_LABEL, SCALED_F
 from riskflow.functions.rules import indicator
 from riskflow.functions.timefns import calendar_features
 from riskflow.operators.quality import drop_incomplete, fill_defaults
+from riskflow.operators.ranking import _range_buckets, range_count
 from riskflow.operators.velocity import attach_velocity
 
 REQUIRED_RAW = ("transaction_id", "user_id", "amount", "timestamp_ts")
@@ -39,34 +39,30 @@ def approx_median(df: DataFrame, col: str, max_rank_error: float = 0.001) -> Dat
                       F.when(F.col("present") > 0, F.col("median")).cast("double").alias("median")))
 
 
-def exact_lower_median(df: DataFrame, col: str, buckets: int = 4096) -> float | None:
+def exact_lower_median(df: DataFrame, col: str, rows_per_range: int = 250_000) -> float | None:
     """The smallest present value m with at least half of all present values <= m.
 
-    Exact and distributed: one pass sketches ``buckets`` range boundaries, the
-    values are bucketed in the JVM, per-bucket totals give cumulative offsets,
-    and only the bucket holding rank ceil(n/2) is ranked.  Repeated values
-    collapse to (value, count) first, so a hot value costs one row.
+    Exact and distributed: repeated values collapse to (value, count) first,
+    so a hot value costs one row; the distinct values are cut into value
+    ranges (a sketch gives the boundaries, the JVM bucketizer assigns them),
+    per-range totals give cumulative offsets, and only the range holding rank
+    ceil(n/2) is ranked.
     """
     values = df.where(_present(col)).select(F.col(col).cast("double").alias("v"))
-    probs = [i / buckets for i in range(1, buckets)]
-    head = values.agg(F.count(F.lit(1)).alias("n"),
-                      F.percentile_approx("v", probs, 10 * buckets).alias("bounds")).first()
-    n = int(head["n"])
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    head = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).first()
+    n = int(head["n"] or 0)
     if n == 0:
         return None
     target = (n + 1) // 2
-    bounds = sorted(set(float(b) for b in (head["bounds"] or [])))
-    splits = [-math.inf, *bounds, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="b",
-                          handleInvalid="keep").transform(values)
-    counts = bucketed.groupBy("b", "v").agg(F.count(F.lit(1)).alias("c"))
-    per_bucket = counts.groupBy("b").agg(F.sum("c").alias("total"))
-    # At most len(splits) rows: a running total over them is tiny.
+    bucketed = _range_buckets(counts, "v", range_count(int(head["d"]), rows_per_range), ()).withColumnRenamed("_b", "b")
+    per_bucket = bucketed.groupBy("b").agg(F.sum("c").alias("total"))
+    # One row per range: a running total over them is tiny.
     offsets = per_bucket.withColumn(
         "before", F.coalesce(F.sum("total").over(
             Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     chosen = offsets.where((F.col("before") < target) & (F.col("before") + F.col("total") >= target))
-    inside = counts.join(F.broadcast(chosen.select("b", "before")), "b")
+    inside = bucketed.join(F.broadcast(chosen.select("b", "before")), "b")
     ranked = inside.withColumn(
         "cum", F.col("before") + F.sum("c").over(
             Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))

@@ -30,8 +30,23 @@ def seeded_unit(seed: int, cols: Sequence[Column | str]) -> Column:
     return (F.pmod(h, F.lit(_UNIT)).cast("double") / F.lit(float(_UNIT)))
 
 
+ROWS_PER_RANGE = 250_000
+MAX_RANGES = 4096
+
+
+def range_count(n: int, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> int:
+    """How many value ranges to cut ``n`` rows into: about ``rows_per_range`` each."""
+    return max(1, min(max_ranges, -(-n // rows_per_range)))
+
+
 def _range_buckets(df: DataFrame, order_col: str, buckets: int, strata: Sequence[str]) -> DataFrame:
-    """Add ``_b``: the index of the value range holding ``order_col``."""
+    """Add ``_b``: the index of the value range holding ``order_col``.
+
+    With one range no sketch is needed; otherwise one pass computes the range
+    boundaries and the JVM bucketizer assigns each row by binary search.
+    """
+    if buckets <= 1:
+        return df.withColumn("_b", F.lit(0.0))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs,
                                         10 * buckets).alias("b")).first()["b"] or []
@@ -42,13 +57,16 @@ def _range_buckets(df: DataFrame, order_col: str, buckets: int, strata: Sequence
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
                    descending: bool = False, inclusive: bool = True,
-                   buckets: int = 2048) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Running sums of ``value_cols`` in ``order_col`` order, one row per input row.
 
     Rows must have distinct ``order_col`` values (aggregate first).  Adds
     ``cum_<col>`` for each value column: the sum over all rows at or before
-    this one (``inclusive``) or strictly before it.
+    this one (``inclusive``) or strictly before it.  ``buckets`` defaults to
+    one range per ``ROWS_PER_RANGE`` rows.
     """
+    if buckets is None:
+        buckets = range_count(df.count())
     sign = -1.0 if descending else 1.0
     keyed = df.withColumn("_o", F.col(order_col).cast("double") * F.lit(sign))
     bucketed = _range_buckets(keyed, "_o", buckets, ())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.operators import evaluate
 from riskflow.operators.evaluate import _ratio
+from riskflow.session import checkpoint_dir
 from riskflow.sources.tables import FRAUD_PREDICTIONS, SCORED_TRANSACTIONS, read_named
 
 
@@ -211,8 +212,14 @@ SELECT s.transaction_id, s.score, l.label FROM s JOIN l USING (transaction_id)
 
 
 def stored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One (score, label) pair per transaction found in both tables."""
-    return evaluate.score_label_pairs(_predictions(spark, tables_dir), _scored(spark, tables_dir))
+    """One (score, label) pair per transaction found in both tables.
+
+    Curves and AUC pass over the pairs several times (size, range boundaries,
+    totals), so the pairs are checkpointed once to the shared folder.
+    """
+    checkpoint_dir(spark)
+    pairs = evaluate.score_label_pairs(_predictions(spark, tables_dir), _scored(spark, tables_dir))
+    return pairs.checkpoint(eager=True)
 
 
 def precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,7 +78,29 @@ def test_exact_median_large_with_hot_value(spark):
     df = spark.range(0, 30_000).select(
         F.when(F.col("id") % 3 == 0, F.lit(50.0)).otherwise(F.col("id").cast("double")).alias("a"))
     values = sorted(r["a"] for r in df.collect())
-    assert prepare.exact_lower_median(df, "a") == values[(len(values) + 1) // 2 - 1]
+    want = values[(len(values) + 1) // 2 - 1]
+    assert prepare.exact_lower_median(df, "a") == want
+    # Many small value ranges: the rank still lands on the same value.
+    assert prepare.exact_lower_median(df, "a", rows_per_range=500) == want
+
+
+def test_running_totals_across_ranges_match_brute_force(spark):
+    from riskflow.operators.ranking import running_totals
+
+    df = spark.range(0, 5000).select((F.col("id") * 7 % 1999).cast("double").alias("s"),
+                                     (F.col("id") % 3).alias("w"))
+    per = df.groupBy("s").agg(F.sum("w").alias("w"))
+    rows = {r["s"]: r["w"] for r in per.collect()}
+    for desc, incl in [(True, True), (False, False)]:
+        got = {r["s"]: r["cum_w"] for r in running_totals(per, "s", ["w"], desc, incl, buckets=16).collect()}
+        keys = sorted(rows, reverse=desc)
+        total = 0
+        for k in keys:
+            if incl:
+                total += rows[k]
+            assert got[k] == total, (desc, incl, k)
+            if not incl:
+                total += rows[k]
 
 
 def test_approx_median_rank_error(spark, small_dir):
