@@ -93,3 +93,25 @@ def test_fan_out_feeds_every_sink_once(spark, tiny_dir, scratch_dir):
     n = spark.read.parquet(source).count()
     assert spark.read.parquet(scored_out).count() == n
     assert spark.read.parquet(raw_out).count() == n
+
+
+def test_stream_scorer_equals_batch_per_micro_batch(spark, odd_dir, scratch_dir):
+    """With one file per micro-batch, each batch's rows equal the batch scorer on that file."""
+    topic = spark.read.parquet(f"{odd_dir}/tx_topic.parquet")
+    source = os.path.join(scratch_dir, "source")
+    parts = [(0, 4), (4, 8), (8, 12)]
+    for i, (lo, hi) in enumerate(parts):
+        topic.where(f"partition >= {lo} AND partition < {hi}").coalesce(1).write.parquet(f"{source}/f{i}")
+    out, ckpt = os.path.join(scratch_dir, "scored"), os.path.join(scratch_dir, "ckpt")
+    S.drain_topic_to_scored(spark, source + "/*", out, ckpt, max_files_per_trigger=1)
+    streamed = spark.read.parquet(out)
+    batch_ids = [r[0] for r in streamed.select("batch_id").distinct().collect()]
+    assert len(batch_ids) == len(parts)
+    cols = [c for c in streamed.columns if c not in ("batch_id",)]
+    stored = {b: streamed.where(F.col("batch_id") == b).select(*cols) for b in batch_ids}
+    for lo, hi in parts:
+        batch = S.decode_transactions(topic.where(f"partition >= {lo} AND partition < {hi}"), keep=())
+        want = S.score_behavioural(batch).select(*cols)
+        matches = [b for b, got in stored.items()
+                   if got.count() == want.count() and got.exceptAll(want).count() == 0]
+        assert len(matches) == 1, (lo, hi)
