@@ -86,14 +86,17 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
 
 def stratified_ranks(df: DataFrame, strata: Sequence[str], seed: int,
                      rank_col: str = "_rank", size_col: str = "_n",
-                     buckets: int = 4096) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Give every row a 0-based rank within its stratum, in seeded-hash order.
 
     Identical rows get consecutive ranks.  The result depends only on the
     rows and the seed, not on partitioning or order, and only the
     ``strata x buckets`` totals table is ever gathered in one place.
+    ``buckets`` defaults to one hash range per ``ROWS_PER_RANGE`` rows.
     """
     cols = df.columns
+    if buckets is None:
+        buckets = range_count(df.count())
     collapsed = (df.groupBy(*[F.col(f"`{c}`") for c in cols])
                    .agg(F.count(F.lit(1)).alias("_copies")))
     collapsed = collapsed.withColumn("_u", seeded_unit(seed, [F.col(f"`{c}`") for c in cols]))

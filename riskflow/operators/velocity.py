@@ -123,4 +123,9 @@ def attach_user_windows(df: DataFrame, counts: DataFrame, key: str = "user_id")
     time-free join gives; :func:`attach_velocity` is the per-row alternative.
     """
     right = counts.withColumnRenamed(key, "_k")
+    # The join multiplies rows, so the work follows the probe side's tasks:
+    # spread a probe side that arrives in fewer partitions than there are cores.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, *[F.col(c) for c in df.columns])
     return df.join(right, F.col(key) == F.col("_k"), "inner").drop("_k")
