@@ -98,7 +98,9 @@ def random_search(train: DataFrame, features: Sequence[str], candidates: Sequenc
     maps = [candidate_params(gbt, c) for c in candidates]
     evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
                                                   metricName="fMeasureByLabel", metricLabel=1.0)
-    par = parallelism or max(1, train.sparkSession.sparkContext.defaultParallelism)
+    # Tree fits on modest tables wait on job scheduling more than on CPU, so
+    # twice as many concurrent fits as cores keeps the executors busy.
+    par = parallelism or max(1, 2 * train.sparkSession.sparkContext.defaultParallelism)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
                         numFolds=folds, foldCol=fold_col, parallelism=par, seed=seed)
     model = cv.fit(train)
