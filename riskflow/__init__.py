@@ -9,4 +9,6 @@ jobs that keep the data distributed.
 
 from riskflow.config import DEFAULT_RULES, MODEL_FEATURES, MODEL_LABEL, RuleConfig
 
-__all__ = ["DEFAULT_RULES", "MODEL_FEATURES", "MODEL_LABEL", "RuleConfig"]
+__version__ = "0.1.0"
+
+__all__ = ["DEFAULT_RULES", "MODEL_FEATURES", "MODEL_LABEL", "RuleConfig", "__version__"]

@@ -14,6 +14,7 @@ from riskflow.functions.timefns import calendar_features
 from riskflow.operators.quality import drop_incomplete, fill_defaults
 from riskflow.operators.ranking import _range_buckets, range_count
 from riskflow.operators.velocity import attach_velocity
+from riskflow.session import checkpoint_dir
 
 REQUIRED_RAW = ("transaction_id", "user_id", "amount", "timestamp_ts")
 
@@ -49,7 +50,9 @@ def exact_lower_median(df: DataFrame, col: str, rows_per_range: int = 250_000) -
     ceil(n/2) is ranked.
     """
     values = df.where(_present(col)).select(F.col(col).cast("double").alias("v"))
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    # Several passes read the (value, count) table; checkpoint it once to the shared folder.
+    checkpoint_dir(df.sparkSession)
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     head = counts.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).first()
     n = int(head["n"] or 0)
     if n == 0:

@@ -15,7 +15,7 @@ from riskflow.functions.timefns import parse_v1_event_time
 from riskflow.operators.scorer import score_basic, score_behavioural
 from riskflow.schemas import MESSAGE_FIELDS
 from riskflow.session import input_fingerprint, workspace
-from riskflow.sources.tables import TX_TOPIC, read_named, table_path, write_snapshot
+from riskflow.sources.tables import TX_TOPIC, read_named, table_path, write_once
 from riskflow.sources.topic import decode_transactions
 
 # Offsets per block when a running value is taken along a topic partition:
@@ -188,7 +188,7 @@ def score_topic_transactions(spark: SparkSession, tables_dir: str,
     # three aggregates), and a columnar copy lets each read take only its columns.
     path = workspace(spark, "tables",
                      f"decoded_topic-{input_fingerprint(spark, table_path(tables_dir, TX_TOPIC))}")
-    write_snapshot(decoded, path)
+    write_once(decoded, path)
     return score_behavioural(spark.read.parquet(path), rules)
 
 

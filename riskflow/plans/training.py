@@ -25,6 +25,7 @@ from riskflow.sources.tables import (
     read_table,
     table_path,
     write_daily,
+    write_once,
     write_snapshot,
 )
 
@@ -101,7 +102,7 @@ def infer_basic_predictions(spark: SparkSession, tables_dir: str,
     out = scored.select("transaction_id", "user_id", "amount", "rapid_transaction",
                         F.col("prediction").cast("double").alias("prediction"))
     path = f"{model_dir}/basic_predictions"
-    write_snapshot(out, path)
+    write_once(out, path)
     return spark.read.parquet(path)
 
 

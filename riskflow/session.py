@@ -87,11 +87,13 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short key for a set of input tables, from their file listing.
 
     Lets a job reuse an artifact (a fitted model) built from exactly the same
-    files and rebuild it when any file changes.
+    files by the same library version, and rebuild it when any file changes.
     """
+    from riskflow import __version__
+
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(__version__.encode())
     for path in paths:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = jpath.getFileSystem(hconf)

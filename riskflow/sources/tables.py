@@ -32,6 +32,23 @@ def write_snapshot(df: DataFrame, path: str, max_records_per_file: int = 5_000_0
        .parquet(path))
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write a snapshot unless a complete one is already at ``path``.
+
+    For tables keyed by their inputs: the same inputs give the same content,
+    so an existing complete copy is kept.  This also keeps the files that an
+    earlier, not yet evaluated DataFrame over the same path will read.
+    Returns whether anything was written.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        return False
+    write_snapshot(df, path)
+    return True
+
+
 def write_daily(df: DataFrame, path: str, date_col: str = "date") -> None:
     """Replace only the partitions present in ``df`` (normally one run date).
 
