@@ -35,6 +35,7 @@ def test_folds_balanced(spark, odd_dir):
 
 
 def test_stratified_ranks_spread_a_large_group_of_copies(spark):
+    # Made-up rows: one row repeated 250,001 times beside ten distinct rows.
     df = spark.range(0, 250_001).select(F.lit("same").alias("k"), F.lit(1).alias("y"))
     df = df.unionByName(spark.range(0, 10).select(F.col("id").cast("string").alias("k"), F.lit(0).alias("y")))
     split = sampling.stratified_split(df, "y", 0.2, 42)

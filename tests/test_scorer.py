@@ -15,7 +15,7 @@ def _t(h, m, s, us=0):
     return dt.datetime(2024, 1, 1, h, m, s, us, tzinfo=UTC)
 
 
-# (id, user, amount, currency, country, merchant, time) -> flags, score
+# Made-up payments for the test: (id, user, amount, currency, country, merchant, time) -> flags, score
 EDGE = [
     ("t1", "u1", 100.0, "USD", "USA", "m1", _t(0, 0, 0, 500000), (0, 0, 1, 0, 0), 1),
     ("t2", "u1", 100.0, "USD", "SG", "m1", _t(0, 0, 1), (0, 0, 1, 0, 0), 1),
@@ -71,7 +71,8 @@ def test_one_row_per_message_and_score_is_flag_sum(spark, odd_dir):
 
 
 def test_anomaly_needs_enough_rows(spark):
-    # One large amount among nine small ones cannot exceed mean + 3 std; among ten it can.
+    # Made-up payments: one large amount among nine small ones cannot exceed mean + 3 std;
+    # among ten it can.
     def flagged(n_small):
         rows = [(f"s{i}", "u", 10.0, "USD", "USA", "purchase", "m", _t(5, i, 0)) for i in range(n_small)]
         rows.append(("big", "u", 1000.0, "USD", "USA", "purchase", "m", _t(6, 0, 0)))

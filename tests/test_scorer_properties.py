@@ -16,6 +16,7 @@ BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = ("transaction_id string, user_id string, amount double, currency string, country string, "
           "type string, merchant string, timestamp_utc timestamp")
 
+# Generated, made-up payment rows: user, amount, currency, country, merchant, microseconds.
 row = st.tuples(
     st.sampled_from(["u1", "u2", "u3", None]),
     st.one_of(st.none(), st.sampled_from([5.0, 10.0, 100.0, 6400.0, 7000.0, 8000.0, 1_000_000.0])),
