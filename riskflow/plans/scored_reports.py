@@ -163,3 +163,35 @@ SELECT hour(event_time AT TIME ZONE 'UTC')::INTEGER AS hour_of_day, count(*) AS
        avg(amount_usd) AS avg_amount_usd
 FROM scored_transactions WHERE event_time IS NOT NULL GROUP BY 1
 """
+
+
+def scored_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local event date: stored rows, distinct rows, and rows that repeat an identical row.
+
+    A replayed micro-batch appended a second time shows up as exact copies;
+    identical rows collapse map-side first, so a large group of copies costs
+    one row before the shuffle.  NULL equals NULL and NaN equals NaN.
+    """
+    df = _scored(spark, tables_dir)
+    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    return (per_row.groupBy("event_date")
+            .agg(F.sum("_copies").alias("rows"),
+                 F.count(F.lit(1)).alias("distinct_rows"),
+                 F.sum(F.col("_copies") - F.lit(1)).alias("repeated_rows"),
+                 F.count_if(F.col("_copies") > 1).alias("rows_with_copies"))
+            .select("event_date", F.col("rows").cast("long"), F.col("distinct_rows").cast("long"),
+                    F.col("repeated_rows").cast("long"), F.col("rows_with_copies").cast("long")))
+
+
+SCORED_COPY_REPORT_SQL = """
+WITH per_row AS (
+  SELECT event_date, count(*) AS copies FROM scored_transactions
+  GROUP BY transaction_id, user_id, amount, currency, country, "type", merchant, timestamp_utc,
+           event_time, is_foreign_tx, amount_usd, is_high_value, tx_count_5s, is_rapid_tx,
+           avg_amount_user, std_amount_user, merchant_count_user, is_new_merchant, is_amount_anomaly,
+           fraud_risk_score, is_fraudulent, event_date
+)
+SELECT event_date, sum(copies)::BIGINT AS rows, count(*) AS distinct_rows,
+       sum(copies - 1)::BIGINT AS repeated_rows, count(*) FILTER (WHERE copies > 1) AS rows_with_copies
+FROM per_row GROUP BY event_date
+"""

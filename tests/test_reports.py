@@ -14,6 +14,7 @@ CASES = [
     (S.risky_user_ranking, S.RISKY_USER_RANKING_SQL),
     (S.merchant_fraud_ranking, S.MERCHANT_FRAUD_RANKING_SQL),
     (S.hourly_fraud_profile, S.HOURLY_FRAUD_PROFILE_SQL),
+    (S.scored_copy_report, S.SCORED_COPY_REPORT_SQL),
     (P.monitor_prediction_ratio, P.MONITOR_PREDICTION_RATIO_SQL),
     (P.prediction_summary_by_date, P.PREDICTION_SUMMARY_BY_DATE_SQL),
     (P.latest_prediction_per_transaction, P.LATEST_PREDICTION_PER_TRANSACTION_SQL),
