@@ -8,13 +8,13 @@ with conditional counts, so an empty cell or class gives 0, not an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.operators.ranking import running_totals
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double, 0 on a zero denominator."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
 
@@ -56,13 +56,8 @@ def pr_curve(pairs: DataFrame, score: str = "score", label: str = "label") -> Da
         F.col(score).cast("double").alias("threshold"),
         F.col("cum_pos").cast("long").alias("tp"),
         F.col("cum_neg").cast("long").alias("fp"),
-        _ratio(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg")).alias("precision"),
-        _ratio(F.col("cum_pos"), F.col("total_pos")).alias("recall"))
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
+        safe_ratio(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg")).alias("precision"),
+        safe_ratio(F.col("cum_pos"), F.col("total_pos")).alias("recall"))
 
 
 def best_threshold(curve: DataFrame, eps: float = 1e-6) -> DataFrame:
@@ -118,13 +113,13 @@ def confusion_matrix(decisions: DataFrame, label: str = "label", predicted: str
 def binary_metrics(decisions: DataFrame, label: str = "label", predicted: str = "predicted") -> DataFrame:
     """Positive-class precision, recall and F1, and accuracy; 0 on zero denominators."""
     c = confusion_counts(decisions, label, predicted)
-    precision = _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
-    recall = _ratio(F.col("tp"), F.col("tp") + F.col("fn"))
+    precision = safe_ratio(F.col("tp"), F.col("tp") + F.col("fp"))
+    recall = safe_ratio(F.col("tp"), F.col("tp") + F.col("fn"))
     return (c.withColumns({"precision": precision, "recall": recall})
             .select(F.col("pairs").cast("long"), "precision", "recall",
-                    _ratio(F.lit(2.0) * F.col("precision") * F.col("recall"),
+                    safe_ratio(F.lit(2.0) * F.col("precision") * F.col("recall"),
                            F.col("precision") + F.col("recall")).alias("f1"),
-                    _ratio(F.col("tp") + F.col("tn"), F.col("pairs")).alias("accuracy"),
+                    safe_ratio(F.col("tp") + F.col("tn"), F.col("pairs")).alias("accuracy"),
                     "tn", "fp", "fn", "tp"))
 
 
@@ -134,14 +129,14 @@ def label_metrics(decisions: DataFrame, label: str = "label", predicted: str = "
 
     def one(lbl: int, hit: str, miss_pred: str, miss_true: str) -> Column:
         support = F.col(hit) + F.col(miss_true)
-        precision = _ratio(F.col(hit), F.col(hit) + F.col(miss_pred))
-        recall = _ratio(F.col(hit), support)
-        f1 = _ratio(F.lit(2.0) * precision * recall, precision + recall)
+        precision = safe_ratio(F.col(hit), F.col(hit) + F.col(miss_pred))
+        recall = safe_ratio(F.col(hit), support)
+        f1 = safe_ratio(F.lit(2.0) * precision * recall, precision + recall)
         return F.struct(F.lit(lbl).alias("label"), support.alias("support"),
                         precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
 
     rows = c.select(F.col("pairs"), F.inline(F.array(one(0, "tn", "fn", "fp"), one(1, "tp", "fp", "fn"))))
-    weighted = F.sum(F.col("support") * F.col("f1")).over(_whole())
+    weighted = F.sum(F.col("support") * F.col("f1")).over(Window.partitionBy())
     return rows.select(
         F.col("label").cast("int"), F.col("support").cast("long"), "precision", "recall", "f1",
-        _ratio(weighted, F.col("pairs")).alias("weighted_f1"))
+        safe_ratio(weighted, F.col("pairs")).alias("weighted_f1"))

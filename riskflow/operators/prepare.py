@@ -12,7 +12,7 @@ from riskflow.config import DEFAULT_RULES, MODEL_FEATURES, MODEL_LABEL, SCALED_F
 from riskflow.functions.rules import indicator
 from riskflow.functions.timefns import calendar_features
 from riskflow.operators.quality import drop_incomplete, fill_defaults
-from riskflow.operators.ranking import _range_buckets, range_count
+from riskflow.operators.ranking import range_buckets, range_count
 from riskflow.operators.velocity import attach_velocity
 from riskflow.session import checkpoint_dir
 
@@ -58,7 +58,7 @@ def exact_lower_median(df: DataFrame, col: str, rows_per_range: int = 250_000) -
     if n == 0:
         return None
     target = (n + 1) // 2
-    bucketed = _range_buckets(counts, "v", range_count(int(head["d"]), rows_per_range), ()).withColumnRenamed("_b", "b")
+    bucketed = range_buckets(counts, "v", range_count(int(head["d"]), rows_per_range), ()).withColumnRenamed("_b", "b")
     per_bucket = bucketed.groupBy("b").agg(F.sum("c").alias("total"))
     # One row per range: a running total over them is tiny.
     offsets = per_bucket.withColumn(

@@ -39,7 +39,7 @@ def range_count(n: int, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int =
     return max(1, min(max_ranges, -(-n // rows_per_range)))
 
 
-def _range_buckets(df: DataFrame, order_col: str, buckets: int, strata: Sequence[str]) -> DataFrame:
+def range_buckets(df: DataFrame, order_col: str, buckets: int, strata: Sequence[str]) -> DataFrame:
     """Add ``_b``: the index of the value range holding ``order_col``.
 
     With one range no sketch is needed; otherwise one pass computes the range
@@ -69,7 +69,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
         buckets = range_count(df.count())
     sign = -1.0 if descending else 1.0
     keyed = df.withColumn("_o", F.col(order_col).cast("double") * F.lit(sign))
-    bucketed = _range_buckets(keyed, "_o", buckets, ())
+    bucketed = range_buckets(keyed, "_o", buckets, ())
     totals = bucketed.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     prior = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_off_{c}")

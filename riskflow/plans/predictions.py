@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.operators import evaluate
-from riskflow.operators.evaluate import _ratio
 from riskflow.session import checkpoint_dir
 from riskflow.sources.tables import FRAUD_PREDICTIONS, SCORED_TRANSACTIONS, read_named
 

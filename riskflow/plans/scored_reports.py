@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.timefns import utc_hour
-from riskflow.operators.evaluate import _ratio
+from riskflow.operators.evaluate import safe_ratio
 from riskflow.operators.quality import null_profile
 from riskflow.sources.tables import SCORED_TRANSACTIONS, read_named
 
@@ -36,7 +36,7 @@ def daily_rule_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("is_amount_anomaly") == 1).alias("anomaly"),
         F.count_if(F.col("is_fraudulent") == 1).alias("fraudulent"),
         F.count_if(F.col("is_fraudulent").isNull()).alias("unlabelled"))
-    return agg.withColumn("fraud_rate", _ratio(F.col("fraudulent"), F.col("rows") - F.col("unlabelled")))
+    return agg.withColumn("fraud_rate", safe_ratio(F.col("fraudulent"), F.col("rows") - F.col("unlabelled")))
 
 
 DAILY_RULE_HIT_RATES_SQL = """
@@ -64,7 +64,7 @@ def fraud_rate_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("is_fraudulent") == 1).alias("fraudulent"),
         F.count_if(F.col("is_foreign_tx") == 1).alias("foreign"))
     return agg.select("country", "rows", "labelled", "fraudulent",
-                      _ratio(F.col("fraudulent"), F.col("labelled")).alias("fraud_rate"), "foreign")
+                      safe_ratio(F.col("fraudulent"), F.col("labelled")).alias("fraud_rate"), "foreign")
 
 
 FRAUD_RATE_BY_COUNTRY_SQL = """
@@ -123,7 +123,7 @@ def merchant_fraud_ranking(spark: SparkSession, tables_dir: str, n: int = 50) ->
                  .where(F.col("fraudulent") > 0))
     ranked = _top(merchants, [F.col("fraudulent").desc(), F.col("merchant").asc()], n)
     return ranked.select("rank", "merchant", "fraudulent", "labelled",
-                         _ratio(F.col("fraudulent"), F.col("labelled")).alias("fraud_rate"),
+                         safe_ratio(F.col("fraudulent"), F.col("labelled")).alias("fraud_rate"),
                          F.col("users").cast("long").alias("users"))
 
 
@@ -150,7 +150,7 @@ def hourly_fraud_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.col("is_fraudulent")).alias("labelled"),
         F.avg("amount_usd").alias("avg_amount_usd"))
     return agg.select("hour_of_day", "rows", "fraudulent",
-                      _ratio(F.col("fraudulent"), F.col("labelled")).alias("fraud_rate"),
+                      safe_ratio(F.col("fraudulent"), F.col("labelled")).alias("fraud_rate"),
                       "avg_amount_usd")
 
 

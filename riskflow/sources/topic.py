@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,19 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
 
 
 def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream topic records landed as Parquet files, with the connector's columns."""
+    """Stream topic records stored as Parquet, with the connector's columns.
+
+    ``path`` is a folder (or glob) of record files, or one file inside a
+    folder of other tables.  Files are taken oldest first, so a restart from
+    the checkpoint continues where the last run stopped.
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path[5:] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        folder, name = os.path.split(local)
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 

@@ -14,7 +14,6 @@ and its own window never closes, so it never reaches the output.
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,25 +25,13 @@ from riskflow.operators.scorer import score_behavioural
 from riskflow.schemas import TOPIC_SCHEMA
 from riskflow.session import input_fingerprint, workspace
 from riskflow.sources.tables import append_by_date, table_path
-from riskflow.sources.topic import decode_transactions
+from riskflow.sources.topic import decode_transactions, read_topic_files
 
 # Topic partition of flush markers; real partitions are never negative.
 MARKER_PARTITION = -1
 MARKER_EVENT_TIME = "2999-01-01 00:00:00.000000"
 
 
-def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream topic records stored as Parquet: a folder, or one file of a folder."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[5:] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, name = os.path.split(local)
-        return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(path)
-
-
 def marker_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream of flush markers written into ``folder`` (empty until one is written)."""
     spark.createDataFrame([], TOPIC_SCHEMA).write.mode("append").parquet(folder)
@@ -92,7 +79,7 @@ def land_topic_stream(spark: SparkSession, tables_dir: str, max_files_per_trigge
     """Drain the topic into a Parquet folder through a checkpoint and return its content."""
     source = table_path(tables_dir, "tx_topic")
     out, checkpoint, _ = _job_dirs(spark, "landed", source)
-    _run(land_stream(topic_file_stream(spark, source, max_files_per_trigger), out, checkpoint))
+    _run(land_stream(read_topic_files(spark, source, max_files_per_trigger), out, checkpoint))
     return spark.read.parquet(out).select(*LANDED_COLUMNS)
 
 
@@ -126,7 +113,7 @@ def sliding_velocity_stream(spark: SparkSession, tables_dir: str,
     """Per-user sliding five-second counts computed as a stream with 10-minute lateness."""
     source = table_path(tables_dir, "tx_topic")
     out, checkpoint, markers = _job_dirs(spark, "sliding", source)
-    records = topic_file_stream(spark, source).unionByName(marker_stream(spark, markers))
+    records = read_topic_files(spark, source).unionByName(marker_stream(spark, markers))
     counts = sliding_counts_stream(_timed_messages(records, rules.stream_lateness), rules)
 
     def start():
@@ -150,7 +137,7 @@ def velocity_stream_join(spark: SparkSession, tables_dir: str,
     """
     source = table_path(tables_dir, "tx_topic")
     out, checkpoint, markers = _job_dirs(spark, "stream_join", source)
-    records = topic_file_stream(spark, source).unionByName(marker_stream(spark, markers))
+    records = read_topic_files(spark, source).unionByName(marker_stream(spark, markers))
     messages = _timed_messages(records, rules.stream_lateness)
     counts = sliding_counts_stream(messages, rules)
     w = F.window(F.col("event_time"), rules.sliding_window, rules.sliding_slide)
@@ -205,7 +192,7 @@ def score_batches(records: DataFrame, out: str, checkpoint: str, rules: RuleConf
 def drain_topic_to_scored(spark: SparkSession, source: str, out: str, checkpoint: str,
                           rules: RuleConfig = DEFAULT_RULES, max_files_per_trigger: int | None = None) -> None:
     """Bounded run of the stream scorer over everything the topic holds now."""
-    _run(score_batches(topic_file_stream(spark, source, max_files_per_trigger), out, checkpoint, rules))
+    _run(score_batches(read_topic_files(spark, source, max_files_per_trigger), out, checkpoint, rules))
 
 
 def console_monitor(scored: DataFrame, columns: list[str]):

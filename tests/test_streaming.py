@@ -16,12 +16,12 @@ def test_land_restart_no_loss_no_repeat(spark, odd_dir, scratch_dir):
     source = os.path.join(scratch_dir, "source")
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
     topic.where("partition < 6").write.parquet(f"{source}/a")
-    stream = S.topic_file_stream(spark, source + "/*")
+    stream = S.read_topic_files(spark, source + "/*")
     S._run(S.land_stream(stream, out, ckpt))
     first = spark.read.parquet(out).count()
     topic.where("partition >= 6").write.parquet(f"{source}/b")
-    S._run(S.land_stream(S.topic_file_stream(spark, source + "/*"), out, ckpt))
-    S._run(S.land_stream(S.topic_file_stream(spark, source + "/*"), out, ckpt))
+    S._run(S.land_stream(S.read_topic_files(spark, source + "/*"), out, ckpt))
+    S._run(S.land_stream(S.read_topic_files(spark, source + "/*"), out, ckpt))
     landed = spark.read.parquet(out)
     assert 0 < first < landed.count() == topic.count()
     assert landed.select("partition", "offset").distinct().count() == topic.count()
@@ -77,7 +77,7 @@ def test_fan_out_feeds_every_sink_once(spark, tiny_dir, scratch_dir):
     from riskflow.sources.tables import append_by_date
 
     source = f"{tiny_dir}/tx_topic.parquet"
-    decoded = S.decode_transactions(S.topic_file_stream(spark, source), keep=("partition", "offset"))
+    decoded = S.decode_transactions(S.read_topic_files(spark, source), keep=("partition", "offset"))
     scored_out, raw_out = os.path.join(scratch_dir, "scored"), os.path.join(scratch_dir, "raw")
 
     def scored_sink(batch, batch_id):
