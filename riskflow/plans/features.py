@@ -148,6 +148,7 @@ def stratified_holdout_split(spark: SparkSession, tables_dir: str,
 
 
 def training_rows(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """The 'train' side of the stratified split."""
     split = stratified_holdout_split(spark, tables_dir, rules)
     return split.where(F.col("split") == "train").drop("split")
 
