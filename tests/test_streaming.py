@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskflow.operators.velocity import sliding_counts
@@ -115,3 +116,32 @@ def test_stream_scorer_equals_batch_per_micro_batch(spark, odd_dir, scratch_dir)
         matches = [b for b, got in stored.items()
                    if got.count() == want.count() and got.exceptAll(want).count() == 0]
         assert len(matches) == 1, (lo, hi)
+
+
+def test_replayed_batch_replaces_itself(spark, tiny_dir, scratch_dir):
+    from riskflow.sources.tables import append_by_date
+
+    decoded = T.decode_topic_messages(spark, tiny_dir)
+    scored = S.score_behavioural(decoded)
+    out = os.path.join(scratch_dir, "scored")
+    append_by_date(scored, out, 0)
+    append_by_date(scored, out, 1)
+    append_by_date(scored, out, 0)
+    assert spark.read.parquet(out).count() == 2 * decoded.count()
+
+
+def test_failing_batch_is_not_committed(spark, tiny_dir, scratch_dir):
+    source = f"{tiny_dir}/tx_topic.parquet"
+    decoded = S.decode_transactions(S.read_topic_files(spark, source), keep=("partition", "offset"))
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+
+    def failing(batch, batch_id):
+        raise RuntimeError("sink unavailable")
+
+    def working(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    with pytest.raises(Exception):
+        S._run(S.fan_out(decoded, [failing], ckpt))
+    S._run(S.fan_out(decoded, [working], ckpt))
+    assert spark.read.parquet(out).count() == spark.read.parquet(source).count()
