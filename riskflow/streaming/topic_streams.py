@@ -221,3 +221,17 @@ def fan_out(stream: DataFrame, sinks: list, checkpoint: str, trigger: dict | Non
     writer = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
+
+
+def stream_score_topic(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score the topic as a stream, one micro-batch at a time, into a date-partitioned table.
+
+    Statistics see only their micro-batch, so results depend on where batches
+    are cut (``max_files_per_trigger`` fixes the cut at file boundaries).
+    Returns the scored table with its ``event_date`` and ``batch_id`` partitions.
+    """
+    source = table_path(tables_dir, "tx_topic")
+    out, checkpoint, _ = _job_dirs(spark, "stream_scored", source)
+    drain_topic_to_scored(spark, source, out, checkpoint, rules, max_files_per_trigger)
+    return spark.read.parquet(out)

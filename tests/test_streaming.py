@@ -145,3 +145,12 @@ def test_failing_batch_is_not_committed(spark, tiny_dir, scratch_dir):
         S._run(S.fan_out(decoded, [failing], ckpt))
     S._run(S.fan_out(decoded, [working], ckpt))
     assert spark.read.parquet(out).count() == spark.read.parquet(source).count()
+
+
+def test_stream_score_topic_single_batch_equals_batch_scorer(spark, tiny_dir):
+    streamed = S.stream_score_topic(spark, tiny_dir)
+    batch = T.score_topic_transactions(spark, tiny_dir).drop("partition", "offset")
+    cols = batch.columns
+    assert streamed.select("batch_id").distinct().count() == 1
+    assert streamed.select(*cols).exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed.select(*cols)).count() == 0
