@@ -45,22 +45,28 @@ def parse_iso_instant(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
+def _epoch_units(ts: Column | str, unit_micros: int) -> Column:
+    """Whole units (hours, days) since the epoch, floored, in exact integer arithmetic."""
+    us = F.unix_micros(_col(ts))
+    unit = F.lit(unit_micros).cast("long")
+    return ((us - F.pmod(us, unit)) / unit).cast("long")
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Hour of day 0-23 of an instant read in UTC."""
-    micros = F.unix_micros(_col(ts))
-    return F.pmod(F.floor(micros / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
+    return F.pmod(_epoch_units(ts, _MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def utc_day_of_week(ts: Column | str) -> Column:
     """Day of week of an instant read in UTC: 1 = Sunday to 7 = Saturday."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY))
+    days = _epoch_units(ts, _MICROS_PER_DAY)
     # 1970-01-01 was a Thursday, day 5 in Sunday-first numbering.
     return (F.pmod(days + F.lit(4), F.lit(7)) + F.lit(1)).cast("int")
 
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant read in UTC."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
+    days = _epoch_units(ts, _MICROS_PER_DAY).cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 

@@ -34,9 +34,10 @@ def _interval_micros(duration: str) -> int:
 def window_start(ts: Column | str, size: str) -> Column:
     """Start of the epoch-aligned half-open tumbling window holding ``ts``."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    micros = _interval_micros(size)
-    start = F.floor(F.unix_micros(t) / F.lit(micros)) * F.lit(micros)
-    return F.timestamp_micros(start.cast("long"))
+    micros = F.lit(_interval_micros(size)).cast("long")
+    us = F.unix_micros(t)
+    # Integer arithmetic: pmod is non-negative, so this floors before the epoch too.
+    return F.timestamp_micros(us - F.pmod(us, micros))
 
 
 def tumbling_counts(df: DataFrame, key: str, ts: str, size: str,
