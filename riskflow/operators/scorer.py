@@ -48,31 +48,44 @@ def static_flags(df: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     })
 
 
+def user_merchant_profile(df: DataFrame) -> DataFrame:
+    """Per (user, merchant) of known users: the pair's row count and the user's amount statistics.
+
+    Both aggregates are narrow (a few columns, one row per user or pair) and
+    meet in a narrow join, so the wide rows later join this one table on
+    ``(user, merchant)`` instead of shuffling once per aggregate.  The NULL
+    merchant is a row of its own carrying the user's statistics and no count.
+    """
+    known = df.where(F.col("user_id").isNotNull())
+    stats = (user_amount_stats(known.select("user_id", "amount"), "amount", "user_id")
+             .select("user_id", "avg_amount_user", "std_amount_user"))
+    pairs = known.groupBy("user_id", "merchant").agg(F.count(F.lit(1)).alias("_pair_rows"))
+    profile = pairs.join(stats, "user_id", "inner")
+    return profile.select(
+        F.col("user_id").alias("_pu"), F.col("merchant").alias("_pm"),
+        F.when(F.col("merchant").isNotNull(), F.col("_pair_rows")).alias("merchant_count_user"),
+        "avg_amount_user", "std_amount_user")
+
+
 def behavioural_rules(df: DataFrame, rules: RuleConfig = DEFAULT_RULES,
                       velocity_closed: str = "left") -> DataFrame:
     """Velocity, spending-anomaly and merchant rules, the risk score and the label.
 
-    The three aggregates (5-second counts, user mean and deviation, user-
-    merchant counts) are all computed from ``df`` itself, each reading only
-    its own columns, and joined back in turn; small aggregates are broadcast
-    by adaptive execution at run time.  A NULL user or time misses the
-    velocity count, so its rapid flag, score and label stay NULL; a NULL
-    merchant gives ``is_new_merchant`` 0.
+    All aggregates are computed from ``df`` itself, each reading only its own
+    columns.  The wide rows meet two tables: the 5-second counts on
+    ``(user, window start)`` and the user-merchant profile on
+    ``(user, merchant)``; small tables are broadcast by adaptive execution at
+    run time, large ones are joined with skewed keys split.  A NULL user or
+    time misses the velocity count, so its rapid flag, score and label stay
+    NULL; a NULL merchant gives ``is_new_merchant`` 0.
     """
     counts = tumbling_counts(df.select("user_id", "timestamp_utc"), "user_id", "timestamp_utc",
                              rules.velocity_window, "tx_count_5s")
-    stats = (user_amount_stats(df.select("user_id", "amount"), "amount", "user_id")
-             .where(F.col("user_id").isNotNull())
-             .select(F.col("user_id").alias("_su"), "avg_amount_user", "std_amount_user"))
-    merchants = (df.where(F.col("user_id").isNotNull() & F.col("merchant").isNotNull())
-                 .groupBy("user_id", "merchant").agg(F.count(F.lit(1)).alias("merchant_count_user"))
-                 .select(F.col("user_id").alias("_mu"), F.col("merchant").alias("_mm"),
-                         "merchant_count_user"))
     out = attach_velocity(df, "user_id", "timestamp_utc", rules.velocity_window, "tx_count_5s",
                           closed=velocity_closed, counts=counts).drop("window_start", "window_end")
-    out = out.join(stats, F.col("user_id") == F.col("_su"), "left").drop("_su")
-    out = out.join(merchants, (F.col("user_id") == F.col("_mu")) & (F.col("merchant") == F.col("_mm")),
-                   "left").drop("_mu", "_mm")
+    profile = user_merchant_profile(df)
+    cond = (F.col("user_id") == F.col("_pu")) & F.col("merchant").eqNullSafe(F.col("_pm"))
+    out = out.join(profile, cond, "left").drop("_pu", "_pm")
     flags = ["is_high_value", "is_foreign_tx", "is_rapid_tx", "is_new_merchant", "is_amount_anomaly"]
     scored = out.withColumns({
         "is_rapid_tx": is_rapid(F.col("tx_count_5s"), rules.rapid_count),

@@ -44,16 +44,17 @@ def tumbling_counts(df: DataFrame, key: str, ts: str, size: str,
                     count_col: str = "tx_count") -> DataFrame:
     """Rows per key per epoch-aligned ``[start, end)`` window; NULL times drop out.
 
-    A NULL key is a group of its own.
+    A NULL key is a group of its own.  Grouping on the computed window start
+    (the same expression :func:`attach_velocity` joins on) lets that join
+    reuse this aggregate's partitioning instead of shuffling the counts again.
     """
-    w = F.window(F.col(ts), size)
-    return (df.where(F.col(ts).isNotNull())
-              .groupBy(F.col(key), w.alias("w"))
-              .agg(F.count(F.lit(1)).alias(count_col))
-              .select(key,
-                      F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"),
-                      count_col))
+    step = F.lit(_interval_micros(size)).cast("long")
+    counts = (df.where(F.col(ts).isNotNull())
+                .groupBy(F.col(key), window_start(F.col(ts), size).alias("window_start"))
+                .agg(F.count(F.lit(1)).alias(count_col)))
+    return counts.select(key, "window_start",
+                         F.timestamp_micros(F.unix_micros("window_start") + step).alias("window_end"),
+                         count_col)
 
 
 def sliding_counts(df: DataFrame, key: str, ts: str, size: str = "5 seconds",
