@@ -34,11 +34,24 @@ ROWS_PER_RANGE = 250_000
 MAX_RANGES = 4096
 
 
+BYTES_PER_RANGE = 32 << 20
+
+
 def range_count(n: int, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> int:
     """How many value ranges to cut ``n`` rows into: about ``rows_per_range`` each."""
     return max(1, min(max_ranges, -(-n // rows_per_range)))
 
 
+def estimated_range_count(df: DataFrame, bytes_per_range: int = BYTES_PER_RANGE,
+                          max_ranges: int = MAX_RANGES) -> int:
+    """Ranges for ``df`` from the optimizer's size estimate, without running a job.
+
+    The count only balances work; any value gives the same result.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(1, min(max_ranges, -(-size // bytes_per_range)))
+
+
 def range_buckets(df: DataFrame, order_col: str, buckets: int, strata: Sequence[str]) -> DataFrame:
     """Add ``_b``: the index of the value range holding ``order_col``.
 
@@ -63,10 +76,10 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     Rows must have distinct ``order_col`` values (aggregate first).  Adds
     ``cum_<col>`` for each value column: the sum over all rows at or before
     this one (``inclusive``) or strictly before it.  ``buckets`` defaults to
-    one range per ``ROWS_PER_RANGE`` rows.
+    one range per ``BYTES_PER_RANGE`` of estimated input.
     """
     if buckets is None:
-        buckets = range_count(df.count())
+        buckets = estimated_range_count(df)
     sign = -1.0 if descending else 1.0
     keyed = df.withColumn("_o", F.col(order_col).cast("double") * F.lit(sign))
     bucketed = range_buckets(keyed, "_o", buckets, ())
@@ -92,11 +105,11 @@ def stratified_ranks(df: DataFrame, strata: Sequence[str], seed: int,
     Identical rows get consecutive ranks.  The result depends only on the
     rows and the seed, not on partitioning or order, and only the
     ``strata x buckets`` totals table is ever gathered in one place.
-    ``buckets`` defaults to one hash range per ``ROWS_PER_RANGE`` rows.
+    ``buckets`` defaults to one hash range per ``BYTES_PER_RANGE`` of estimated input.
     """
     cols = df.columns
     if buckets is None:
-        buckets = range_count(df.count())
+        buckets = estimated_range_count(df)
     collapsed = (df.groupBy(*[F.col(f"`{c}`") for c in cols])
                    .agg(F.count(F.lit(1)).alias("_copies")))
     collapsed = collapsed.withColumn("_u", seeded_unit(seed, [F.col(f"`{c}`") for c in cols]))

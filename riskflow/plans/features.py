@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskflow.config import DEFAULT_RULES, MODEL_FEATURES, MODEL_LABEL, RuleConfig
 from riskflow.operators import prepare, sampling, scoring
-from riskflow.session import input_fingerprint, workspace
+from riskflow.session import checkpoint_dir, input_fingerprint, workspace
 from riskflow.sources.tables import (
     RAW_TRANSACTIONS,
     SCORED_TRANSACTIONS,
@@ -148,9 +148,14 @@ def stratified_holdout_split(spark: SparkSession, tables_dir: str,
 
 
 def training_rows(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """The 'train' side of the stratified split."""
+    """The 'train' side of the stratified split, checkpointed once to the shared folder.
+
+    Folds and class weights pass over these rows several times (size, hash
+    ranges, ranks); the checkpoint keeps the split from being recomputed.
+    """
     split = stratified_holdout_split(spark, tables_dir, rules)
-    return split.where(F.col("split") == "train").drop("split")
+    checkpoint_dir(spark)
+    return split.where(F.col("split") == "train").drop("split").checkpoint(eager=True)
 
 
 def positive_class_weight(spark: SparkSession, tables_dir: str,
