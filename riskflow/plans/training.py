@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskflow.config import DEFAULT_RULES, MODEL_FEATURES, MODEL_LABEL, RuleConfig
 from riskflow.operators import evaluate, prepare, sampling, scoring, train
 from riskflow.operators.quality import fill_defaults, validate_input
-from riskflow.session import input_fingerprint, path_exists, workspace
+from riskflow.session import checkpoint_dir, input_fingerprint, path_exists, workspace
 from riskflow.sources.tables import (
     RAW_TRANSACTIONS,
     SCORED_TRANSACTIONS,
@@ -61,8 +61,10 @@ def fit_logistic(spark: SparkSession, raw: DataFrame, model_dir: str,
     model = train.logistic_pipeline(LOGISTIC_FEATURES, "label", 10).fit(train_rows)
     train.save_model(spark, model, model_dir, LOGISTIC_FEATURES, 0.5, {"label": "rapid_transaction"})
     scored = scoring.score(test_rows, model, prob_out="score")
+    # Metrics pass over the test scores several times; score the test rows once.
+    checkpoint_dir(spark)
     decisions = scored.select(F.col("score"), F.col("rapid_transaction").alias("label"),
-                              F.col("prediction").cast("int").alias("predicted"))
+                              F.col("prediction").cast("int").alias("predicted")).checkpoint(eager=True)
     auc = evaluate.roc_auc(decisions).first()["roc_auc"]
     per_label = {r["label"]: r for r in evaluate.label_metrics(decisions).collect()}
     counts = split.groupBy("split").count().collect()
@@ -153,7 +155,7 @@ def fit_boosted(spark: SparkSession, scored: DataFrame, model_dir: str,
     # Threshold and metrics on the rows held out of fitting.
     test_rows = split.where(F.col("split") == "test")
     scored_test = scoring.score(test_rows, best, prob_out="score").select(
-        F.col("score"), F.col(MODEL_LABEL).alias("label"))
+        F.col("score"), F.col(MODEL_LABEL).alias("label")).checkpoint(eager=True)
     curve = evaluate.pr_curve(scored_test)
     best_row = evaluate.best_threshold(curve).first()
     threshold = float(best_row["threshold"]) if best_row else rules.decision_threshold
