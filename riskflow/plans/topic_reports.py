@@ -183,13 +183,20 @@ def score_topic_transactions(spark: SparkSession, tables_dir: str,
     Scope is the whole topic: velocity windows, user statistics and merchant
     familiarity are computed over all decoded messages.
     """
-    decoded = decode_transactions(_topic(spark, tables_dir), keep=("partition", "offset"))
-    # Parse the JSON once: the scorer reads its input four times (rows and
-    # three aggregates), and a columnar copy lets each read take only its columns.
+    return score_behavioural(decoded_copy(spark, tables_dir), rules)
+
+
+def decoded_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded topic records as a columnar table, written once per topic content.
+
+    The scorers read their input several times (rows and each aggregate);
+    parsing the JSON once and reading back only the needed columns is
+    cheaper than parsing it on every read.
+    """
     path = workspace(spark, "tables",
                      f"decoded_topic-{input_fingerprint(spark, table_path(tables_dir, TX_TOPIC))}")
-    write_once(decoded, path)
-    return score_behavioural(spark.read.parquet(path), rules)
+    write_once(decode_transactions(_topic(spark, tables_dir), keep=("partition", "offset")), path)
+    return spark.read.parquet(path)
 
 
 SCORE_TOPIC_TRANSACTIONS_SQL = f"""
@@ -234,8 +241,7 @@ FROM jn
 
 def score_topic_basic(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Three-rule scoring of every topic record: high raw amount, foreign, peak sliding velocity."""
-    decoded = decode_transactions(_topic(spark, tables_dir), keep=("partition", "offset"))
-    return score_basic(decoded, rules)
+    return score_basic(decoded_copy(spark, tables_dir), rules)
 
 
 SCORE_TOPIC_BASIC_SQL = rf"""
