@@ -133,8 +133,24 @@ def score_basic(messages: DataFrame, rules: RuleConfig = DEFAULT_RULES,
     right = counts.select(F.col("user_id").alias("_cu"), F.col("window_start").alias("_cws"), "tx_count_5s")
     peak = (expanded.join(right, (F.col("_u") == F.col("_cu")) & (F.col("_ws") == F.col("_cws")), "inner")
             .groupBy(*row_key).agg(F.max("tx_count_5s").alias("tx_count_5s")))
-    out = base.join(peak, list(row_key), "left")
-    out = out.withColumn("tx_count_5s", F.coalesce(F.col("tx_count_5s"), F.lit(1).cast("long")))
+    return basic_rules(base.join(peak, list(row_key), "left"), rules, row_key)
+
+
+def basic_rules(df: DataFrame, rules: RuleConfig = DEFAULT_RULES,
+                row_key: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Three-rule flags, score and label from each message's peak window count.
+
+    ``df`` holds the message fields and ``tx_count_5s``, the peak count over
+    the sliding windows covering the message (NULL without user or time,
+    which counts as 1).
+    """
+    out = df.withColumns({
+        "event_time": parse_v1_event_time(F.col("timestamp")),
+        "is_high_value": is_high_value(F.col("amount"), rules.high_value_raw),
+        "is_foreign_tx": is_foreign(F.col("currency"), F.col("country"),
+                                    rules.home_currency, rules.domestic_countries),
+        "tx_count_5s": F.coalesce(F.col("tx_count_5s"), F.lit(1).cast("long")),
+    })
     out = out.withColumn("is_rapid_tx", is_rapid(F.col("tx_count_5s"), rules.rapid_count))
     out = out.withColumn("fraud_risk_score",
                          risk_score(["is_high_value", "is_foreign_tx", "is_rapid_tx"]))

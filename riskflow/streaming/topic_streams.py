@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.functions.timefns import parse_v1_event_time
-from riskflow.operators.scorer import score_behavioural
+from riskflow.operators.scorer import basic_rules, score_behavioural
 from riskflow.schemas import TOPIC_SCHEMA
 from riskflow.session import input_fingerprint, workspace
 from riskflow.sources.tables import append_by_date, table_path
@@ -235,3 +235,17 @@ def stream_score_topic(spark: SparkSession, tables_dir: str, rules: RuleConfig =
     out, checkpoint, _ = _job_dirs(spark, "stream_scored", source)
     drain_topic_to_scored(spark, source, out, checkpoint, rules, max_files_per_trigger)
     return spark.read.parquet(out)
+
+
+def score_topic_basic_stream(spark: SparkSession, tables_dir: str,
+                             rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Three-rule scoring from the streamed message-by-window grain, reduced on read.
+
+    Each message keeps the peak count of the sliding windows that hold it;
+    the windows of one message close in different micro-batches, so the
+    reduction runs over the stored grain rather than inside a batch.
+    """
+    grain = velocity_stream_join(spark, tables_dir, rules)
+    peak = grain.groupBy("partition", "offset").agg(F.max("tx_count").alias("tx_count_5s"))
+    landed = land_topic_stream(spark, tables_dir).drop("broker_time")
+    return basic_rules(landed.join(peak, ["partition", "offset"], "left"), rules)

@@ -154,3 +154,10 @@ def test_stream_score_topic_single_batch_equals_batch_scorer(spark, tiny_dir):
     assert streamed.select("batch_id").distinct().count() == 1
     assert streamed.select(*cols).exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_basic_stream_scoring_equals_batch(spark, odd_dir):
+    streamed = S.score_topic_basic_stream(spark, odd_dir)
+    batch = T.score_topic_basic(spark, odd_dir)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
