@@ -16,6 +16,23 @@ from pyspark.sql import SparkSession
 WORKSPACE_CONF = "spark.riskflow.workspace"
 
 
+def _code_digest() -> str:
+    """Digest of this library's source, so artifacts built by other code are never reused."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha256()
+    for folder, _dirs, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                path = os.path.join(folder, name)
+                digest.update(os.path.relpath(path, root).encode())
+                with open(path, "rb") as handle:
+                    digest.update(handle.read())
+    return digest.hexdigest()
+
+
+CODE_DIGEST = _code_digest()
+
+
 def build_session(master: str | None = None, app_name: str = "riskflow",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -87,13 +104,12 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short key for a set of input tables, from their file listing.
 
     Lets a job reuse an artifact (a fitted model) built from exactly the same
-    files by the same library version, and rebuild it when any file changes.
+    files by the same library code, and rebuild it when any input file or any
+    source file of the library changes.
     """
-    from riskflow import __version__
-
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256(__version__.encode())
+    digest = hashlib.sha256(CODE_DIGEST.encode())
     for path in paths:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = jpath.getFileSystem(hconf)
