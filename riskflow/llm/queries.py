@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.llm.packing import pack_documents
+from riskflow.llm.simhash_dedup import near_duplicates
 from riskflow.llm.substring_dedup import remove_repeated_words
 from riskflow.llm.suffix_dedup import remove_repeated_bytes
 
@@ -30,3 +32,15 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return out.select("doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the smallest doc_id that it is linked with."""
+    out = near_duplicates(_table(spark, tables_dir, "documents"))
+    return out.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per piece of a document: where it lies in which training sequence, and a checksum of its token ids."""
+    out = pack_documents(_table(spark, tables_dir, "documents"))
+    return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
