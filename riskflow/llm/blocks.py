@@ -93,7 +93,7 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _by_owner(owner: np.ndarray) -> list[tuple[int, slice]]:
+def by_owner(owner: np.ndarray) -> list[tuple[int, slice]]:
     """Each owner and its part of an array sorted by owner."""
     edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1)) if len(owner) else np.zeros(0, np.int64)
     return [(int(owner[a]), slice(int(a), int(b))) for a, b in zip(edges[:-1], edges[1:], strict=True)]
@@ -119,7 +119,7 @@ class _Block:
     def strings(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
         """Runs that matter, the string of each, the distinct strings, their owners and smallest doc_ids."""
         several = self.several.copy()
-        parts = dict(_by_owner(self.owner))
+        parts = dict(by_owner(self.owner))
         for owner, shared in zip(answers["owner"].to_pylist(), answers["shared"].to_pylist(), strict=True):
             part = parts[owner]
             several[part] |= np.unpackbits(np.frombuffer(shared, np.uint8), count=part.stop - part.start).astype(bool)
@@ -146,7 +146,7 @@ def earlier_windows(documents: DataFrame, runs_of: Callable[[pa.Table], Runs], c
 
     def ask(table: pa.Table) -> pa.Table:
         block = _Block(_in_order(table), runs_of, owners)
-        parts = _by_owner(block.owner)
+        parts = by_owner(block.owner)
         return pa.table({"block": pa.array([table["block"][0].as_py()] * len(parts), pa.int64()), "owner": pa.array([o for o, _ in parts], pa.int64()),
                          "keys": pa.array([block.keys[part].tobytes() for _, part in parts], pa.binary())})
 
@@ -167,7 +167,7 @@ def earlier_windows(documents: DataFrame, runs_of: Callable[[pa.Table], Runs], c
             _, _, strings, owner, first = _Block(_in_order(table), runs_of, owners).strings(answers)
             data, offsets = column_bytes(strings)
             known = dict(zip(answers["owner"].to_pylist(), answers["shared"].to_pylist(), strict=True))
-            for o, part in _by_owner(owner):
+            for o, part in by_owner(owner):
                 row = (table["block"][0].as_py(), o, known[o], data[offsets[part.start]:offsets[part.stop]].tobytes(),
                        np.diff(offsets[part.start:part.stop + 1]).astype(np.int32).tobytes(), first[part].tobytes())
                 for values, value in zip(out.values(), row, strict=True):
@@ -204,7 +204,7 @@ def earlier_windows(documents: DataFrame, runs_of: Callable[[pa.Table], Runs], c
         count[code] = block.runs.count[used]
         begin = np.concatenate([[0], np.cumsum(count)])
         earlier = np.zeros(begin[-1], bool)
-        parts = dict(_by_owner(owner))
+        parts = dict(by_owner(owner))
         for o, bits in zip(answers["owner"].to_pylist(), answers["earlier"].to_pylist(), strict=True):
             low, high = begin[parts[o].start], begin[parts[o].stop]
             earlier[low:high] = np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low)

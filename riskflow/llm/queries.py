@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.llm.decontamination import find_benchmark_items
+from riskflow.llm.language_model import score_texts
 from riskflow.llm.packing import pack_documents
 from riskflow.llm.simhash_dedup import near_duplicates
 from riskflow.llm.substring_dedup import remove_repeated_words
@@ -44,3 +46,13 @@ def packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document: where it lies in which training sequence, and a checksum of its token ids."""
     out = pack_documents(_table(spark, tables_dir, "documents"))
     return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its probability under word frequencies and under the language model; a seventh is held out."""
+    return score_texts(_table(spark, tables_dir, "documents"), lambda doc_id: F.crc32(doc_id.cast("string")) % 7 == 2)
+
+
+def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document and benchmark item that it holds: how similar the closest window is and where it lies."""
+    return find_benchmark_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
