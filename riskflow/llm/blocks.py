@@ -52,12 +52,12 @@ class Runs:
 
 
 def deal(documents: DataFrame, block_bytes: int = BLOCK_BYTES, owner_bytes: int = OWNER_BYTES) -> tuple[DataFrame, int]:
-    """(block, doc_id, text) of every row, in blocks of about ``block_bytes``; and the number of owners."""
+    """(block, doc_id, text, text_hash) of every row, in blocks of about ``block_bytes``; and the number of owners."""
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(64))).first()[0] or 0
     n_blocks, owners = max(1, -(-size // block_bytes)), max(1, -(-size // owner_bytes))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     return documents.select(block.alias("block"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                            F.coalesce("text", F.lit("")).alias("text")), owners
+                            F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash")), owners
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:

@@ -166,13 +166,13 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items, least: float, bits:
         for low in range(0, batch.num_rows, SLICE_ROWS):
             part = batch.slice(low, SLICE_ROWS)
             for text, item, found, start, size in find_items(part.column("text"), items, least, bits):
-                yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(text)), "item_id": ids.take(pa.array(item)), "similarity": found,
+                yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(text)), "text_hash": part.column("text_hash").take(pa.array(text)), "item_id": ids.take(pa.array(item)), "similarity": found,
                                        "first_word": start, "n_words": size})
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, item_id, similarity, first_word, n_words): the most similar window of each item in each document that has it."""
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+    """(doc_id, text_hash, item_id, similarity, first_word, n_words): the most similar window of each item in each document that has it."""
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).where("text is not null")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES)
     found = []
@@ -180,5 +180,5 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, similarity:
         rows = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(max(1, passes))) == k).collect()
         index = Items.build([row["item_id"] for row in rows], [row["text"] for row in rows], bits)
         found.append(texts.mapInArrow(functools.partial(_search, items=index, least=similarity, bits=bits),
-                                      "doc_id long, item_id long, similarity double, first_word long, n_words long"))
+                                      "doc_id long, text_hash long, item_id long, similarity double, first_word long, n_words long"))
     return functools.reduce(DataFrame.unionAll, found)

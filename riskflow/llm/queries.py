@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from riskflow.llm.decontamination import find_benchmark_items
 from riskflow.llm.language_model import score_texts
+from riskflow.llm.licenses import find_licenses
 from riskflow.llm.packing import pack_documents
+from riskflow.llm.quality_rules import judge_documents
 from riskflow.llm.simhash_dedup import near_duplicates
 from riskflow.llm.substring_dedup import remove_repeated_words
 from riskflow.llm.suffix_dedup import remove_repeated_bytes
+from riskflow.llm.toxicity import score_toxicity
+from riskflow.llm.url_templates import judge_urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,7 +43,7 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the smallest doc_id that it is linked with."""
     out = near_duplicates(_table(spark, tables_dir, "documents"))
-    return out.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return out.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def packing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +60,27 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document and benchmark item that it holds: how similar the closest window is and where it lies."""
     return find_benchmark_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: measures of its text, whether it fails on its own, and whether it is kept after judging its source."""
+    return judge_documents(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "source", "failing_share")
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: the host and path of its URL, the rule that fits it, and whether to allow or block it."""
+    return judge_urls(_table(spark, tables_dir, "pages"), _table(spark, tables_dir, "labels"), URL_RULES)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per licence notice in a document: the licence family that it names."""
+    return find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how probably it is toxic, and in what way."""
+    return score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

@@ -70,14 +70,14 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         lists = batch.column("hashes")
         offsets = lists.offsets.to_numpy().astype(np.int64)
         hashes = lists.values.to_numpy()[offsets[0]:offsets[-1]].view(np.uint64)
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "fingerprint": majority_bits(hashes, offsets - offsets[0]).view(np.int64)})
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "fingerprint": majority_bits(hashes, offsets - offsets[0]).view(np.int64)})
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row."""
+    """(doc_id, text_hash, fingerprint) of every row."""
     text = F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER)
-    words = documents.select(F.col("doc_id").cast("long"), F.filter(F.split(text, SEPARATORS), lambda word: word != "").alias("words"))
-    return words.select("doc_id", shingle_hashes("words", shingle_words).alias("hashes")).mapInArrow(_fingerprint_batches, "doc_id long, fingerprint long")
+    words = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.filter(F.split(text, SEPARATORS), lambda word: word != "").alias("words"))
+    return words.select("doc_id", "text_hash", shingle_hashes("words", shingle_words).alias("hashes")).mapInArrow(_fingerprint_batches, "doc_id long, text_hash long, fingerprint long")
 
 
 def distance(points: np.ndarray, vantage: np.int64) -> np.ndarray:
@@ -156,14 +156,16 @@ def close_fingerprints(points: DataFrame, bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row.
+    """(doc_id, fingerprint, component_id, text_hash, group) of every row.
 
     Documents link if their fingerprints differ in ``bits`` bits or fewer;
-    ``component_id`` is the smallest ``doc_id`` reachable over links, itself included.
+    ``component_id`` is the smallest ``doc_id`` reachable over links, itself included, and ``group``
+    the smallest fingerprint, which tells groups apart also without a ``doc_id``.
     """
     marked = checkpointed(fingerprints(documents, shingle_words))
     points = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = components(close_fingerprints(points.select("fingerprint"), bits)).withColumnRenamed("node", "fingerprint")
     groups = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     first = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(groups.join(first, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(groups.join(first, "root").select("fingerprint", "component_id", "root"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", "text_hash", F.col("root").alias("group"))

@@ -86,6 +86,7 @@ def remove_words(table: pa.Table, windows: np.ndarray, window: int) -> pa.Table:
     offsets = np.concatenate([[0], ends])[np.searchsorted(of, np.arange(table.num_rows + 1))]
     return pa.table({
         "doc_id": table["doc_id"],
+        "text_hash": table["text_hash"],
         "kept": pa.Array.from_buffers(pa.string(), table.num_rows, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]),
         "n_words": pa.array(words.counts(), pa.int64()),
         "n_removed": pa.array(words.counts() - np.bincount(of, minlength=table.num_rows), pa.int64()),
@@ -93,7 +94,7 @@ def remove_words(table: pa.Table, windows: np.ndarray, window: int) -> pa.Table:
 
 
 def remove_repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, kept, n_words, n_removed) per row of ``documents``; ``kept`` joins the words left by one space.
+    """(doc_id, text_hash, kept, n_words, n_removed) per row of ``documents``; ``kept`` joins the words left by one space.
 
     Words are runs of bytes other than space and ``\\t\\n\\v\\f\\r``.  A word goes
     if a window of ``window`` words around it also starts in a document with a
@@ -103,5 +104,5 @@ def remove_repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFra
     if window < GRAM:
         raise ValueError(f"window must be at least {GRAM} words")
     out = earlier_windows(documents, functools.partial(word_runs, window=window), functools.partial(compare_strings, window=window),
-                          functools.partial(remove_words, window=window), "doc_id long, kept string, n_words long, n_removed long")
+                          functools.partial(remove_words, window=window), "doc_id long, text_hash long, kept string, n_words long, n_removed long")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -164,13 +164,14 @@ def remove_bytes(table: pa.Table, windows: np.ndarray, window: int) -> pa.Table:
     spans = pa.StructArray.from_arrays([pa.array(start - offsets[text]), pa.array(end - offsets[text])], names=["start", "end"])
     return pa.table({
         "doc_id": table["doc_id"],
+        "text_hash": table["text_hash"],
         "kept": pa.Array.from_buffers(pa.binary(), table.num_rows, [None, pa.py_buffer(kept.astype(np.int32)), pa.py_buffer(data[:n][~gone])]),
         "removed": pa.ListArray.from_arrays(pa.array(np.searchsorted(start, offsets), pa.int32()), spans),
     })
 
 
 def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, kept, removed) per row of ``documents``: the bytes left, and the byte ranges taken out.
+    """(doc_id, text_hash, kept, removed) per row of ``documents``: the bytes left, and the byte ranges taken out.
 
     A byte goes if a string of ``window`` bytes around it also starts in a
     document with a smaller ``doc_id``.  Strings are judged on the input, not
@@ -179,5 +180,5 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW) -> DataFra
     if window < 32:
         raise ValueError("window must be at least 32 bytes")
     out = earlier_windows(documents, functools.partial(byte_runs, window=window), functools.partial(compare_strings, window=window),
-                          functools.partial(remove_bytes, window=window), "doc_id long, kept binary, removed array<struct<start: long, end: long>>")
+                          functools.partial(remove_bytes, window=window), "doc_id long, text_hash long, kept binary, removed array<struct<start: long, end: long>>")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
