@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskflow.llm.words import ranges, slices, split_words
+from riskflow.llm.words import column_bytes, hash_slices, ranges, release_memory, slices, split_words
 
 LENGTH = 2048
 END_ID = 1
@@ -36,7 +36,7 @@ SEQUENCE_COST, SENTENCE_COST, INNER_COST = 1, 1, 16
 #: Inside longer sentences, a cut is possible every so many tokens.
 INNER_STEP = 128
 SLICE_BYTES = 4 << 20
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS, ENCODED_AT_ONCE = 3_000_000, 8192
 _PLAIN = np.zeros(256, dtype=bool)
 _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
@@ -56,25 +56,34 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.hash, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # sorted by hash
         self.ids, self.start = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64)
 
     def look_up(self, words: pa.Array) -> np.ndarray:
-        """The number of each word; its ids are ``ids[start[number]:start[number + 1]]``."""
-        words = words.to_pylist()
-        if len(self.number) + len(words) > KNOWN_WORDS:
+        """The number of each of these distinct words; its ids are ``ids[start[number]:start[number + 1]]``."""
+        if len(self.hash) + len(words) > KNOWN_WORDS:
             self.forget()
-        new = [word for word in words if word not in self.number]
-        if new:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast([word.decode(errors="replace") for word in new], add_special_tokens=False)]
-            flat = np.fromiter((id for ids in found for id in ids), np.uint32)
+        data, offsets = column_bytes(words)
+        hashed = hash_slices(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashed)
+        wanted = hashed[order]
+        at = np.searchsorted(self.hash, wanted)
+        new = np.flatnonzero(np.append(self.hash, wanted[-1:] ^ np.uint64(1))[at] != wanted) if len(wanted) else order
+        for low in range(0, len(new), ENCODED_AT_ONCE):
+            part = words.take(pa.array(order[new[low:low + ENCODED_AT_ONCE]])).to_pylist()
+            found = [x.ids for x in self.tokenizer.encode_batch_fast([word.decode(errors="replace") for word in part], add_special_tokens=False)]
+            flat = np.fromiter((id for ids in found for id in ids), self.ids.dtype)
             used = self.start[-1]
             if used + len(flat) > len(self.ids):
-                self.ids = np.concatenate([self.ids[:used], np.zeros(used + 2 * len(flat), np.uint32)])
+                self.ids = np.concatenate([self.ids[:used], np.zeros(used + 2 * len(flat), self.ids.dtype)])
             self.ids[used:used + len(flat)] = flat
             self.start = np.concatenate([self.start, used + np.cumsum(np.fromiter(map(len, found), np.int64))])
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        if len(new):
+            self.number = np.insert(self.number, at[new], np.arange(len(self.hash), len(self.hash) + len(new)))
+            self.hash = np.insert(self.hash, at[new], wanted[new])
+        out = np.empty(len(words), np.int64)
+        out[order] = self.number[np.searchsorted(self.hash, wanted)]
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, each text closed by the end id; where texts start; and where sentences end."""
@@ -179,6 +188,8 @@ def pack_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int)
             doc_id = part.column("doc_id").take(pa.array(out.pop("text")))
             yield pa.record_batch({"doc_id": doc_id, "start": out["start"], "length": out["length"], "ids": out["ids"].cast(pa.binary()),
                                    "doc_tokens": out["doc_tokens"], "sequence_id": sequence, "offset": out["offset"]})
+            del part, out, sequence, doc_id
+    release_memory()
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, length: int = LENGTH) -> DataFrame:

@@ -36,6 +36,8 @@ CATEGORIES = {
 LABELLED_DOCUMENTS = 8192
 #: Words that each classifier looks at, and standard errors by which their share must differ among its documents.
 WORDS, TELLING = 256, 5.0
+#: Bytes that words of one stem have in common.
+BEGINNING = 6
 FOLDS, STEPS, DECAY = 3, 300, 1e-4
 SLICE_ROWS = 1024
 NOT_LETTERS = np.ones(256, dtype=bool)
@@ -43,9 +45,12 @@ NOT_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) of every distinct lower-cased word of every text."""
+    """(text, hash) of every distinct lower-cased word of every text, and of every beginning of a longer one."""
     words = split_words(texts, lower=True, separators=NOT_LETTERS)
     text, word = words.text_of(), words.hashes()
+    longer = words.end - words.start > BEGINNING
+    start = words.start[longer]
+    text, word = np.append(text, text[longer]), np.append(word, ~hash_slices(words.data, start, start + BEGINNING))
     order = np.lexsort((word, text))
     text, word = text[order], word[order]
     new = np.concatenate([[True], (text[1:] != text[:-1]) | (word[1:] != word[:-1])]) if len(text) else np.zeros(0, bool)
@@ -82,6 +87,7 @@ class Linear:
         telling = np.abs(have_positive / positive - (have - have_positive) / (n - positive)) / np.sqrt(share * (1 / positive + 1 / (n - positive)))
         chosen = np.sort(np.argsort(-telling, kind="stable")[:WORDS])
         chosen = chosen[telling[chosen] >= TELLING]
+        table = np.zeros((n, len(chosen) + before.shape[1] + 1))
         at = np.full(len(words), -1)
         at[chosen] = np.arange(len(chosen))
         used = at[place] >= 0

@@ -6,6 +6,7 @@ batch of documents costs a few dozen array operations, not one call per word.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,6 +67,14 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray((max(0, len(data) - 7),), np.dtype("<u8"), data, 0, (1,))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since a Python worker stays alive after its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @dataclass
 class Words:
     """``data[start[i]:end[i]]`` is word i; words of text t are ``first[t]`` to ``first[t + 1]``."""
