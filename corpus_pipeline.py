@@ -39,7 +39,6 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Keep one document of each near-duplicate group: the one with the smallest doc_id, and of equal rows one."""
     first = near_duplicates(docs).groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
     kept = _matching(docs, first.select("first.doc_id", "first.text_hash"), "left_semi")
-    # The hash is a column of its own name only for as long as equal rows are merged.
     return kept.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")).dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
@@ -48,13 +47,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     A character of which only some bytes are left goes whole.
     """
-    cut = remove_repeated_bytes(docs).where(F.size("removed") > 0).select("doc_id", "text_hash", "kept").distinct()
-    joined = _matching(docs.select(F.struct("*").alias("row"), "doc_id", "text"), cut, "left")
+    others = tuple(name for name in docs.columns if name != "text")
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(left)
-    whole = joined.select("row", text.alias("left"), F.col("kept").isNull().alias("whole")).where(F.col("whole") | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
-    changed = {"text": F.col("left"), "n_chars": F.when(F.col("whole"), F.col("row.n_chars")).otherwise(F.length("left").cast("long"))}
-    return whole.select(*(changed.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns))
+    whole = F.size("removed") == 0
+    cut = remove_repeated_bytes(docs, carried=others).select("carried", whole.alias("whole"), F.when(whole, F.col("kept").cast("string")).otherwise(left).alias("text"))
+    cut = cut.where(F.col("whole") | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("whole"), F.col("carried.n_chars")).otherwise(F.length("text").cast("long"))}
+    return cut.select(*(changed[name] if name in changed else F.col("carried").getField(name) for name in docs.columns)).toDF(*docs.columns)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

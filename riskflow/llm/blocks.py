@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskflow.llm.words import column_bytes, ranges, slices
 
@@ -51,13 +52,14 @@ class Runs:
     high: np.ndarray
 
 
-def deal(documents: DataFrame, block_bytes: int = BLOCK_BYTES, owner_bytes: int = OWNER_BYTES) -> tuple[DataFrame, int]:
-    """(block, doc_id, text, text_hash) of every row, in blocks of about ``block_bytes``; and the number of owners."""
+def deal(documents: DataFrame, block_bytes: int = BLOCK_BYTES, owner_bytes: int = OWNER_BYTES, carried: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+    """(block, doc_id, text, text_hash) of every row, and the columns ``carried`` in one struct if there are any; in blocks of about ``block_bytes``; and the number of owners."""
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(64))).first()[0] or 0
     n_blocks, owners = max(1, -(-size // block_bytes)), max(1, -(-size // owner_bytes))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     return documents.select(block.alias("block"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                            F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash")), owners
+                            F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash"),
+                            *([F.struct(*carried).alias("carried")] if carried else [])), owners
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -135,14 +137,18 @@ class _Block:
 
 
 def earlier_windows(documents: DataFrame, runs_of: Callable[[pa.Table], Runs], compare: Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray]],
-                    finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, **sizes: int) -> DataFrame:
+                    finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, carried: tuple[str, ...] = ()) -> DataFrame:
     """``finish(texts, windows)`` of each block: ``windows`` are the units at which a window starts that a smaller doc_id has too.
 
     ``runs_of`` cuts texts into strings of windows.  ``compare`` takes distinct
     strings and the smallest doc_id of each, and returns the number of windows
     of each string and, for all windows in order, whether a smaller doc_id has it.
+    Columns named in ``carried`` come back beside the result in a struct of that name.
     """
-    docs, owners = deal(documents, **sizes)
+    docs, owners = deal(documents, carried=carried)
+    output = StructType.fromDDL(schema)
+    if carried:
+        output = output.add("carried", docs.schema["carried"].dataType)
 
     def ask(table: pa.Table) -> pa.Table:
         block = _Block(_in_order(table), runs_of, owners)
@@ -195,8 +201,12 @@ def earlier_windows(documents: DataFrame, runs_of: Callable[[pa.Table], Runs], c
 
     def mark(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = _in_order(table)
+        out = finish(table, repeated(table, answers))
+        return out.append_column("carried", table["carried"]) if carried else out
+
+    def repeated(table: pa.Table, answers: pa.Table) -> np.ndarray:
         if not answers.num_rows or not table.num_rows:
-            return finish(table, np.zeros(0, np.int64))
+            return np.zeros(0, np.int64)
         block = _Block(table, runs_of, owners)
         # Owners that got no string have not answered: nothing of theirs is shared.
         used, code, _, owner, first = block.strings(answers)
@@ -210,14 +220,14 @@ def earlier_windows(documents: DataFrame, runs_of: Callable[[pa.Table], Runs], c
             earlier[low:high] = np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low)
         windows = block.runs.count[used]
         later = np.repeat(block.doc_id[block.runs.text[used]] > first[code], windows)
-        return finish(table, ranges(block.runs.first[used], windows)[later | earlier[ranges(begin[code], windows)]])
+        return ranges(block.runs.first[used], windows)[later | earlier[ranges(begin[code], windows)]]
 
     by_block = docs.groupBy("block")
     asked = by_block.applyInArrow(ask, "block long, owner long, keys binary")
     known = asked.groupBy("owner").applyInArrow(answer, "block long, owner long, shared binary")
     sent = by_block.cogroup(known.groupBy("block")).applyInArrow(send, "block long, owner long, shared binary, strings binary, lengths binary, docs binary")
     judged = sent.groupBy("owner").applyInArrow(judge, "block long, owner long, shared binary, earlier binary")
-    return by_block.cogroup(judged.groupBy("block")).applyInArrow(mark, schema)
+    return by_block.cogroup(judged.groupBy("block")).applyInArrow(mark, output)
 
 
 def covered(windows: np.ndarray, units: int, window: int) -> np.ndarray:

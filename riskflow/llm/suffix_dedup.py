@@ -170,15 +170,16 @@ def remove_bytes(table: pa.Table, windows: np.ndarray, window: int) -> pa.Table:
     })
 
 
-def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW, carried: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, text_hash, kept, removed) per row of ``documents``: the bytes left, and the byte ranges taken out.
 
     A byte goes if a string of ``window`` bytes around it also starts in a
     document with a smaller ``doc_id``.  Strings are judged on the input, not
-    on what is left.  ``window`` is at least 32.
+    on what is left.  ``window`` is at least 32.  Columns named in ``carried``
+    come back too, in a struct of that name.
     """
     if window < 32:
         raise ValueError("window must be at least 32 bytes")
     out = earlier_windows(documents, functools.partial(byte_runs, window=window), functools.partial(compare_strings, window=window),
-                          functools.partial(remove_bytes, window=window), "doc_id long, text_hash long, kept binary, removed array<struct<start: long, end: long>>")
+                          functools.partial(remove_bytes, window=window), "doc_id long, text_hash long, kept binary, removed array<struct<start: long, end: long>>", carried)
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
