@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 # Text event time of the three-rule producer: date, space, time, a dot and
 # one to six fraction digits.
-V1_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}$"
+V1_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,6}\z"
 V1_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # ISO 8601 date-time: optional fraction, optional zone (Z or +hh:mm / -hh:mm).
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_ISO_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+_ISO_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000

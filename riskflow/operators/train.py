@@ -74,7 +74,7 @@ def boosted_pipeline(features: Sequence[str], label: str = "label", weight: str
                      seed: int = 42) -> tuple[Pipeline, GBTClassifier]:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features_vec", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features_vec", labelCol=label, lossType="logistic", seed=seed,
-                        maxBins=32, cacheNodeIds=True)
+                        maxBins=32, cacheNodeIds=False)
     if weight:
         gbt.setWeightCol(weight)
     return Pipeline(stages=[assembler, gbt]), gbt

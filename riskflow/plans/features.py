@@ -19,7 +19,7 @@ from riskflow.sources.tables import (
     read_named,
     read_table,
     table_path,
-    write_once,
+    write_version,
 )
 
 
@@ -34,8 +34,7 @@ def snapshot_path(spark: SparkSession, name: str, source: str) -> str:
 
 def _snapshot(spark: SparkSession, df: DataFrame, name: str, source: str) -> DataFrame:
     path = snapshot_path(spark, name, source)
-    write_once(df, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(df, path))
 
 
 def prepare_model_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:

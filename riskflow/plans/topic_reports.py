@@ -15,7 +15,7 @@ from riskflow.functions.timefns import parse_v1_event_time
 from riskflow.operators.scorer import score_basic, score_behavioural
 from riskflow.schemas import MESSAGE_FIELDS
 from riskflow.session import input_fingerprint, workspace
-from riskflow.sources.tables import TX_TOPIC, read_named, table_path, write_once
+from riskflow.sources.tables import TX_TOPIC, read_named, table_path, write_version
 from riskflow.sources.topic import decode_transactions
 
 # Offsets per block when a running value is taken along a topic partition:
@@ -195,8 +195,7 @@ def decoded_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = workspace(spark, "tables",
                      f"decoded_topic-{input_fingerprint(spark, table_path(tables_dir, TX_TOPIC))}")
-    write_once(decode_transactions(_topic(spark, tables_dir), keep=("partition", "offset")), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(decode_transactions(_topic(spark, tables_dir), keep=("partition", "offset")), path))
 
 
 SCORE_TOPIC_TRANSACTIONS_SQL = f"""

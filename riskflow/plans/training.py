@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ from riskflow.sources.tables import (
     read_table,
     table_path,
     write_daily,
-    write_once,
     write_snapshot,
+    write_version,
 )
 from riskflow.streaming.topic_streams import drain_topic_to_scored
 
@@ -107,8 +108,7 @@ def infer_basic_predictions(spark: SparkSession, tables_dir: str,
     out = scored.select("transaction_id", "user_id", "amount", "rapid_transaction",
                         F.col("prediction").cast("double").alias("prediction"))
     path = f"{model_dir}/basic_predictions"
-    write_once(out, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(out, path))
 
 
 # ---------------------------------------------------------------------------
@@ -191,6 +191,37 @@ def train_boosted_job(spark: SparkSession, tables_dir: str, rules: RuleConfig =
     return spark.read.parquet(f"{model_dir}/metrics")
 
 
+#: One setting that needs no search: few trees that learn fast.
+PLAIN_SETTING = train.Candidate(index=0, trees=40, depth=4, step_size=0.2, row_subsample=1.0,
+                                feature_subsample="all", min_gain=0.0, min_rows_per_node=1)
+
+
+def _fit_plain(scored: DataFrame, rules: RuleConfig) -> tuple[PipelineModel, DataFrame]:
+    """The class-weighted boosted model with ``PLAIN_SETTING``, and the rows held out of it."""
+    rows = prepare.model_ready_label_rows(scored, carry=("transaction_id",))
+    path = workspace(scored.sparkSession, "tables", "plain_split")
+    split = scored.sparkSession.read.parquet(
+        write_version(sampling.stratified_split(rows, MODEL_LABEL, rules.test_fraction, rules.seed), path))
+    train_rows = split.where(F.col("split") == "train").drop("split")
+    neg, pos = sampling.class_counts(train_rows, MODEL_LABEL)
+    if pos == 0 or neg == 0:
+        raise ValueError(f"training rows need both classes of {MODEL_LABEL!r}: {neg} negatives, {pos} positives")
+    weighted = train.with_label(sampling.with_weight(train_rows, MODEL_LABEL, neg / pos), MODEL_LABEL)
+    return train.fit_boosted(weighted, MODEL_FEATURES, PLAIN_SETTING), split.where(F.col("split") == "test")
+
+
+def plain_fraud_model_scores(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Fraud probability of every held-out scored transaction, from a boosted model fitted with one setting."""
+    model, test_rows = _fit_plain(read_named(spark, tables_dir, SCORED_TRANSACTIONS), rules)
+    return scoring.score(test_rows, model, prob_out="score").select("transaction_id", MODEL_LABEL, "score")
+
+
+def plain_fraud_model_importances(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Contribution of each feature to the boosted model fitted with one setting."""
+    model, _ = _fit_plain(read_named(spark, tables_dir, SCORED_TRANSACTIONS), rules)
+    return train.feature_importance(model, MODEL_FEATURES)
+
+
 def hyperparameter_search(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Settings and cross-validated class-1 F1 of the twenty sampled candidates."""
     model_dir = _ensure_boosted(spark, table_path(tables_dir, SCORED_TRANSACTIONS), rules)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,21 +34,14 @@ def write_snapshot(df: DataFrame, path: str, max_records_per_file: int = 5_000_0
        .parquet(path))
 
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write a snapshot unless a complete one is already at ``path``.
+def write_version(df: DataFrame, path: str) -> str:
+    """Write a new version of a table into a folder of its own under ``path`` and return that folder.
 
-    For tables keyed by their inputs: the same inputs give the same content,
-    so an existing complete copy is kept.  This also keeps the files that an
-    earlier, not yet evaluated DataFrame over the same path will read.
-    Returns whether anything was written.
+    Whoever still reads an earlier version keeps its files.
     """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
-        return False
-    write_snapshot(df, path)
-    return True
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    write_snapshot(df, folder)
+    return folder
 
 
 def write_daily(df: DataFrame, path: str, date_col: str = "date") -> None:
