@@ -65,7 +65,6 @@ class RuleConfig:
     sliding_window: str = "5 seconds"
     sliding_slide: str = "1 second"
     stream_lateness: str = "10 minutes"
-    scorer_lateness: str = "10 seconds"
     anomaly_k: float = 3.0
     fraud_min_score: int = 4
     basic_fraud_min_score: int = 2

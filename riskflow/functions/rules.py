@@ -62,8 +62,9 @@ def is_new_merchant(count: Column | str) -> Column:
 
 def is_amount_anomaly(amount: Column | str, mean: Column | str, std: Column | str,
                       k: float = 3.0) -> Column:
-    """One-sided: amount above mean + k * std; a NULL statistic gives 0."""
-    return flag(_col(amount) > _col(mean) + F.lit(k) * _col(std))
+    """One-sided: amount above mean + k * std; a NULL statistic gives 0, and so do equal amounts,
+    whose mean may be a rounding error below them."""
+    return flag((_col(std) > 0) & (_col(amount) > _col(mean) + F.lit(k) * _col(std)))
 
 
 def risk_score(flags: Iterable[Column | str]) -> Column:

@@ -33,18 +33,3 @@ def merchant_counts(df: DataFrame, key: str = "user_id", merchant: str = "mercha
     return counts.withColumn(
         "is_new_merchant",
         F.when(known, is_new_merchant(F.col("merchant_count_user"))).otherwise(F.lit(0)))
-
-
-def attach_user_stats(df: DataFrame, amount: str = "amount", key: str = "user_id") -> DataFrame:
-    """Mean and sample std of the user's amounts on each row (NULL user gets NULLs)."""
-    stats = (user_amount_stats(df, amount, key)
-             .select(F.col(key).alias("_k"), "avg_amount_user", "std_amount_user"))
-    return df.join(stats, F.col(key) == F.col("_k"), "left").drop("_k")
-
-
-def attach_merchant_counts(df: DataFrame, key: str = "user_id", merchant: str = "merchant") -> DataFrame:
-    """How often the row's user paid the row's merchant; NULL for a NULL user or merchant."""
-    counts = (df.groupBy(key, merchant).agg(F.count(F.lit(1)).alias("merchant_count_user"))
-                .select(F.col(key).alias("_k"), F.col(merchant).alias("_m"), "merchant_count_user"))
-    cond = (F.col(key) == F.col("_k")) & (F.col(merchant) == F.col("_m"))
-    return df.join(counts, cond, "left").drop("_k", "_m")

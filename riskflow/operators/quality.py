@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,9 +74,36 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def table_profile(df: DataFrame, n: int = 5) -> tuple[int, T.StructType, DataFrame]:
-    """Row count, schema and a preview of the first ``n`` rows."""
-    return df.count(), df.schema, df.limit(n)
+def _comparable(field: T.StructField) -> Column:
+    """The column's value as text that is equal exactly where the values are."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        # Adding zero turns -0.0 into 0.0.
+        return (value + F.lit(0.0)).cast("string")
+    if isinstance(field.dataType, T.BinaryType):
+        return F.hex(value)
+    if isinstance(field.dataType, T.TimestampType):
+        return F.unix_micros(value).cast("string")
+    return value.cast("string")
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: rows, NULLs, different values and the rows holding the most frequent one.
+
+    Values are counted per column before anything is shuffled, so a value that
+    fills most of a column costs one row per task.
+    """
+    fields = df.schema.fields
+    cells = df.select(F.posexplode(F.array(*(_comparable(f) for f in fields))).alias("_at", "_value"))
+    counted = cells.groupBy("_at", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    known = F.when(F.col("_value").isNotNull(), F.col("_n"))
+    stats = counted.groupBy("_at").agg(F.sum("_n").alias("rows"), F.sum(F.when(F.col("_value").isNull(), F.col("_n"))).alias("nulls"),
+                                       F.count("_value").alias("distinct_values"), F.max(known).alias("top_rows"))
+    names = df.sparkSession.createDataFrame([(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+                                            "position int, column_name string, data_type string")
+    return names.join(stats, F.col("position") == F.col("_at"), "left").select(
+        (F.col("position") + 1).alias("position"), "column_name", "data_type",
+        *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("rows", "nulls", "distinct_values", "top_rows")))
 
 
 def duplicate_report(df: DataFrame, key: str = "transaction_id", amount: str = "amount") -> DataFrame:
@@ -112,13 +139,3 @@ def currency_coverage(df: DataFrame, rates: Mapping[str, float],
                     usd_rate(F.col(currency), rates).alias("rate"),
                     F.col("null_amounts").cast("long").alias("null_amounts"),
                     "usd_total"))
-
-
-def flagged(df: DataFrame, col: str, value: object = 1) -> DataFrame:
-    """Rows whose ``col`` equals ``value`` (predicted frauds, fired rules)."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def present(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is non-NULL (and not NaN for floating columns)."""
-    return drop_incomplete(df, [col])

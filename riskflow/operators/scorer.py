@@ -23,13 +23,13 @@ from riskflow.functions.rules import (
 )
 from riskflow.functions.timefns import local_wall_clock, parse_v1_event_time, utc_date
 from riskflow.operators.behaviour import user_amount_stats
-from riskflow.operators.velocity import attach_velocity, sliding_counts, tumbling_counts
+from riskflow.operators.velocity import attach_peak, attach_velocity, tumbling_counts
 
 SCORED_COLUMNS = [
     "transaction_id", "user_id", "amount", "currency", "country", "type", "merchant",
     "timestamp_utc", "event_time", "is_foreign_tx", "amount_usd", "is_high_value",
     "tx_count_5s", "is_rapid_tx", "avg_amount_user", "std_amount_user",
-    "merchant_count_user", "is_new_merchant", "is_amount_anomaly", "fraud_risk_score",
+    "merchant_count_user", "is_new_merchant", "is_amount_anomaly", "risk_score",
     "is_fraudulent", "event_date",
 ]
 
@@ -93,8 +93,8 @@ def behavioural_rules(df: DataFrame, rules: RuleConfig = DEFAULT_RULES,
         "is_amount_anomaly": is_amount_anomaly(F.col("amount"), F.col("avg_amount_user"),
                                                F.col("std_amount_user"), rules.anomaly_k),
     })
-    scored = scored.withColumn("fraud_risk_score", risk_score(flags))
-    return scored.withColumn("is_fraudulent", fraud_label(F.col("fraud_risk_score"),
+    scored = scored.withColumn("risk_score", risk_score(flags))
+    return scored.withColumn("is_fraudulent", fraud_label(F.col("risk_score"),
                                                            rules.fraud_min_score))
 
 
@@ -114,26 +114,13 @@ def score_basic(messages: DataFrame, rules: RuleConfig = DEFAULT_RULES,
                 row_key: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Three-rule scoring: high raw amount, foreign, and peak sliding-window velocity.
 
-    Event time is the strictly parsed text ``timestamp``.  Each message is
-    matched to every sliding window that covers it and reduced to one row per
-    message (``row_key``, unique per record) by the peak count of its user; a
-    message without a user or time gets count 1.  The label needs two rules.
+    Event time is the strictly parsed text ``timestamp``.  A message takes the
+    peak count of its user among the sliding windows that hold it; a message
+    without a user or time gets count 1.  The label needs two rules.
     """
-    base = messages.withColumns({
-        "event_time": parse_v1_event_time(F.col("timestamp")),
-        "is_high_value": is_high_value(F.col("amount"), rules.high_value_raw),
-        "is_foreign_tx": is_foreign(F.col("currency"), F.col("country"),
-                                    rules.home_currency, rules.domestic_countries),
-    })
-    counts = sliding_counts(base.select("user_id", "event_time"), "user_id", "event_time",
-                            rules.sliding_window, rules.sliding_slide, "tx_count_5s")
-    windows = F.window(F.col("event_time"), rules.sliding_window, rules.sliding_slide)
-    expanded = base.where(F.col("user_id").isNotNull()).select(
-        *row_key, F.col("user_id").alias("_u"), windows.start.alias("_ws"))
-    right = counts.select(F.col("user_id").alias("_cu"), F.col("window_start").alias("_cws"), "tx_count_5s")
-    peak = (expanded.join(right, (F.col("_u") == F.col("_cu")) & (F.col("_ws") == F.col("_cws")), "inner")
-            .groupBy(*row_key).agg(F.max("tx_count_5s").alias("tx_count_5s")))
-    return basic_rules(base.join(peak, list(row_key), "left"), rules, row_key)
+    timed = messages.withColumn("event_time", parse_v1_event_time(F.col("timestamp")))
+    return basic_rules(attach_peak(timed, "user_id", "event_time", rules.sliding_window, rules.sliding_slide,
+                                   "tx_count_5s"), rules, row_key)
 
 
 def basic_rules(df: DataFrame, rules: RuleConfig = DEFAULT_RULES,
@@ -152,10 +139,10 @@ def basic_rules(df: DataFrame, rules: RuleConfig = DEFAULT_RULES,
         "tx_count_5s": F.coalesce(F.col("tx_count_5s"), F.lit(1).cast("long")),
     })
     out = out.withColumn("is_rapid_tx", is_rapid(F.col("tx_count_5s"), rules.rapid_count))
-    out = out.withColumn("fraud_risk_score",
+    out = out.withColumn("risk_score",
                          risk_score(["is_high_value", "is_foreign_tx", "is_rapid_tx"]))
     out = out.withColumn("is_fraudulent",
-                         F.col("fraud_risk_score") >= F.lit(rules.basic_fraud_min_score))
+                         F.col("risk_score") >= F.lit(rules.basic_fraud_min_score))
     return out.select(*row_key, "transaction_id", "user_id", "amount", "currency", "country", "type",
                       "event_time", "is_high_value", "is_foreign_tx", "tx_count_5s", "is_rapid_tx",
-                      "fraud_risk_score", "is_fraudulent")
+                      "risk_score", "is_fraudulent")

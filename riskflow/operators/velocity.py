@@ -9,6 +9,8 @@ adaptive skew-join split covers what remains.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,19 +59,47 @@ def tumbling_counts(df: DataFrame, key: str, ts: str, size: str,
                          count_col)
 
 
+def _counts_per_step(df: DataFrame, key: str, ts: str, size: str, slide: str) -> DataFrame:
+    """Rows per key and step; a window starts and ends at whole steps, so it holds all of a step or nothing."""
+    step = math.gcd(_interval_micros(size), _interval_micros(slide))
+    us = F.unix_micros(F.col(ts))
+    return (df.where(F.col(ts).isNotNull())
+            .groupBy(F.col(key), F.timestamp_micros(us - F.pmod(us, F.lit(step).cast("long"))).alias("_step"))
+            .agg(F.count(F.lit(1)).alias("_rows")))
+
+
 def sliding_counts(df: DataFrame, key: str, ts: str, size: str = "5 seconds",
                    slide: str = "1 second", count_col: str = "tx_count") -> DataFrame:
-    """Rows per key per overlapping window; each row counts in ``size / slide`` windows."""
-    w = F.window(F.col(ts), size, slide)
-    return (df.where(F.col(ts).isNotNull())
-              .groupBy(F.col(key), w.alias("w"))
-              .agg(F.count(F.lit(1)).alias(count_col))
+    """Rows per key per overlapping window; each row counts in ``size / slide`` windows.
+
+    Rows are counted per step first, so only those counts are copied into the
+    windows that hold them.
+    """
+    per_step = _counts_per_step(df, key, ts, size, slide)
+    return (per_step.groupBy(F.col(key), F.window(F.col("_step"), size, slide).alias("w"))
+              .agg(F.sum("_rows").alias(count_col))
               .select(key,
                       F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"),
                       count_col))
 
 
+def attach_peak(df: DataFrame, key: str, ts: str, size: str, slide: str, count_col: str) -> DataFrame:
+    """Put the highest count among the sliding windows that hold a row on the row; NULL without key or time.
+
+    All rows of a key in one step lie in the same windows, so the peak is
+    taken once per key and step and the rows are joined to it once.
+    """
+    counts = sliding_counts(df.select(key, ts), key, ts, size, slide, count_col)
+    step = math.gcd(_interval_micros(size), _interval_micros(slide))
+    steps = F.sequence(F.unix_micros("window_start"), F.unix_micros("window_end") - F.lit(step), F.lit(step).cast("long"))
+    peaks = (counts.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.explode(steps).alias("_s"), count_col)
+                   .groupBy("_k", "_s").agg(F.max(count_col).alias(count_col)))
+    us = F.unix_micros(F.col(ts))
+    own = us - F.pmod(us, F.lit(step).cast("long"))
+    return df.join(peaks, (F.col(key) == F.col("_k")) & (own == F.col("_s")), "left").drop("_k", "_s")
+
+
 def with_rapid_flag(counts: DataFrame, count_col: str, limit: int,
                     out: str = "is_rapid_tx") -> DataFrame:
     return counts.withColumn(out, is_rapid(F.col(count_col), limit))
@@ -125,9 +155,13 @@ def attach_user_windows(df: DataFrame, counts: DataFrame, key: str = "user_id")
     time-free join gives; :func:`attach_velocity` is the per-row alternative.
     """
     right = counts.withColumnRenamed(key, "_k")
-    # The join multiplies rows, so the work follows the probe side's tasks:
-    # spread a probe side that arrives in fewer partitions than there are cores.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, *[F.col(c) for c in df.columns])
-    return df.join(right, F.col(key) == F.col("_k"), "inner").drop("_k")
+    # The join multiplies rows, so its work follows the tasks of the narrow side.
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(tasks, *df.columns).join(right, F.col(key) == F.col("_k"), "inner").drop("_k")
+
+
+def attach_active_windows(df: DataFrame, counts: DataFrame, key: str = "user_id") -> DataFrame:
+    """Put the number of the key's windows and the count of its fullest one on each row: one row per input row."""
+    windows = counts.groupBy(F.col(key).alias("_k")).agg(
+        F.count(F.lit(1)).alias("active_windows"), F.max("user_tx_count").alias("peak_tx_count"))
+    return df.join(windows, F.col(key) == F.col("_k"), "inner").drop("_k")

@@ -6,13 +6,15 @@ part of what the table holds, and the reports say what the table says.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.timefns import utc_hour
 from riskflow.operators.evaluate import safe_ratio
-from riskflow.operators.quality import null_profile
-from riskflow.sources.tables import SCORED_TRANSACTIONS, read_named
+from riskflow.operators.quality import column_profile, null_profile
+from riskflow.sources.tables import FRAUD_PREDICTIONS, RAW_TRANSACTIONS, SCORED_TRANSACTIONS, TX_TOPIC, read_named
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,3 +197,43 @@ SELECT event_date, sum(copies)::BIGINT AS rows, count(*) AS distinct_rows,
        sum(copies - 1)::BIGINT AS repeated_rows, count(*) FILTER (WHERE copies > 1) AS rows_with_copies
 FROM per_row GROUP BY event_date
 """
+
+
+def user_daily_rule_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and local event date: how often each rule fired, fraud labels, and the user's frauds so far."""
+    fired = {"high_value": "is_high_value", "foreign": "is_foreign_tx", "rapid": "is_rapid_tx",
+             "new_merchant": "is_new_merchant", "anomaly": "is_amount_anomaly", "fraudulent": "is_fraudulent"}
+    days = read_named(spark, tables_dir, SCORED_TRANSACTIONS).groupBy("user_id", "event_date").agg(
+        F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(flag) == 1).alias(name) for name, flag in fired.items()),
+        F.count_if(F.col("is_fraudulent").isNull()).alias("unlabelled"))
+    # At most one row per date is left of a user here, so one task can hold them.
+    so_far = Window.partitionBy("user_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+    dated = F.col("event_date").isNotNull()
+    return days.withColumn("fraudulent_to_date", F.when(dated, F.sum(F.when(dated, F.col("fraudulent"))).over(so_far)))
+
+
+USER_DAILY_RULE_PROFILE_SQL = """
+WITH d AS (
+  SELECT user_id, event_date, count(*) AS rows, count(*) FILTER (WHERE is_high_value = 1) AS high_value,
+         count(*) FILTER (WHERE is_foreign_tx = 1) AS "foreign", count(*) FILTER (WHERE is_rapid_tx = 1) AS rapid,
+         count(*) FILTER (WHERE is_new_merchant = 1) AS new_merchant,
+         count(*) FILTER (WHERE is_amount_anomaly = 1) AS anomaly,
+         count(*) FILTER (WHERE is_fraudulent = 1) AS fraudulent,
+         count(*) FILTER (WHERE is_fraudulent IS NULL) AS unlabelled
+  FROM scored_transactions GROUP BY 1, 2
+)
+SELECT *, CASE WHEN event_date IS NOT NULL THEN
+         (SELECT sum(e.fraudulent)::BIGINT FROM d e
+          WHERE e.user_id IS NOT DISTINCT FROM d.user_id AND e.event_date <= d.event_date) END AS fraudulent_to_date
+FROM d
+"""
+
+
+def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, types, gaps, different values and hot values of every column of the stored tables; prints five rows of each."""
+    profiles = []
+    for name in (TX_TOPIC, RAW_TRANSACTIONS, SCORED_TRANSACTIONS, FRAUD_PREDICTIONS):
+        table = read_named(spark, tables_dir, name)
+        table.show(5)
+        profiles.append(column_profile(table).select(F.lit(name).alias("table_name"), "*"))
+    return functools.reduce(DataFrame.unionByName, profiles)

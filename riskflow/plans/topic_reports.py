@@ -220,7 +220,7 @@ jn AS (
          CASE WHEN v.tx_count_5s IS NULL THEN NULL WHEN v.tx_count_5s > 2 THEN 1 ELSE 0 END AS is_rapid_tx,
          u.avg_amount_user, u.std_amount_user, m.merchant_count_user,
          CASE WHEN m.merchant_count_user <= 1 THEN 1 ELSE 0 END AS is_new_merchant,
-         CASE WHEN s.amount > u.avg_amount_user + 3 * u.std_amount_user THEN 1 ELSE 0 END AS is_amount_anomaly
+         CASE WHEN u.std_amount_user > 0 AND s.amount > u.avg_amount_user + 3 * u.std_amount_user THEN 1 ELSE 0 END AS is_amount_anomaly
   FROM s
   LEFT JOIN v ON s.user_id = v.user_id AND s.w = v.w
   LEFT JOIN u ON s.user_id = u.user_id
@@ -230,7 +230,7 @@ SELECT "partition", "offset", transaction_id, user_id, amount, currency, country
        timestamp_utc, event_time, is_foreign_tx, amount_usd, is_high_value, tx_count_5s, is_rapid_tx,
        avg_amount_user, std_amount_user, merchant_count_user, is_new_merchant, is_amount_anomaly,
        (is_high_value + is_foreign_tx + is_rapid_tx + is_new_merchant + is_amount_anomaly)::INTEGER
-         AS fraud_risk_score,
+         AS risk_score,
        ((is_high_value + is_foreign_tx + is_rapid_tx + is_new_merchant + is_amount_anomaly) >= 4)::INTEGER
          AS is_fraudulent,
        (event_time AT TIME ZONE 'UTC')::DATE AS event_date
@@ -269,7 +269,7 @@ f AS (
 SELECT "partition", "offset", transaction_id, user_id, amount, currency, country, "type", event_time,
        is_high_value, is_foreign_tx, tx_count_5s,
        CASE WHEN tx_count_5s > 2 THEN 1 ELSE 0 END AS is_rapid_tx,
-       (is_high_value + is_foreign_tx + CASE WHEN tx_count_5s > 2 THEN 1 ELSE 0 END)::INTEGER AS fraud_risk_score,
+       (is_high_value + is_foreign_tx + CASE WHEN tx_count_5s > 2 THEN 1 ELSE 0 END)::INTEGER AS risk_score,
        (is_high_value + is_foreign_tx + CASE WHEN tx_count_5s > 2 THEN 1 ELSE 0 END) >= 2 AS is_fraudulent
 FROM f
 """

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -187,8 +188,8 @@ def _ensure_boosted(spark: SparkSession, scored_path: str, rules: RuleConfig) ->
 
 def train_boosted_job(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Tune, fit, evaluate and save the class-weighted boosted-tree fraud model."""
-    model_dir = _ensure_boosted(spark, table_path(tables_dir, SCORED_TRANSACTIONS), rules)
-    return spark.read.parquet(f"{model_dir}/metrics")
+    scored_path = table_path(tables_dir, SCORED_TRANSACTIONS)
+    return fit_boosted(spark, read_table(spark, scored_path), _boosted_dir(spark, scored_path, rules), rules)
 
 
 #: One setting that needs no search: few trees that learn fast.
@@ -222,6 +223,30 @@ def plain_fraud_model_importances(spark: SparkSession, tables_dir: str, rules: R
     return train.feature_importance(model, MODEL_FEATURES)
 
 
+def plain_fraud_model_roundtrip(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Fraud probability of every scored transaction from the model as fitted, and from its saved copy."""
+    scored = read_named(spark, tables_dir, SCORED_TRANSACTIONS)
+    model, _ = _fit_plain(scored, rules)
+    path = workspace(spark, "models", f"plain-{uuid.uuid4().hex}")
+    train.save_model(spark, model, path, MODEL_FEATURES, rules.decision_threshold)
+    loaded, meta = train.load_model(spark, path)
+    rows = prepare.prepare_model_features(scored, carry=("transaction_id",))
+    before = scoring.score(rows, model, prob_out="probability_saved")
+    after = scoring.score(before.drop("prediction"), loaded, prob_out="probability_loaded")
+    return after.select("transaction_id", "probability_saved", "probability_loaded", F.lit(meta["threshold"]).alias("threshold"))
+
+
+def plain_daily_predictions(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Fit the model with one setting, save it, and write today's partition of predictions for every scored transaction."""
+    scored = read_named(spark, tables_dir, SCORED_TRANSACTIONS)
+    check_scoring_input(scored)
+    model, _ = _fit_plain(scored, rules)
+    path = workspace(spark, "models", f"plain-{uuid.uuid4().hex}")
+    train.save_model(spark, model, path, MODEL_FEATURES, rules.decision_threshold)
+    now = dt.datetime.now(dt.timezone.utc)
+    return score_daily(spark, scored, path, f"{path}/fraud_predictions", now.date(), int(now.timestamp()), rules)[0]
+
+
 def hyperparameter_search(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Settings and cross-validated class-1 F1 of the twenty sampled candidates."""
     model_dir = _ensure_boosted(spark, table_path(tables_dir, SCORED_TRANSACTIONS), rules)
@@ -234,19 +259,10 @@ def feature_importances(spark: SparkSession, tables_dir: str, rules: RuleConfig
     return spark.read.parquet(f"{model_dir}/importances")
 
 
-def model_roundtrip(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Class-1 probability before saving and after loading, on every prepared row."""
-    scored_path = table_path(tables_dir, SCORED_TRANSACTIONS)
-    model_dir = _ensure_boosted(spark, scored_path, rules)
-    model, meta = train.load_model(spark, model_dir)
-    copy_dir = workspace(spark, "models", "roundtrip", str(int(time.time() * 1000)))
-    train.save_model(spark, model, copy_dir, meta["features"], meta["threshold"])
-    loaded, loaded_meta = train.load_model(spark, copy_dir)
-    rows = prepare.prepare_model_features(read_table(spark, scored_path), carry=("transaction_id",))
-    before = scoring.score(rows, model, prob_out="probability_saved")
-    after = scoring.score(before.drop("prediction"), loaded, prob_out="probability_loaded")
-    return after.select("transaction_id", "probability_saved", "probability_loaded",
-                        F.lit(float(loaded_meta["threshold"])).alias("threshold"))
+def check_scoring_input(scored: DataFrame) -> None:
+    """Raise ``ValueError`` when a feature or the id is missing (named in the message) or there are no rows."""
+    derived = scored.withColumns(calendar_features(F.col("event_time"))) if "event_time" in scored.columns else scored
+    validate_input(derived, ["transaction_id", *MODEL_FEATURES])
 
 
 def score_daily(spark: SparkSession, scored: DataFrame, model_dir: str, out_path: str,
@@ -257,9 +273,7 @@ def score_daily(spark: SparkSession, scored: DataFrame, model_dir: str, out_path
     when the table is empty.  Returns the written predictions of the run and
     the one-row summary with the alert decision.
     """
-    derived = scored.withColumns(calendar_features(F.col("event_time"))) if "event_time" in scored.columns \
-        else scored
-    validate_input(derived, ["transaction_id", *MODEL_FEATURES])
+    check_scoring_input(scored)
     model, meta = train.load_model(spark, model_dir)
     threshold = float(meta.get("threshold", rules.decision_threshold))
     rows = prepare.prepare_model_features(scored, carry=("transaction_id",))
@@ -271,7 +285,7 @@ def score_daily(spark: SparkSession, scored: DataFrame, model_dir: str, out_path
     write_daily(out, out_path, "date")
     written = spark.read.parquet(out_path).where(F.col("date") == F.lit(run_date).cast("date"))
     summary = ratio_alert(written, (), rules.alert_ratio).withColumn("date", F.lit(run_date).cast("date"))
-    summary.coalesce(1).write.mode("append").parquet(f"{out_path}_runs")
+    write_daily(summary.coalesce(1), f"{out_path}_runs", "date")
     return written.select("transaction_id", "predicted_fraud", "fraud_probability",
                           "inference_timestamp", "date"), summary
 
@@ -280,6 +294,7 @@ def infer_daily_predictions(spark: SparkSession, tables_dir: str, rules: RuleCon
                             run_date: dt.date | None = None, run_ts: int | None = None) -> DataFrame:
     """Score the scored table with the saved boosted model into today's partition."""
     scored_path = table_path(tables_dir, SCORED_TRANSACTIONS)
+    check_scoring_input(read_table(spark, scored_path))
     model_dir = _ensure_boosted(spark, scored_path, rules)
     now = time.time()
     run_ts = int(now) if run_ts is None else run_ts

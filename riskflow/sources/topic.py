@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from riskflow.functions.timefns import parse_iso_instant, parse_v1_event_time
+from riskflow.functions.timefns import parse_iso_instant
 from riskflow.schemas import MESSAGE_FIELDS, MESSAGE_TEXT_SCHEMA, TOPIC_SCHEMA
 
 
@@ -45,17 +46,20 @@ def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.load(path)
 
 
-def _json_object_text(value: Column) -> Column:
-    """UTF-8 text of the record value, NULL unless it looks like one JSON object."""
-    text = value.cast("string")
-    trimmed = F.trim(text)
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), text)
+#: What a message may look like: JSON as its standard has it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decoded_struct(value: Column | str = "value") -> Column:
-    """The message fields as a struct; NULL fields for an undecodable value."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(_json_object_text(v), MESSAGE_TEXT_SCHEMA)
+    """The message fields as a struct; NULL fields for a value that is not one complete JSON object.
+
+    The value is read as the only element of a list: a parser stops at the end
+    of an object and would not see what follows it, but it reads a list to its end.
+    """
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    listed = F.when(text.rlike(r"^[ \t\r\n]*\{"), F.concat(F.lit("["), text, F.lit("]")))
+    found = F.from_json(listed, ArrayType(MESSAGE_TEXT_SCHEMA), STRICT_JSON)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def decode_transactions(df: DataFrame, keep: list[str] | tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -80,8 +84,3 @@ def decode_transactions(df: DataFrame, keep: list[str] | tuple[str, ...] = ("par
         else:
             fields.append(F.col(f"m.{name}").alias(name))
     return out.select(*keep, *fields)
-
-
-def with_v1_event_time(df: DataFrame, text_col: str = "timestamp", out: str = "event_time") -> DataFrame:
-    """Add the instant parsed from the three-rule producer's text time."""
-    return df.withColumn(out, parse_v1_event_time(F.col(text_col)))

@@ -5,16 +5,18 @@ in production, or Parquet files with the same record columns offline.
 Every job writes through a checkpoint, so a stop and restart resumes from
 the committed offsets and state with nothing lost or repeated.
 
-Bounded runs use ``trigger(availableNow=True)``.  Windows of an
-append-mode aggregation are only emitted once the watermark passes them,
-so a bounded run ends by appending one marker record whose event time lies
-far in the future; it advances the watermark, closes every real window,
-and its own window never closes, so it never reaches the output.
+Each job has one checkpoint per source path: a later run over a topic that has
+grown reads the new files only.
+
+Windows of an append-mode aggregation are emitted once the watermark passes
+them.  The windows still open after a bounded run stay in the stream's state,
+and readers count them from the landed messages, so no run has to push the
+watermark ahead and later messages are never late because of it.
 """
 
 from __future__ import annotations
 
-import time
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,30 +24,11 @@ from pyspark.sql import functions as F
 from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.functions.timefns import parse_v1_event_time
 from riskflow.operators.scorer import basic_rules, score_behavioural
-from riskflow.schemas import TOPIC_SCHEMA
-from riskflow.session import input_fingerprint, workspace
+from riskflow.operators.velocity import sliding_counts
+from riskflow.session import workspace
 from riskflow.sources.tables import append_by_date, table_path
 from riskflow.sources.topic import decode_transactions, read_topic_files
 
-# Topic partition of flush markers; real partitions are never negative.
-MARKER_PARTITION = -1
-MARKER_EVENT_TIME = "2999-01-01 00:00:00.000000"
-
-
-def marker_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream of flush markers written into ``folder`` (empty until one is written)."""
-    spark.createDataFrame([], TOPIC_SCHEMA).write.mode("append").parquet(folder)
-    return spark.readStream.schema(TOPIC_SCHEMA).parquet(folder)
-
-
-def write_marker(spark: SparkSession, folder: str) -> None:
-    """Append one flush marker: no user, far-future event time, marker partition."""
-    value = ('{"transaction_id": null, "user_id": null, "timestamp": "%s", '
-             '"timestamp_utc": "2999-01-01T00:00:00Z"}' % MARKER_EVENT_TIME)
-    row = [(None, bytearray(value.encode()), "marker", MARKER_PARTITION, int(time.time() * 1000),
-            None, 0)]
-    spark.createDataFrame(row, TOPIC_SCHEMA).write.mode("append").parquet(folder)
-
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -53,10 +36,10 @@ def _run(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _job_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str, str]:
-    key = input_fingerprint(spark, source)
-    base = workspace(spark, "streams", f"{job}-{key}")
-    return f"{base}/out", f"{base}/checkpoint", f"{base}/markers"
+def _job_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    """Output and checkpoint folder of a job over one source path, the same on every run."""
+    base = workspace(spark, "streams", f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+    return f"{base}/out", f"{base}/checkpoint"
 
 
 # ---------------------------------------------------------------------------
@@ -78,7 +61,7 @@ def land_stream(records: DataFrame, out: str, checkpoint: str, trigger: dict | N
 def land_topic_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the topic into a Parquet folder through a checkpoint and return its content."""
     source = table_path(tables_dir, "tx_topic")
-    out, checkpoint, _ = _job_dirs(spark, "landed", source)
+    out, checkpoint = _job_dirs(spark, "landed", source)
     _run(land_stream(read_topic_files(spark, source, max_files_per_trigger), out, checkpoint))
     return spark.read.parquet(out).select(*LANDED_COLUMNS)
 
@@ -101,71 +84,55 @@ def sliding_counts_stream(messages: DataFrame, rules: RuleConfig = DEFAULT_RULES
                     F.col("window.end").alias("window_end"), "tx_count"))
 
 
-def _drain_and_flush(spark: SparkSession, start, markers: str) -> None:
-    """Run a bounded stream to the end, then once more after a flush marker."""
-    _run(start())
-    write_marker(spark, markers)
-    _run(start())
+def _drain_velocity(spark: SparkSession, tables_dir: str, rules: RuleConfig) -> tuple[DataFrame, DataFrame]:
+    """Bring the streamed messages and window counts up to date; return (messages, counts).
+
+    Two checkpointed streams read the topic: one counts windows and writes them
+    as they close, the other lands the timed messages.  A closed window ends at
+    or before the latest closed end; later windows are counted from the landed
+    messages that can lie in them.
+    """
+    source = table_path(tables_dir, "tx_topic")
+    out, checkpoint = _job_dirs(spark, "velocity", source)
+    messages = _timed_messages(read_topic_files(spark, source), rules.stream_lateness).select(
+        "partition", "offset", "transaction_id", "user_id", "event_time")
+    # Counts first: whatever they have seen is then among the landed messages.
+    for name, rows in (("counts", sliding_counts_stream(messages, rules)), ("messages", messages)):
+        _run(rows.writeStream.format("parquet").outputMode("append").option("path", f"{out}/{name}")
+             .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+    landed, closed = spark.read.parquet(f"{out}/messages"), spark.read.parquet(f"{out}/counts")
+    last_end = closed.agg(F.max("window_end")).first()[0]
+    recent, still_open = landed, F.lit(True)
+    if last_end is not None:
+        last = F.lit(last_end)
+        recent = landed.where(F.col("event_time") >= last - F.expr(f"INTERVAL {rules.sliding_window}"))
+        still_open = F.col("window_end") > last
+    pending = sliding_counts(recent, "user_id", "event_time", rules.sliding_window, rules.sliding_slide, "tx_count")
+    return landed, closed.unionByName(pending.where(still_open))
 
 
 def sliding_velocity_stream(spark: SparkSession, tables_dir: str,
                             rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per-user sliding five-second counts computed as a stream with 10-minute lateness."""
-    source = table_path(tables_dir, "tx_topic")
-    out, checkpoint, markers = _job_dirs(spark, "sliding", source)
-    records = read_topic_files(spark, source).unionByName(marker_stream(spark, markers))
-    counts = sliding_counts_stream(_timed_messages(records, rules.stream_lateness), rules)
-
-    def start():
-        return (counts.writeStream.format("parquet").outputMode("append")
-                .option("path", out).option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
-
-    _drain_and_flush(spark, start, markers)
-    return spark.read.parquet(out).select("user_id", "window_start", "window_end", "tx_count")
+    _, counts = _drain_velocity(spark, tables_dir, rules)
+    return counts.select("user_id", "window_start", "window_end", "tx_count")
 
 
 def velocity_stream_join(spark: SparkSession, tables_dir: str,
                          rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Each streamed message joined to its user's count in every sliding window holding it.
 
-    The watermark is set once on the decoded messages; one branch lands the
-    messages, the other the windowed counts (both checkpointed).  The stored
-    grain is one row per message and window, reduced or joined on read: a
-    message's windows close in different micro-batches, so a per-batch join
-    could not see them all.
+    The join runs on read: a message's windows close in different
+    micro-batches, so a join per batch could not see them all.  Messages
+    without a time come back as one row without a window.
     """
-    source = table_path(tables_dir, "tx_topic")
-    out, checkpoint, markers = _job_dirs(spark, "stream_join", source)
-    records = read_topic_files(spark, source).unionByName(marker_stream(spark, markers))
-    messages = _timed_messages(records, rules.stream_lateness)
-    counts = sliding_counts_stream(messages, rules)
+    messages, counts = _drain_velocity(spark, tables_dir, rules)
     w = F.window(F.col("event_time"), rules.sliding_window, rules.sliding_slide)
-    # Window expansion drops rows without a time; those come back below as one row each.
-    grain = messages.select("partition", "offset", "transaction_id", "user_id", "event_time",
-                            w.start.alias("window_start"), w.end.alias("window_end"))
-    untimed = messages.where(F.col("event_time").isNull()).select(
-        "partition", "offset", "transaction_id", "user_id", "event_time",
-        F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("timestamp").alias("window_end"))
-    msg_out, cnt_out = f"{out}/messages", f"{out}/counts"
-
-    def start_messages():
-        return (grain.unionByName(untimed).writeStream.format("parquet").outputMode("append")
-                .option("path", msg_out).option("checkpointLocation", f"{checkpoint}/messages")
-                .trigger(availableNow=True).start())
-
-    def start_counts():
-        return (counts.writeStream.format("parquet").outputMode("append")
-                .option("path", cnt_out).option("checkpointLocation", f"{checkpoint}/counts")
-                .trigger(availableNow=True).start())
-
-    _run(start_messages())
-    _drain_and_flush(spark, start_counts, markers)
-    stored = spark.read.parquet(msg_out).where(F.col("partition") != MARKER_PARTITION)
-    window_counts = spark.read.parquet(cnt_out).where(F.col("user_id").isNotNull())
-    joined = stored.join(window_counts, ["user_id", "window_start", "window_end"], "left")
-    return joined.select("partition", "offset", "transaction_id", "user_id", "event_time",
-                         "window_start", "window_end", "tx_count")
+    timed = messages.where(F.col("event_time").isNotNull()).select(
+        "*", w.start.alias("window_start"), w.end.alias("window_end"))
+    joined = timed.join(counts.where(F.col("user_id").isNotNull()), ["user_id", "window_start", "window_end"], "left")
+    return joined.unionByName(messages.where(F.col("event_time").isNull()), allowMissingColumns=True).select(
+        "partition", "offset", "transaction_id", "user_id", "event_time", "window_start", "window_end", "tx_count")
 
 
 # ---------------------------------------------------------------------------
@@ -232,7 +199,7 @@ def stream_score_topic(spark: SparkSession, tables_dir: str, rules: RuleConfig =
     Returns the scored table with its ``event_date`` and ``batch_id`` partitions.
     """
     source = table_path(tables_dir, "tx_topic")
-    out, checkpoint, _ = _job_dirs(spark, "stream_scored", source)
+    out, checkpoint = _job_dirs(spark, "stream_scored", source)
     drain_topic_to_scored(spark, source, out, checkpoint, rules, max_files_per_trigger)
     return spark.read.parquet(out)
 

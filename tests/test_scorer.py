@@ -43,7 +43,7 @@ def test_edge_rows(spark):
     for tid, *_rest, flags, score in EDGE:
         row = out[tid]
         assert tuple(row[f] for f in FLAGS) == flags, tid
-        assert row["fraud_risk_score"] == score, tid
+        assert row["risk_score"] == score, tid
         assert row["is_fraudulent"] == (None if score is None else int(score >= 4)), tid
     assert out["t5"]["event_date"] == dt.date(2024, 1, 2)
     assert out["t5"]["std_amount_user"] is None
@@ -65,9 +65,9 @@ def test_one_row_per_message_and_score_is_flag_sum(spark, odd_dir):
     total = F.col(FLAGS[0])
     for f in FLAGS[1:]:
         total = total + F.col(f)
-    bad = scored.where(F.col("fraud_risk_score").isNotNull() & (F.col("fraud_risk_score") != total))
+    bad = scored.where(F.col("risk_score").isNotNull() & (F.col("risk_score") != total))
     assert bad.count() == 0
-    assert scored.where(F.col("is_fraudulent").isNull() != F.col("fraud_risk_score").isNull()).count() == 0
+    assert scored.where(F.col("is_fraudulent").isNull() != F.col("risk_score").isNull()).count() == 0
 
 
 def test_anomaly_needs_enough_rows(spark):

@@ -67,4 +67,4 @@ def test_scorer_matches_brute_force(spark, rows):
         r = got[tid]
         assert (r["is_high_value"], r["is_foreign_tx"], r["is_rapid_tx"], r["is_new_merchant"],
                 r["is_amount_anomaly"]) == flags, (tid, rows)
-        assert r["fraud_risk_score"] == score and r["is_fraudulent"] == label, (tid, rows)
+        assert r["risk_score"] == score and r["is_fraudulent"] == label, (tid, rows)

@@ -45,7 +45,7 @@ def _batch_sliding(spark, tables_dir):
     return sliding_counts(msgs, "user_id", "event_time", "5 seconds", "1 second", "tx_count")
 
 
-def test_sliding_stream_equals_batch_after_flush(spark, odd_dir):
+def test_sliding_stream_equals_batch(spark, odd_dir):
     streamed = S.sliding_velocity_stream(spark, odd_dir)
     batch = _batch_sliding(spark, odd_dir)
     assert streamed.exceptAll(batch).count() == 0
@@ -161,3 +161,24 @@ def test_basic_stream_scoring_equals_batch(spark, odd_dir):
     batch = T.score_topic_basic(spark, odd_dir)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_streams_go_on_when_the_topic_grows(spark, odd_dir, scratch_dir):
+    """Messages added after a run, later ones and more of the same hours, are read once and give every window once."""
+    topic = spark.read.parquet(f"{odd_dir}/tx_topic.parquet")
+    source = os.path.join(scratch_dir, "tx_topic.parquet")
+    middle = topic.agg(F.percentile(F.unix_micros("timestamp"), F.lit(0.5)).cast("long")).first()[0]
+    early = F.unix_micros("timestamp") < middle
+    topic.where(early).coalesce(1).write.parquet(source)
+    first = S.land_topic_stream(spark, scratch_dir).count()
+    S.sliding_velocity_stream(spark, scratch_dir)
+    topic.where(~early).coalesce(1).write.mode("append").parquet(source)
+    landed = S.land_topic_stream(spark, scratch_dir)
+    assert 0 < first < landed.count() == topic.count()
+    # One output file per run: the second run did not read the first file again.
+    assert landed.select(F.input_file_name()).distinct().count() == 2
+    streamed, batch = S.sliding_velocity_stream(spark, scratch_dir), _batch_sliding(spark, scratch_dir)
+    keys = ["user_id", "window_start"]
+    assert streamed.count() == streamed.select(*keys).distinct().count()
+    late = batch.exceptAll(streamed).count()
+    assert late <= batch.count() // 100 and streamed.count() >= batch.count() - late

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskflow.plans import topic_reports as T
+from riskflow.sources.topic import decode_transactions
 from tests.oracle import assert_same
 
 CASES = [
@@ -22,3 +23,23 @@ CASES = [
 def test_matches_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_same(query(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("value,user", [
+    ('{"user_id": "u1", "amount": 2}', "u1"),
+    (' \t{"user_id": "u1"}\n', "u1"),
+    ('{"user_id": "u1", "amount": "2"}', "u1"),
+    ('{"user_id": "u1"} {"user_id": "u2"}', None),
+    ('{"user_id": "u1"}, {"user_id": "u2"}', None),
+    ('{"user_id": "u1"} x}', None),
+    ("{'user_id': 'u1'}", None),
+    ('{"user_id": "u1", "amount": NaN}', None),
+    ('[{"user_id": "u1"}]', None),
+    ('{"user_id": "u1"', None),
+    ("", None),
+    (None, None),
+])
+def test_only_one_complete_object_decodes(spark, value, user):
+    """The values are made up for this test."""
+    record = spark.createDataFrame([(0, 0, None if value is None else value.encode())], "partition int, offset long, value binary")
+    assert decode_transactions(record).first()["user_id"] == user
