@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.session import checkpoint_dir
+
 _UNIT = 1 << 52
 
 
@@ -31,12 +33,11 @@ def seeded_unit(seed: int, cols: Sequence[Column | str]) -> Column:
 
 
 ROWS_PER_RANGE = 250_000
-MAX_RANGES = 4096
 
 
-def range_count(n: int, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> int:
+def range_count(n: int, rows_per_range: int = ROWS_PER_RANGE) -> int:
     """How many value ranges to cut ``n`` rows into: about ``rows_per_range`` each."""
-    return max(1, min(max_ranges, -(-n // rows_per_range)))
+    return max(1, -(-n // rows_per_range))
 
 
 def range_buckets(df: DataFrame, order_col: str, buckets: int, strata: Sequence[str]) -> DataFrame:
@@ -74,7 +75,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     prior = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_off_{c}")
                                     for c in value_cols])
-    joined = bucketed.join(F.broadcast(offsets), "_b")
+    joined = bucketed.join(offsets, "_b")
     frame = (Window.partitionBy("_b").orderBy("_o")
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     out = joined.withColumns({
@@ -92,14 +93,17 @@ def stratified_ranks(df: DataFrame, strata: Sequence[str], seed: int,
     Identical rows get consecutive ranks.  The result depends only on the
     rows and the seed, not on partitioning or order, and only the
     ``strata x buckets`` totals table is ever gathered in one place.
-    ``buckets`` defaults to one hash range per ``ROWS_PER_RANGE`` rows.
+    ``buckets`` defaults to one hash range per ``ROWS_PER_RANGE`` distinct rows.
+    ``df`` is read once: its distinct rows are written to the checkpoint folder,
+    and totals and ranks both start from there.
     """
     cols = df.columns
-    if buckets is None:
-        buckets = range_count(df.count())
+    checkpoint_dir(df.sparkSession)
     collapsed = (df.groupBy(*[F.col(f"`{c}`") for c in cols])
-                   .agg(F.count(F.lit(1)).alias("_copies")))
-    collapsed = collapsed.withColumn("_u", seeded_unit(seed, [F.col(f"`{c}`") for c in cols]))
+                   .agg(F.count(F.lit(1)).alias("_copies"))
+                   .withColumn("_u", seeded_unit(seed, [F.col(f"`{c}`") for c in cols])).checkpoint())
+    if buckets is None:
+        buckets = range_count(collapsed.count())
     # Hash buckets: _u is uniform, so equal-width ranges are balanced.
     collapsed = collapsed.withColumn("_b", F.floor(F.col("_u") * F.lit(buckets)).cast("int"))
     totals = collapsed.groupBy(*strata, "_b").agg(F.sum("_copies").alias("_t"))
@@ -109,19 +113,17 @@ def stratified_ranks(df: DataFrame, strata: Sequence[str], seed: int,
     offsets = totals.select(*strata, "_b",
                             F.coalesce(F.sum("_t").over(prior), F.lit(0)).alias("_off"),
                             F.sum("_t").over(whole).alias(size_col))
-    joined = collapsed.join(F.broadcast(offsets), [*strata, "_b"], "inner") if strata else \
-        collapsed.join(F.broadcast(offsets), ["_b"], "inner")
+    joined = collapsed.join(offsets, [*strata, "_b"], "inner")
     within = (Window.partitionBy(*strata, "_b")
               .orderBy("_u", *[F.col(f"`{c}`") for c in cols])
               .rowsBetween(Window.unboundedPreceding, -1))
     starts = joined.withColumn("_start", F.col("_off") + F.coalesce(F.sum("_copies").over(within),
                                                                      F.lit(0)))
-    # Re-expand copies in chunks so a huge group of copies is spread over tasks.
+    # Copies come back in chunks, so a huge group of them is spread over tasks.
     chunk = 100_000
     chunks = starts.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(chunk)).cast("int"))))
-    big = chunks.where(F.col("_copies") > F.lit(chunk)).repartition("_u", "_chunk")
-    chunks = chunks.where(F.col("_copies") <= F.lit(chunk)).unionByName(big)
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(chunk)).cast("int")))
+    ).repartition("_u", "_chunk")
     expanded = chunks.withColumn(
         "_j", F.explode(F.sequence(F.col("_chunk") * F.lit(chunk),
                                    F.least(F.col("_copies"), (F.col("_chunk") + 1) * F.lit(chunk)) - 1)))
