@@ -32,3 +32,13 @@ def test_column_profile_counts_values_exactly(spark):
     assert got == {"n": (4, 0, 2, 2), "t": (4, 1, 3, 1), "b": (4, 1, 2, 2)}
     empty = column_profile(rows.where(F.lit(False))).collect()
     assert len(empty) == 3 and all(r["rows"] == r["top_rows"] == 0 for r in empty)
+
+
+def test_profile_has_every_column_of_every_table(spark, odd_dir):
+    got = scored_reports.profile_tables(spark, odd_dir).collect()
+    for name in ("tx_topic", "raw_transactions", "scored_transactions", "fraud_predictions"):
+        table = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        own = sorted((r for r in got if r["table_name"] == name), key=lambda r: r["position"])
+        assert [r["column_name"] for r in own] == table.columns and {r["rows"] for r in own} == {table.count()}
+        assert [r["distinct_values"] for r in own if r["data_type"] == "string"] == [
+            table.select(c).where(F.col(c).isNotNull()).distinct().count() for c, kind in table.dtypes if kind == "string"]
