@@ -85,6 +85,21 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     return out.drop("_o", "_b", *[f"_off_{c}" for c in value_cols])
 
 
+def expand_copies(collapsed: DataFrame, copies: str, spread: str, number: str) -> DataFrame:
+    """Repeat each row ``copies`` times and number the repeats from 0 in ``number``.
+
+    Copies come back in chunks dealt out by ``spread`` and chunk, so a huge
+    group of them is spread over tasks.
+    """
+    chunk = 100_000
+    chunks = collapsed.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(copies) - 1) / F.lit(chunk)).cast("int")))
+    ).repartition(spread, "_chunk")
+    return chunks.withColumn(
+        number, F.explode(F.sequence(F.col("_chunk") * F.lit(chunk),
+                                     F.least(F.col(copies), (F.col("_chunk") + 1) * F.lit(chunk)) - 1))).drop("_chunk")
+
+
 def stratified_ranks(df: DataFrame, strata: Sequence[str], seed: int,
                      rank_col: str = "_rank", size_col: str = "_n",
                      buckets: int | None = None) -> DataFrame:
@@ -119,14 +134,7 @@ def stratified_ranks(df: DataFrame, strata: Sequence[str], seed: int,
               .rowsBetween(Window.unboundedPreceding, -1))
     starts = joined.withColumn("_start", F.col("_off") + F.coalesce(F.sum("_copies").over(within),
                                                                      F.lit(0)))
-    # Copies come back in chunks, so a huge group of them is spread over tasks.
-    chunk = 100_000
-    chunks = starts.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(chunk)).cast("int")))
-    ).repartition("_u", "_chunk")
-    expanded = chunks.withColumn(
-        "_j", F.explode(F.sequence(F.col("_chunk") * F.lit(chunk),
-                                   F.least(F.col("_copies"), (F.col("_chunk") + 1) * F.lit(chunk)) - 1)))
+    expanded = expand_copies(starts, "_copies", "_u", "_j")
     return expanded.select(*[F.col(f"`{c}`") for c in cols],
                            (F.col("_start") + F.col("_j")).cast("long").alias(rank_col),
                            F.col(size_col).cast("long").alias(size_col))

@@ -12,14 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.operators.ranking import seeded_unit, stratified_ranks
+from riskflow.operators.ranking import expand_copies, seeded_unit, stratified_ranks
 
 
 def random_split(df: DataFrame, test: float = 0.2, seed: int = 42,
                  cols: Sequence[str] | None = None, out: str = "split") -> DataFrame:
-    """About ``test`` of the rows go to 'test', the rest to 'train', by seeded hash."""
-    u = seeded_unit(seed, [F.col(f"`{c}`") for c in (cols or df.columns)])
-    return df.withColumn(out, F.when(u < F.lit(test), F.lit("test")).otherwise(F.lit("train")))
+    """About ``test`` of the rows go to 'test', the rest to 'train', by seeded hash of ``cols``.
+
+    Identical rows are numbered and each goes its own way, so a large group
+    of copies is divided like other rows.
+    """
+    key = [F.col(f"`{c}`") for c in (cols or df.columns)]
+    collapsed = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = expand_copies(collapsed.withColumn("_u", seeded_unit(seed, key)), "_copies", "_u", "_j")
+    u = seeded_unit(seed, ["_u", "_j"])
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns],
+                           F.when(u < F.lit(test), F.lit("test")).otherwise(F.lit("train")).alias(out))
 
 
 def stratified_split(df: DataFrame, label: str, test: float = 0.2, seed: int = 42,

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.functions.rules import to_usd
+from riskflow.operators.history import attach_history
 from riskflow.operators.scorer import score_behavioural
-from riskflow.session import workspace
+from riskflow.session import checkpoint_dir, workspace
 from riskflow.sources.tables import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, read_named, write_version
 
 MESSAGE_COLUMNS = ("transaction_id", "user_id", "amount", "currency", "country", "type", "merchant", "timestamp_utc")
@@ -30,14 +31,19 @@ def with_missing(raw: DataFrame) -> DataFrame:
                                               lambda name: name.isNotNull()))
 
 
-def merge_payments(complete: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """One row per distinct payment, with unified codes, its USD amount, its landed rows and its id's versions."""
+def distinct_payments(complete: DataFrame) -> DataFrame:
+    """One row per distinct payment, with unified codes and how many rows were landed for it."""
     unified = complete.withColumns({
         "currency": F.translate(F.trim("currency"), _LOWER, _UPPER),
         "country": F.translate(F.trim("country"), _LOWER, _UPPER),
         "type": F.translate(F.trim("type"), _UPPER, _LOWER),
     })
-    merged = unified.groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("landed_rows"))
+    return unified.groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("landed_rows"))
+
+
+def merge_payments(complete: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """One row per distinct payment, with unified codes, its USD amount, its landed rows and its id's versions."""
+    merged = distinct_payments(complete)
     versions = merged.groupBy(F.col("transaction_id").alias("_id")).agg(F.count(F.lit(1)).alias("versions"))
     usd = to_usd(F.col("amount"), F.col("currency"), rules.rates)
     return merged.join(versions, F.col("transaction_id") == F.col("_id")).select(
@@ -72,6 +78,38 @@ FROM merged m LEFT JOIN rates r ON m.currency = r.code
 """
 
 
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment with its user's behaviour up to just before it, so that a model never trains on the future."""
+    rows = with_missing(read_named(spark, tables_dir, RAW_TRANSACTIONS))
+    checkpoint_dir(spark)
+    payments = distinct_payments(rows.where(F.size("missing") == 0)).select("transaction_id", "user_id", "amount", "merchant", "timestamp_utc")
+    return attach_history(payments.checkpoint())
+
+
+POINT_IN_TIME_FEATURES_SQL = """
+WITH payments AS (
+  SELECT DISTINCT transaction_id, user_id, amount, merchant, timestamp_utc,
+         upper(trim(currency, ' ')), upper(trim(country, ' ')), lower(trim("type", ' '))
+  FROM raw_transactions
+  WHERE transaction_id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+    AND timestamp_utc IS NOT NULL
+)
+SELECT transaction_id, user_id, amount, merchant, timestamp_utc,
+       count(*) OVER earlier AS prior_count,
+       count(*) OVER (PARTITION BY user_id ORDER BY timestamp_utc
+                      RANGE BETWEEN INTERVAL 5 SECOND PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prior_count_5s,
+       (epoch_us(timestamp_utc) - epoch_us(max(timestamp_utc) OVER earlier)) / 1e6 AS seconds_since_last,
+       avg(amount) OVER earlier AS prior_avg_amount,
+       stddev_samp(amount) OVER earlier AS prior_std_amount,
+       CASE WHEN merchant IS NOT NULL THEN count(*) OVER (
+         PARTITION BY user_id, merchant ORDER BY timestamp_utc
+         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) END AS prior_merchant_count
+FROM payments
+WINDOW earlier AS (PARTITION BY user_id ORDER BY timestamp_utc
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+
 def compromised_merchant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchants that defrauded users had paid before their first fraud, where card data may have leaked."""
     rows = read_named(spark, tables_dir, SCORED_TRANSACTIONS).where(

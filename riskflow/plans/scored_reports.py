@@ -11,8 +11,11 @@ import functools
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskflow.config import MODEL_FEATURES
 from riskflow.functions.timefns import utc_hour
+from riskflow.operators.drift import drift_by_period
 from riskflow.operators.evaluate import safe_ratio
+from riskflow.operators.prepare import prepare_model_features
 from riskflow.operators.quality import column_profile, null_profile
 from riskflow.sources.tables import FRAUD_PREDICTIONS, RAW_TRANSACTIONS, SCORED_TRANSACTIONS, TX_TOPIC, read_named
 
@@ -237,3 +240,42 @@ def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         table.show(5)
         profiles.append(column_profile(table).select(F.lit(name).alias("table_name"), "*"))
     return functools.reduce(DataFrame.unionByName, profiles)
+
+
+def weekly_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and model feature: how far its values have moved from all earlier weeks, to decide on retraining.
+
+    Weeks are seven dates each, counted from the table's earliest event date.
+    """
+    rows = prepare_model_features(_scored(spark, tables_dir), carry=["event_date"]).where(F.col("event_date").isNotNull())
+    start = rows.agg(F.min("event_date")).first()[0]
+    week = F.floor(F.date_diff("event_date", F.lit(start).cast("date")) / 7).cast("int")
+    drift = drift_by_period(rows.withColumn("week", week), "week", MODEL_FEATURES)
+    return drift.select(F.date_add(F.lit(start).cast("date"), F.col("week") * 7).alias("week_start"), *drift.columns[1:])
+
+
+WEEKLY_FEATURE_DRIFT_SQL = f"""
+WITH prepared AS (
+  SELECT coalesce(is_high_value, 0) AS is_high_value, coalesce(is_foreign_tx, 0) AS is_foreign_tx,
+         coalesce(is_rapid_tx, 0) AS is_rapid_tx, coalesce(is_new_merchant, 0) AS is_new_merchant,
+         coalesce(is_amount_anomaly, 0) AS is_amount_anomaly,
+         coalesce(hour(event_time AT TIME ZONE 'UTC'), 0) AS hour_of_day,
+         coalesce(dayofweek(event_time AT TIME ZONE 'UTC') + 1, 0) AS day_of_week,
+         CASE WHEN isnan(avg_amount_user) THEN 0 ELSE coalesce(avg_amount_user, 0) END AS avg_amount_user,
+         CASE WHEN isnan(std_amount_user) THEN 0 ELSE coalesce(std_amount_user, 0) END AS std_amount_user,
+         event_date, (event_date - min(event_date) OVER ()) // 7 AS week, min(event_date) OVER () AS start
+  FROM scored_transactions WHERE event_date IS NOT NULL
+), long AS (
+  {" UNION ALL ".join(f"SELECT week, start, '{name}' AS feature, {name}::DOUBLE AS value FROM prepared" for name in MODEL_FEATURES)}
+), points AS (
+  SELECT w.week, l.start, l.feature, l.value, count(*) FILTER (WHERE l.week = w.week) AS here,
+         count(*) FILTER (WHERE l.week < w.week) AS before
+  FROM long l JOIN (SELECT DISTINCT week FROM prepared WHERE week > 0) w ON l.week <= w.week GROUP BY ALL
+), shares AS (
+  SELECT *, abs(sum(here) OVER upto / sum(here) OVER whole - sum(before) OVER upto / sum(before) OVER whole) AS gap
+  FROM points WINDOW upto AS (PARTITION BY week, feature ORDER BY value), whole AS (PARTITION BY week, feature)
+)
+SELECT start + (week * 7)::INTEGER AS week_start, feature, sum(here)::BIGINT AS rows, sum(before)::BIGINT AS earlier_rows,
+       sum(value * here) / sum(here) AS mean, sum(value * before) / sum(before) AS earlier_mean, max(gap) AS distance
+FROM shares GROUP BY week, start, feature
+"""

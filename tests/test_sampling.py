@@ -53,6 +53,14 @@ def test_random_split_within_bounds(spark, small_dir):
     assert split.exceptAll(again).count() == 0
 
 
+def test_random_split_divides_copies(spark):
+    rows = spark.range(0, 250_000).select(F.lit("same").alias("k"), F.array(F.lit(1.0)).alias("v"))
+    rows = rows.unionByName(spark.range(0, 10).select(F.col("id").cast("string").alias("k"), F.array(F.lit(2.0)).alias("v")))
+    sides = {r["split"]: r["count"] for r in sampling.random_split(rows).groupBy("split").count().collect()}
+    assert sum(sides.values()) == 250_010
+    assert abs(sides["test"] - 0.2 * 250_010) <= 4 * math.sqrt(0.16 * 250_010) + 1
+
+
 def test_class_weight_and_missing_class(spark, odd_dir):
     row = features.positive_class_weight(spark, odd_dir).first()
     assert row["positives"] > 0 and row["positive_weight"] == pytest.approx(row["negatives"] / row["positives"])
