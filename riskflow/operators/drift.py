@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.operators.ranking import range_count, running_totals
+from riskflow.operators.ranking import running_totals
 from riskflow.session import checkpoint_dir
 
 
@@ -29,20 +29,16 @@ def drift_by_period(rows: DataFrame, period: str, features: Sequence[str]) -> Da
     values = rows.select(period, F.inline(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features))))
     checkpoint_dir(rows.sparkSession)
     counted = values.groupBy("feature", "value").agg(*(F.count_if(F.col(period) == p).alias(f"n{k}") for k, p in enumerate(periods))).checkpoint()
-    distinct = {r["feature"]: r["count"] for r in counted.groupBy("feature").count().collect()}
-
     names = [f"n{k}" for k in range(len(periods))]
     total = lambda columns: functools.reduce(lambda a, b: a + b, columns)
-    out = []
-    for feature in features:
-        cum = running_totals(counted.where(F.col("feature") == feature), "value", names, buckets=range_count(distinct[feature]))
-        entries = []
-        for k in range(1, len(periods)):
-            here, before = sizes[periods[k]], sum(sizes[p] for p in periods[:k])
-            gap = F.abs(F.col(f"cum_n{k}") / F.lit(here) - total([F.col(f"cum_{c}") for c in names[:k]]) / F.lit(before))
-            entries.append(F.struct(
-                F.lit(periods[k]).cast("int").alias(period), F.lit(feature).alias("feature"), F.lit(here).cast("long").alias("rows"), F.lit(before).cast("long").alias("earlier_rows"),
-                (F.sum(F.col("value") * F.col(f"n{k}")) / here).alias("mean"),
-                (F.sum(F.col("value") * total([F.col(c) for c in names[:k]])) / before).alias("earlier_mean"), F.max(gap).alias("distance")))
-        out.append(cum.agg(F.array(*entries).alias("each")).select(F.inline("each")))
-    return functools.reduce(DataFrame.unionAll, out)
+    cum = running_totals(counted, "value", names, strata=["feature"])
+    entries = []
+    for k in range(1, len(periods)):
+        here, before = sizes[periods[k]], sum(sizes[p] for p in periods[:k])
+        gap = F.abs(F.col(f"cum_n{k}") / F.lit(here) - total([F.col(f"cum_{c}") for c in names[:k]]) / F.lit(before))
+        entries.append(F.struct(
+            F.lit(periods[k]).cast("int").alias(period), F.lit(here).cast("long").alias("rows"), F.lit(before).cast("long").alias("earlier_rows"),
+            (F.sum(F.col("value") * F.col(f"n{k}")) / here).alias("mean"),
+            (F.sum(F.col("value") * total([F.col(c) for c in names[:k]])) / before).alias("earlier_mean"), F.max(gap).alias("distance")))
+    each = cum.groupBy("feature").agg(F.array(*entries).alias("each")).select("feature", F.inline("each"))
+    return each.select(period, "feature", "rows", "earlier_rows", "mean", "earlier_mean", "distance")

@@ -58,10 +58,11 @@ def range_buckets(df: DataFrame, order_col: str, buckets: int, strata: Sequence[
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
                    descending: bool = False, inclusive: bool = True,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, strata: Sequence[str] = ()) -> DataFrame:
     """Running sums of ``value_cols`` in ``order_col`` order, one row per input row.
 
-    Rows must have distinct ``order_col`` values (aggregate first).  Adds
+    Each combination of ``strata`` has sums of its own.  Within it, rows must
+    have distinct ``order_col`` values (aggregate first).  Adds
     ``cum_<col>`` for each value column: the sum over all rows at or before
     this one (``inclusive``) or strictly before it.  ``buckets`` defaults to
     one range per ``ROWS_PER_RANGE`` rows.
@@ -71,12 +72,12 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     sign = -1.0 if descending else 1.0
     keyed = df.withColumn("_o", F.col(order_col).cast("double") * F.lit(sign))
     bucketed = range_buckets(keyed, "_o", buckets, ())
-    totals = bucketed.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    prior = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_off_{c}")
+    totals = bucketed.groupBy(*strata, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    prior = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*strata, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_off_{c}")
                                     for c in value_cols])
-    joined = bucketed.join(offsets, "_b")
-    frame = (Window.partitionBy("_b").orderBy("_o")
+    joined = bucketed.join(offsets, [*strata, "_b"])
+    frame = (Window.partitionBy(*strata, "_b").orderBy("_o")
              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     out = joined.withColumns({
         f"cum_{c}": F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(frame), F.lit(0))
