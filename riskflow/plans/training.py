@@ -247,6 +247,57 @@ def plain_daily_predictions(spark: SparkSession, tables_dir: str, rules: RuleCon
     return score_daily(spark, scored, path, f"{path}/fraud_predictions", now.date(), int(now.timestamp()), rules)[0]
 
 
+#: Fits fast enough to be repeated for every week of a history.
+WEEKLY_SETTING = train.Candidate(index=0, trees=15, depth=4, step_size=0.4, row_subsample=1.0,
+                                 feature_subsample="all", min_gain=0.0, min_rows_per_node=1)
+REPLAY_SCHEMA = ("week_start date, train_rows bigint, train_positives bigint, test_rows bigint, test_positives bigint, flagged bigint, "
+                 "fraud_ratio double, alert boolean, roc_auc double, precision double, recall double, f1 double")
+
+
+def replay_weeks(scored: DataFrame, folder: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Per week but the first: a model fitted on all earlier weeks, tried on this one.
+
+    Weeks are seven dates each, from the earliest event date of the labelled
+    rows.  ``folder`` gets each week's model with its feature list, and the
+    predictions, one partition a week.  Where the earlier weeks lack a class,
+    nothing is fitted and what depends on the model is NULL.
+    """
+    spark = scored.sparkSession
+    rows = prepare.model_ready_label_rows(scored, carry=("transaction_id", "event_date")).where(F.col("event_date").isNotNull())
+    start = rows.agg(F.min("event_date")).first()[0]
+    first_date = F.lit(start).cast("date")
+    week_start = F.date_add(first_date, (F.floor(F.date_diff("event_date", first_date) / 7) * 7).cast("int"))
+    write_snapshot(rows.withColumn("week_start", week_start), f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    sizes = rows.groupBy("week_start").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(MODEL_LABEL) == 1).alias("positives")).orderBy("week_start").collect()
+    out, n, positives = [], 0, 0
+    for week, here, here_positives in sizes:
+        if n:
+            known = (week, n, positives, here, here_positives)
+            if 0 < positives < n:
+                past = rows.where(F.col("week_start") < F.lit(week))
+                weighted = train.with_label(sampling.with_weight(past, MODEL_LABEL, (n - positives) / positives), MODEL_LABEL)
+                model = train.fit_boosted(train._fit_partitions(weighted, n), MODEL_FEATURES, WEEKLY_SETTING)
+                train.save_model(spark, model, f"{folder}/models/{week}", MODEL_FEATURES, rules.decision_threshold)
+                this = rows.where(F.col("week_start") == F.lit(week))
+                scores = scoring.score(this, model, prob_out="score").select("transaction_id", "score", F.col(MODEL_LABEL).alias("label"), "week_start")
+                write_daily(evaluate.with_decision(scores, rules.decision_threshold), f"{folder}/predictions", "week_start")
+                written = spark.read.parquet(f"{folder}/predictions").where(F.col("week_start") == F.lit(week))
+                m, auc = evaluate.binary_metrics(written).first(), evaluate.roc_auc(written).first()["roc_auc"]
+                flagged = m["tp"] + m["fp"]
+                out.append((*known, flagged, flagged / here, flagged / here > rules.alert_ratio, auc, m["precision"], m["recall"], m["f1"]))
+            else:
+                out.append((*known, *[None] * 7))
+        n, positives = n + here, positives + here_positives
+    return spark.createDataFrame(out, REPLAY_SCHEMA)
+
+
+def weekly_retrain_replay(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """How weekly retraining would have done: each week scored by a model that knows only the weeks before."""
+    folder = workspace(spark, "replays", uuid.uuid4().hex)
+    return replay_weeks(read_named(spark, tables_dir, SCORED_TRANSACTIONS), folder, rules)
+
+
 def hyperparameter_search(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Settings and cross-validated class-1 F1 of the twenty sampled candidates."""
     model_dir = _ensure_boosted(spark, table_path(tables_dir, SCORED_TRANSACTIONS), rules)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskflow.config import MODEL_FEATURES, MODEL_LABEL
 from riskflow.operators import evaluate, prepare, sampling, scoring, train
 from riskflow.plans import training
+from tests.oracle import duckdb_result
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +99,25 @@ def test_logistic_job(spark, tiny_dir):
         spark.read.parquet(f"{tiny_dir}/raw_transactions.parquet"), scale=False)
     assert preds.count() == rows.count()
     assert {r[0] for r in preds.select("prediction").distinct().collect()} <= {0.0, 1.0}
+
+
+def test_weekly_replay_learns_from_earlier_weeks_only(spark, small_dir, scratch_dir):
+    scored = spark.read.parquet(f"{small_dir}/scored_transactions.parquet")
+    got = training.replay_weeks(scored, scratch_dir).orderBy("week_start").collect()
+    want = duckdb_result("""
+        WITH r AS (SELECT is_fraudulent AS y, (event_date - min(event_date) OVER ()) // 7 AS w, min(event_date) OVER () AS d
+                   FROM scored_transactions WHERE is_fraudulent IS NOT NULL AND event_date IS NOT NULL),
+        g AS (SELECT d + (w * 7)::INTEGER AS week_start, count(*) AS n, sum(y) AS p FROM r GROUP BY d, w)
+        SELECT week_start, (sum(n) OVER b)::BIGINT, (sum(p) OVER b)::BIGINT, n, p::BIGINT FROM g
+        WINDOW b AS (ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) ORDER BY 1""", small_dir)
+    assert [(str(r[0]), *r[1:5]) for r in got] == [(str(r[0])[:10], *map(int, r[1:])) for r in want.values.tolist()[1:]]
+    assert all(r["roc_auc"] >= 0.95 for r in got if r["train_positives"] >= 100 and r["test_positives"])
+    predictions = spark.read.parquet(f"{scratch_dir}/predictions")
+    assert {r[0]: r[1] for r in predictions.groupBy("week_start").count().collect()} == {r["week_start"]: r["test_rows"] for r in got}
+
+
+def test_weekly_replay_without_fraud_or_rows(spark, tiny_dir, scratch_dir):
+    scored = spark.read.parquet(f"{tiny_dir}/scored_transactions.parquet").withColumn("is_fraudulent", F.lit(0))
+    got = training.replay_weeks(scored, f"{scratch_dir}/a").collect()
+    assert got and all(r["test_rows"] > 0 and r["flagged"] is None and r["f1"] is None for r in got)
+    assert training.replay_weeks(scored.where(F.lit(False)), f"{scratch_dir}/b").count() == 0
