@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import itertools
 import json
-import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -56,18 +55,13 @@ def sample_candidates(n: int = 20, seed: int = 42,
     return [Candidate(i, *values) for i, values in enumerate(picks)]
 
 
-def _fit_partitions(df: DataFrame, rows: int, rows_per_partition: int = 250_000) -> DataFrame:
-    """Size the training table's partitions to its rows.
+def fit_partitions(df: DataFrame, rows: int, rows_per_partition: int = 50_000) -> DataFrame:
+    """Deal ``rows`` training rows into partitions of about ``rows_per_partition``.
 
-    Tree fits run several small jobs per tree; for a modest table a few
-    partitions keep the per-job cost down, while a large table keeps one
-    partition per ``rows_per_partition`` rows.
+    Tree fits run several small jobs per tree, so partitions should hold
+    enough work; their number grows with the rows.
     """
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(parallel, math.ceil(rows / rows_per_partition)))
-    if rows > rows_per_partition * parallel:
-        return df
-    return df.repartition(target)
+    return df.repartition(max(1, -(-rows // rows_per_partition)))
 
 
 def boosted_pipeline(features: Sequence[str], label: str = "label", weight: str | None = "weight",

@@ -143,7 +143,7 @@ def fit_boosted(spark: SparkSession, scored: DataFrame, model_dir: str,
     prepared = train.with_label(sampling.with_weight(folds, MODEL_LABEL, weight), MODEL_LABEL)
     fold_path = f"{model_dir}/train_folds"
     write_snapshot(prepared, fold_path)
-    prepared = train._fit_partitions(spark.read.parquet(fold_path), neg + pos).cache()
+    prepared = train.fit_partitions(spark.read.parquet(fold_path), neg + pos).cache()
     candidates = train.sample_candidates(n_candidates, rules.seed)
     best, metrics = train.random_search(prepared, MODEL_FEATURES, candidates, "fold", rules.folds,
                                         "label", "weight", rules.seed)
@@ -277,7 +277,7 @@ def replay_weeks(scored: DataFrame, folder: str, rules: RuleConfig = DEFAULT_RUL
             if 0 < positives < n:
                 past = rows.where(F.col("week_start") < F.lit(week))
                 weighted = train.with_label(sampling.with_weight(past, MODEL_LABEL, (n - positives) / positives), MODEL_LABEL)
-                model = train.fit_boosted(train._fit_partitions(weighted, n), MODEL_FEATURES, WEEKLY_SETTING)
+                model = train.fit_boosted(train.fit_partitions(weighted, n), MODEL_FEATURES, WEEKLY_SETTING)
                 train.save_model(spark, model, f"{folder}/models/{week}", MODEL_FEATURES, rules.decision_threshold)
                 this = rows.where(F.col("week_start") == F.lit(week))
                 scores = scoring.score(this, model, prob_out="score").select("transaction_id", "score", F.col(MODEL_LABEL).alias("label"), "week_start")
