@@ -1,8 +1,11 @@
 """Allow or block URLs by rules, and elsewhere by what labelled pages of the same path template are like.
 
-The paths of a host form a tree of segments.  A segment that few of the paths
-beside it have is variable and becomes a wildcard; what is left is the path's
-template.  Templates that differ in their last fixed segment only are merged
+The paths of a host form a tree of segments.  A segment stays fixed if enough
+different paths go through it, however many segments there are beside it, or if
+a fair share of the pages in its branch have it.  Any other is variable and
+becomes a wildcard; what is left is the path's template.  Branches are first told
+apart by the segments as they are, then once more with wildcards for the variable
+ones, so that what lies below many variable segments counts together.  Templates that differ in their last fixed segment only are merged
 into one where their share of good labelled pages does not differ from that of
 the others beyond chance.  A template is rejected if its share of good pages,
 smoothed towards the share of all pages, is too low.
@@ -18,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A segment stays fixed if so many paths, and this share of those beside it, have it.
-FIXED_PATHS, FIXED_SHARE = 3, 0.05
+#: A segment stays fixed if so many different paths have it, or so many pages that are this share of those in its branch.
+SECTION_PATHS, FIXED_PAGES, FIXED_SHARE = 10, 3, 0.05
 #: Standard errors by which a template's share must differ to stay apart.
 APART = 2.0
 #: Labelled pages that the smoothing counts for, and the least share of good pages.
@@ -44,20 +47,23 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def path_templates(paths: DataFrame) -> DataFrame:
-    """(host, path, template, parent) for distinct (host, path, n): ``parent`` has a wildcard for the last fixed segment, too."""
-    # The branch above a segment: its depth and what the segments before it look like.
-    shape = lambda part: F.regexp_replace(F.regexp_replace(part, "[0-9]+", "0"), "[^0/.]{3,}", "a")
-    parts = paths.withColumn("parts", F.split("path", "/"))
-    segments = parts.select("host", "path", "n", F.posexplode("parts").alias("at", "segment"), "parts").select(
-        "host", "path", "n", "at", "segment", F.xxhash64(shape(F.array_join(F.slice("parts", 1, F.col("at")), "/"))).alias("branch"))
-    by_segment = segments.groupBy("host", "at", "branch", "segment").agg(F.sum("n").alias("here"))
+def _with_wildcards(paths: DataFrame) -> DataFrame:
+    """``paths`` (host, path, n, pieces) with wildcards in ``pieces`` for variable segments; the pieces before a segment are its branch."""
+    segments = paths.select("host", "path", "n", "pieces", F.posexplode(F.split("path", "/")).alias("at", "segment")).select(
+        "host", "path", "n", "at", "segment", F.xxhash64(F.array_join(F.slice("pieces", 1, F.col("at")), "/")).alias("branch"))
+    by_segment = segments.groupBy("host", "at", "branch", "segment").agg(F.sum("n").alias("here"), F.count("*").alias("paths"))
     by_branch = by_segment.groupBy("host", "at", "branch").agg(F.sum("here").alias("beside"))
-    fixed = by_segment.join(by_branch, ["host", "at", "branch"]).where((F.col("here") >= FIXED_PATHS) & (F.col("here") >= FIXED_SHARE * F.col("beside")))
+    fair_share = (F.col("here") >= FIXED_PAGES) & (F.col("here") >= FIXED_SHARE * F.col("beside"))
+    fixed = by_segment.join(by_branch, ["host", "at", "branch"]).where((F.col("paths") >= SECTION_PATHS) | fair_share)
     told = segments.join(fixed.select("host", "at", "branch", "segment", F.lit(True).alias("fixed")), ["host", "at", "branch", "segment"], "left")
     wild = F.concat(F.lit("*"), F.regexp_extract("segment", r"(\.[A-Za-z]{1,5})$", 1))
     piece = F.struct("at", F.when(F.col("fixed") | (F.col("segment") == ""), F.col("segment")).otherwise(wild).alias("piece"))
-    whole = told.groupBy("host", "path").agg(F.transform(F.array_sort(F.collect_list(piece)), lambda x: x["piece"]).alias("pieces"))
+    return told.groupBy("host", "path").agg(F.first("n").alias("n"), F.transform(F.array_sort(F.collect_list(piece)), lambda x: x["piece"]).alias("pieces"))
+
+
+def path_templates(paths: DataFrame) -> DataFrame:
+    """(host, path, template, parent) for distinct (host, path, n): ``parent`` has a wildcard for the last fixed segment, too."""
+    whole = _with_wildcards(_with_wildcards(paths.withColumn("pieces", F.split("path", "/"))))
     last = F.array_max(F.transform("pieces", lambda x, i: F.when(~x.startswith("*") & (x != ""), i)))
     return whole.withColumn("last", last).select(
         "host", "path", F.array_join("pieces", "/").alias("template"), F.array_join(F.transform("pieces", lambda x, i: F.when(i == F.col("last"), F.lit("*")).otherwise(x)), "/").alias("parent"))
