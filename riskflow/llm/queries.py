@@ -15,6 +15,7 @@ from riskflow.llm.language_model import score_texts
 from riskflow.llm.licenses import find_licenses
 from riskflow.llm.packing import pack_documents
 from riskflow.llm.quality_rules import judge_documents
+from riskflow.llm.sharding import shard_documents
 from riskflow.llm.simhash_dedup import near_duplicates
 from riskflow.llm.substring_dedup import remove_repeated_words
 from riskflow.llm.suffix_dedup import remove_repeated_bytes
@@ -84,3 +85,9 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how probably it is toxic, and in what way."""
     return score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its place in one of 40 equal shards, and its shard if there were 41."""
+    out = shard_documents(_table(spark, tables_dir, "documents"), weights=[1.0] * 40)
+    return out.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
