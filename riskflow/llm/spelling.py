@@ -115,7 +115,6 @@ def trie_nodes(words: DataFrame, spelled: str) -> DataFrame:
     """``words`` with ``nodes``, the trie nodes along column ``spelled``, and ``place``, which grows in its order."""
     letters = words.agg(F.sum(F.char_length(spelled))).first()[0] or 0
     ranges = words.repartitionByRange(max(1, -(-letters // LETTERS)), spelled).sortWithinPartitions(spelled)
-    checkpoint_dir(words.sparkSession)
     ranges = ranges.withColumn("_range", F.spark_partition_id()).checkpoint()
     edges = edge_nodes([tuple(r) for r in ranges.groupBy("_range").agg(F.min(spelled), F.max(spelled)).orderBy("_range").collect()])
 
@@ -206,7 +205,9 @@ def group_variants(words: DataFrame, min_length: int = 7, min_count: int = 2, ra
     Returns ``word``, its occurrences ``n``, its neighbours ``n_near``, and ``form`` with ``form_n``: its most frequent
     neighbour, if that has at least ``ratio`` times as many occurrences.  ``root`` is the last of the forms that follow each other.
     """
-    forward = trie_nodes(count_words(words, min_length, min_count), "word").withColumnsRenamed({"nodes": "beginnings", "place": "id"}).checkpoint()
+    checkpoint_dir(words.sparkSession)
+    counted = count_words(words, min_length, min_count).checkpoint()
+    forward = trie_nodes(counted, "word").withColumnsRenamed({"nodes": "beginnings", "place": "id"}).checkpoint()
     backward = trie_nodes(forward.select("id", F.reverse("word").alias("backwards")), "backwards").select("id", F.col("nodes").alias("endings"))
     near = neighbours(forward.join(backward, "id")).withColumnRenamed("id", "_id")
     known = forward.select("id", "word", "n")
