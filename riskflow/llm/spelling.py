@@ -165,27 +165,58 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              batch["id"].take(pa.array(word)), batch["n"].take(pa.array(word))], ["beginning", "ending", "kind", "id", "n"])
 
 
+def _best(n: np.ndarray, word: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(occurrences, word) of each group's most frequent word, the smaller number first; occurrences of 0 do not count."""
+    most = np.maximum.reduceat(n, edges)
+    rivals = np.where(n == np.repeat(most, np.diff(edges, append=len(n))), word, np.iinfo(np.int64).max)
+    return most, np.minimum.reduceat(rivals, edges)
+
+
+def _near_in_groups(table: pa.Table) -> pa.RecordBatch:
+    """For each pair of nodes that several words have: how many neighbours it gives each of them, and the best one."""
+    beginning, ending, kind, word, n = (table[c].to_numpy() for c in ("beginning", "ending", "kind", "id", "n"))
+    edges = np.flatnonzero((np.diff(beginning, prepend=0) != 0) | (np.diff(ending, prepend=0) != 0)) if len(word) else np.zeros(0, np.int64)
+    size = np.diff(edges, append=len(word))
+    several = np.repeat(size > 1, size)
+    kind, word, n = kind[several], word[several], n[several]
+    size = size[size > 1]
+    edges = np.cumsum(size) - size
+    place, first = kind == PLACE, kind == SKIPPED
+    near, best_n, best_word = np.zeros(len(word), np.int64), np.zeros(len(word), np.int64), np.zeros(len(word), np.int64)
+    # Who is a neighbour of whom: words that skip a letter of each other; the word at a place of those that skip one there, and the reverse.
+    for to, of in ((~place, ~place), (first, place), (place, first)) if len(word) else ():
+        count = np.repeat(np.add.reduceat(of.astype(np.int64), edges), size) - (to & of)
+        most, winner = (np.repeat(x, size) for x in _best(np.where(of, n, 0), word, edges))
+        near += np.where(to, count, 0)
+        better = to & (count > 0) & ((most > best_n) | (most == best_n) & (winner < best_word))
+        best_n, best_word = np.where(better, most, best_n), np.where(better, winner, best_word)
+    some = near > 0
+    return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (word, near, best_n, -best_word)], ["id", "n_near", "best_n", "minus_id"])
+
+
+def _near_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Applies ``_near_in_groups`` to sorted rows; a group that a batch cuts waits for the next one."""
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if waiting is None else [*waiting.to_batches(), batch])
+        last = pc.and_(pc.equal(table["beginning"], table["beginning"][-1]), pc.equal(table["ending"], table["ending"][-1])) if len(table) else None
+        whole = len(table) - (pc.sum(last).as_py() if len(table) else 0)
+        waiting = table.slice(whole)
+        yield _near_in_groups(table.slice(0, whole))
+    if waiting is not None:
+        yield _near_in_groups(waiting)
+
+
 def neighbours(words: DataFrame) -> DataFrame:
     """For each word of ``words`` (id, word, beginnings, endings, n) with a neighbour: how many, and the best one.
 
-    ``best`` is (n, minus the id) of its most frequent neighbour, the smaller id first.
+    ``best`` is (n, minus the id) of the most frequent neighbour, the smaller id first; a word that is more frequent than all its
+    neighbours may find itself there.
     """
     pairs = words.mapInArrow(_pairs, "beginning bigint, ending bigint, kind int, id bigint, n bigint")
-    rank = F.struct("n", (-F.col("id")).alias("minus_id"))
-    place, skipped, first = F.col("kind") == PLACE, F.col("kind") != PLACE, F.col("kind") == SKIPPED
-    groups = pairs.groupBy("beginning", "ending").agg(
-        F.collect_list(F.struct("kind", "id", "n")).alias("members"), F.count_if(skipped).alias("replaced"),
-        F.count_if(place).alias("shorter"), F.count_if(first).alias("longer"),
-        F.max(F.when(place, rank)).alias("best_shorter"), F.max(F.when(first, rank)).alias("best_longer"),
-        F.max(F.when(skipped, rank)).alias("best_replaced")).where("replaced > 0 AND replaced + shorter > 1")
-    each = groups.select("*", F.explode("members").alias("w")).select(
-        F.col("w.id").alias("id"), F.col("w.n").alias("n"),
-        F.when(F.col("w.kind") == PLACE, F.col("longer"))
-        .otherwise(F.col("replaced") - 1 + F.when(F.col("w.kind") == SKIPPED, F.col("shorter")).otherwise(0)).alias("n_near"),
-        F.when(F.col("w.kind") == PLACE, F.col("best_longer"))
-        .when(F.col("w.kind") == SKIPPED, F.greatest("best_replaced", "best_shorter"))
-        .otherwise(F.col("best_replaced")).alias("best")).where("n_near > 0")
-    return each.groupBy("id").agg(F.sum("n_near").alias("n_near"), F.max("best").alias("best"))
+    ordered = pairs.repartition("beginning", "ending").sortWithinPartitions("beginning", "ending")
+    found = ordered.mapInArrow(_near_in_order, "id bigint, n_near bigint, best_n bigint, minus_id bigint")
+    return found.groupBy("id").agg(F.sum("n_near").alias("n_near"), F.max(F.struct(F.col("best_n").alias("n"), "minus_id")).alias("best"))
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
@@ -203,8 +234,10 @@ def group_variants(words: DataFrame, min_length: int = 7, min_count: int = 2, ra
     """Every word of ``words`` (one row for each occurrence) with its variants' numbers and their common form.
 
     Returns ``word``, its occurrences ``n``, its neighbours ``n_near``, and ``form`` with ``form_n``: its most frequent
-    neighbour, if that has at least ``ratio`` times as many occurrences.  ``root`` is the last of the forms that follow each other.
+    neighbour, if that has at least ``ratio`` (over 1) times as many occurrences.  ``root`` is the last of the forms that follow each other.
     """
+    if ratio <= 1:
+        raise ValueError("a form has to be more frequent than its variants: ratio must be over 1")
     checkpoint_dir(words.sparkSession)
     counted = count_words(words, min_length, min_count).checkpoint()
     forward = trie_nodes(counted, "word").withColumnsRenamed({"nodes": "beginnings", "place": "id"}).checkpoint()
