@@ -1,8 +1,7 @@
-"""Model fitting with MLlib: logistic regression, class-weighted boosted trees, search.
+"""Model fitting with MLlib: logistic regression and class-weighted boosted trees.
 
-Fits stay in Spark: the training table is never collected, folds come from
-a fold column, and candidate fits of the search run side by side through
-``CrossValidator(parallelism=...)``.
+Fits stay in Spark: the training table is never collected.  The search over
+boosted-tree settings is in :mod:`riskflow.operators.boosting`.
 """
 
 from __future__ import annotations
@@ -15,9 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,27 +77,6 @@ def candidate_params(gbt: GBTClassifier, c: Candidate) -> dict:
             gbt.minInfoGain: c.min_gain, gbt.minInstancesPerNode: c.min_rows_per_node}
 
 
-def random_search(train: DataFrame, features: Sequence[str], candidates: Sequence[Candidate],
-                  fold_col: str = "fold", folds: int = 3, label: str = "label",
-                  weight: str = "weight", seed: int = 42, parallelism: int | None = None):
-    """Cross-validated class-1 F1 of each candidate; the best is refitted on all rows.
-
-    Returns ``(best PipelineModel, mean F1 per candidate)``; ties go to the
-    lowest candidate index.
-    """
-    pipeline, gbt = boosted_pipeline(features, label, weight, seed)
-    maps = [candidate_params(gbt, c) for c in candidates]
-    evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
-                                                  metricName="fMeasureByLabel", metricLabel=1.0)
-    # Tree fits on modest tables wait on job scheduling more than on CPU, so
-    # twice as many concurrent fits as cores keeps the executors busy.
-    par = parallelism or max(1, 2 * train.sparkSession.sparkContext.defaultParallelism)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col, parallelism=par, seed=seed)
-    model = cv.fit(train)
-    return model.bestModel, list(model.avgMetrics)
-
-
 def fit_boosted(train: DataFrame, features: Sequence[str], c: Candidate, label: str = "label",
                 weight: str = "weight", seed: int = 42) -> PipelineModel:
     pipeline, gbt = boosted_pipeline(features, label, weight, seed)

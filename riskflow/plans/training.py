@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskflow.config import DEFAULT_RULES, MODEL_FEATURES, MODEL_LABEL, RuleConfig
 from riskflow.functions.timefns import calendar_features
-from riskflow.operators import evaluate, prepare, sampling, scoring, train
+from riskflow.operators import boosting, evaluate, prepare, sampling, scoring, train
 from riskflow.operators.quality import fill_defaults, validate_input
 from riskflow.plans.predictions import ratio_alert
 from riskflow.session import checkpoint_dir, input_fingerprint, path_exists, workspace
@@ -140,14 +140,9 @@ def fit_boosted(spark: SparkSession, scored: DataFrame, model_dir: str,
                          f"{neg} negatives, {pos} positives")
     weight = neg / pos
     folds = sampling.stratified_folds(train_rows, MODEL_LABEL, rules.folds, rules.seed)
-    prepared = train.with_label(sampling.with_weight(folds, MODEL_LABEL, weight), MODEL_LABEL)
-    fold_path = f"{model_dir}/train_folds"
-    write_snapshot(prepared, fold_path)
-    prepared = train.fit_partitions(spark.read.parquet(fold_path), neg + pos).cache()
+    cells, cuts = boosting.merge_rows(folds, MODEL_FEATURES, MODEL_LABEL, by=("fold",))
     candidates = train.sample_candidates(n_candidates, rules.seed)
-    best, metrics = train.random_search(prepared, MODEL_FEATURES, candidates, "fold", rules.folds,
-                                        "label", "weight", rules.seed)
-    prepared.unpersist()
+    best, metrics = boosting.random_search(spark, cells, MODEL_FEATURES, cuts, weight, candidates, "fold", rules.folds, rules.seed)
     chosen = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     search_rows = [(c.index, c.trees, c.depth, c.step_size, c.row_subsample, c.feature_subsample,
                     c.min_gain, c.min_rows_per_node, float(metrics[c.index]), c.index == chosen)
@@ -158,7 +153,7 @@ def fit_boosted(spark: SparkSession, scored: DataFrame, model_dir: str,
           .coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/search"))
     # Threshold and metrics on the rows held out of fitting.
     test_rows = split.where(F.col("split") == "test")
-    scored_test = scoring.score(test_rows, best, prob_out="score").select(
+    scored_test = boosting.score(test_rows, best, "score").select(
         F.col("score"), F.col(MODEL_LABEL).alias("label")).checkpoint(eager=True)
     curve = evaluate.pr_curve(scored_test)
     best_row = evaluate.best_threshold(curve).first()
@@ -169,13 +164,13 @@ def fit_boosted(spark: SparkSession, scored: DataFrame, model_dir: str,
     n_test = m["pairs"]
     metrics_row = (neg + pos, n_test, auc, m["precision"], m["recall"], m["f1"], m["accuracy"],
                    threshold, m["tn"], m["fp"], m["fn"], m["tp"])
-    train.feature_importance(best, MODEL_FEATURES).coalesce(1).write.mode("overwrite").parquet(
+    importances = [(i, name, share) for i, (name, share) in enumerate(zip(MODEL_FEATURES, best.importances(), strict=True))]
+    spark.createDataFrame(importances, "index int, feature string, importance double").coalesce(1).write.mode("overwrite").parquet(
         f"{model_dir}/importances")
     spark.createDataFrame([metrics_row], METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{model_dir}/metrics")
     # The model and its metadata go last: their presence marks a finished fit.
-    train.save_model(spark, best, model_dir, MODEL_FEATURES, threshold,
-                     {"positive_weight": weight, "candidate": chosen})
+    boosting.save(spark, best, model_dir, threshold, {"positive_weight": weight, "candidate": chosen})
     return spark.read.parquet(f"{model_dir}/metrics")
 
 
@@ -310,6 +305,18 @@ def feature_importances(spark: SparkSession, tables_dir: str, rules: RuleConfig
     return spark.read.parquet(f"{model_dir}/importances")
 
 
+def model_roundtrip(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Fraud probability of every scored transaction from the tuned model as loaded, and from a copy saved and loaded again."""
+    scored_path = table_path(tables_dir, SCORED_TRANSACTIONS)
+    model, meta = boosting.load(spark, _ensure_boosted(spark, scored_path, rules))
+    copy_path = workspace(spark, "models", f"copy-{uuid.uuid4().hex}")
+    boosting.save(spark, model, copy_path, meta["threshold"])
+    loaded, stored = boosting.load(spark, copy_path)
+    rows = prepare.prepare_model_features(read_table(spark, scored_path), carry=("transaction_id",))
+    both = boosting.score(boosting.score(rows, model, "probability_saved"), loaded, "probability_loaded")
+    return both.select("transaction_id", "probability_saved", "probability_loaded", F.lit(stored["threshold"]).alias("threshold"))
+
+
 def check_scoring_input(scored: DataFrame) -> None:
     """Raise ``ValueError`` when a feature or the id is missing (named in the message) or there are no rows."""
     derived = scored.withColumns(calendar_features(F.col("event_time"))) if "event_time" in scored.columns else scored
@@ -325,11 +332,15 @@ def score_daily(spark: SparkSession, scored: DataFrame, model_dir: str, out_path
     the one-row summary with the alert decision.
     """
     check_scoring_input(scored)
-    model, meta = train.load_model(spark, model_dir)
-    threshold = float(meta.get("threshold", rules.decision_threshold))
     rows = prepare.prepare_model_features(scored, carry=("transaction_id",))
     rows = fill_defaults(rows, {c: 0 for c in MODEL_FEATURES})
-    preds = scoring.score(rows, model)
+    if path_exists(spark, f"{model_dir}/trees"):
+        model, meta = boosting.load(spark, model_dir)
+        preds = boosting.score(rows, model)
+    else:
+        model, meta = train.load_model(spark, model_dir)
+        preds = scoring.score(rows, model)
+    threshold = float(meta.get("threshold", rules.decision_threshold))
     preds = scoring.decide(preds, threshold)
     preds = scoring.stamp_run(preds, run_ts).withColumn("date", F.lit(run_date).cast("date"))
     out = preds.select("transaction_id", "predicted_fraud", "fraud_probability", "inference_timestamp", "date")

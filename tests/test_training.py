@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskflow.config import MODEL_FEATURES, MODEL_LABEL
-from riskflow.operators import evaluate, prepare, sampling, scoring, train
+from riskflow.operators import boosting, evaluate, prepare, sampling, scoring, train
 from riskflow.plans import training
 from tests.oracle import duckdb_result
 
@@ -32,16 +33,60 @@ def test_candidates_are_distinct_and_repeatable():
 def test_search_picks_best_and_refits(spark, labelled):
     small = [train.Candidate(0, 5, 2, 0.1, 1.0, "all", 0.0, 1),
              train.Candidate(1, 8, 3, 0.2, 1.0, "all", 0.0, 1)]
-    best, metrics = train.random_search(labelled, MODEL_FEATURES, small, "fold", 3, parallelism=2)
+    cells, cuts = boosting.merge_rows(labelled, MODEL_FEATURES, MODEL_LABEL, by=("fold",))
+    best, metrics = boosting.random_search(spark, cells, MODEL_FEATURES, cuts, 60.0, small, "fold", 3)
     assert len(metrics) == 2 and all(0.0 <= m <= 1.0 for m in metrics)
-    assert best.stages[-1].getNumTrees == (5 if metrics[0] >= metrics[1] else 8)
-    probs = scoring.score(labelled, best, prob_out="p").select("p", MODEL_LABEL)
+    assert len(best.feature) == (5 if metrics[0] >= metrics[1] else 8)
+    probs = boosting.score(labelled, best, "p").select("p", MODEL_LABEL)
     auc = evaluate.roc_auc(
         probs.select(F.col("p").alias("score"), F.col(MODEL_LABEL).alias("label"))).first()["roc_auc"]
     assert auc >= 0.95
-    imp = train.feature_importance(best, MODEL_FEATURES).collect()
-    assert [r["index"] for r in imp] == list(range(9))
-    assert abs(sum(r["importance"] for r in imp) - 1.0) < 1e-9
+    assert len(best.importances()) == 9 and abs(sum(best.importances()) - 1.0) < 1e-9
+
+
+def test_merged_rows_give_the_trees_of_single_rows(spark, labelled):
+    """One cell for each row, none merged, must lead to the same splits and values."""
+    cells, _ = boosting.merge_rows(labelled.unionByName(labelled.where("day_of_week > 3")), MODEL_FEATURES, MODEL_LABEL)
+    n = cells["n"].to_numpy()
+    assert n.max() > 1
+    single = cells.take(np.repeat(np.arange(len(n)), n)).set_column(cells.column_names.index("n"), "n", [np.ones(n.sum(), np.int64)])
+    setting = train.Candidate(0, 12, 4, 0.2, 1.0, "0.8", 0.0, 3)
+    merged, separate = (boosting.grow_trees(*boosting._arrays(t, 9), 50.0, setting) for t in (cells, single))
+    assert (merged[0] == separate[0]).all() and (merged[1] == separate[1]).all() and (merged[0] >= 0).any()
+    assert np.allclose(merged[2], separate[2], atol=1e-9)
+
+
+def test_merged_and_library_trees_agree(spark, labelled):
+    """The scores rank fraud as well as those of the library's own boosted trees with the same setting."""
+    setting = train.Candidate(0, 10, 4, 0.3, 1.0, "all", 0.0, 1)
+    cells, cuts = boosting.merge_rows(labelled, MODEL_FEATURES, MODEL_LABEL)
+    both = boosting.score(scoring.score(labelled, train.fit_boosted(labelled, MODEL_FEATURES, setting), prob_out="a"),
+                          boosting.fit_trees(spark, cells, MODEL_FEATURES, cuts, 60.0, setting), "b")
+    agree = both.agg(F.avg(((F.col("a") >= 0.5) == (F.col("b") >= 0.5)).cast("int"))).first()[0]
+    assert agree > 0.98
+
+
+def test_cells_stay_within_their_bound(spark, monkeypatch):
+    """Wide features get fewer ranges; every row still counts, and borders still fit the range numbers."""
+    monkeypatch.setattr(boosting, "MAX_CELLS", 100)
+    rows = spark.range(5000).selectExpr("id % 97 AS a", "(id * 7919) % 5000 / 3 AS b", "CAST(id % 2 AS INT) AS c", "CAST(id % 5 = 0 AS INT) AS y")
+    cells, cuts = boosting.merge_rows(rows, ["a", "b", "c"], "y")
+    assert len(cells) <= 100 and sum(cells["n"].to_pylist()) == 5000 and len(cuts[2]) == 2
+    again = rows.groupBy(*[boosting.range_number(F.col(c), cuts[i]).alias(c) for i, c in enumerate("abc")], "y").count()
+    assert {tuple(r) for r in again.collect()} == {tuple(r.values()) for r in cells.select(["f0", "f1", "f2", "label", "n"]).to_pylist()}
+
+
+def test_boosted_job_end_to_end(spark, odd_dir, scratch_dir):
+    """Tuned on few candidates: metrics, the search table, importances, a saved model and daily predictions."""
+    scored = spark.read.parquet(f"{odd_dir}/scored_transactions.parquet")
+    m = training.fit_boosted(spark, scored, scratch_dir, n_candidates=3).first()
+    assert m["tn"] + m["fp"] + m["fn"] + m["tp"] == m["test_rows"] and m["roc_auc"] >= 0.95
+    search = spark.read.parquet(f"{scratch_dir}/search").collect()
+    assert len(search) == 3 and [r["mean_f1"] for r in search if r["chosen"]] == [max(r["mean_f1"] for r in search)]
+    model, meta = boosting.load(spark, scratch_dir)
+    assert meta["threshold"] == m["best_threshold"] and model.features == MODEL_FEATURES
+    predictions, _ = training.score_daily(spark, scored, scratch_dir, f"{scratch_dir}/daily", dt.date(2025, 6, 26), 1750896000)
+    assert predictions.count() == scored.count()
 
 
 def test_save_load_gives_identical_probabilities(spark, labelled, scratch_dir):
