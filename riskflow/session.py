@@ -100,6 +100,17 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def file_list(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every file at or below ``path`` with its length and time of writing; nothing where ``path`` does not exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = {}, fs.listFiles(jpath, True) if fs.exists(jpath) else None
+    while files is not None and files.hasNext():
+        status = files.next()
+        found[status.getPath().toString()] = f"{status.getLen()}|{status.getModificationTime()}"
+    return found
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short key for a set of input tables, from their file listing.
 
@@ -107,23 +118,11 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     files by the same library code, and rebuild it when any input file or any
     source file of the library changes.
     """
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha256(CODE_DIGEST.encode())
     for path in paths:
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(hconf)
         digest.update(path.encode())
-        if not fs.exists(jpath):
-            continue
-        it = fs.listFiles(jpath, True)
-        entries = []
-        while it.hasNext():
-            status = it.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|"
-                           f"{status.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
+        for name, state in sorted(file_list(spark, path).items()):
+            digest.update(f"{name}|{state}".encode())
     return digest.hexdigest()[:16]
 
 

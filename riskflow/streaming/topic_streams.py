@@ -6,7 +6,7 @@ Every job writes through a checkpoint, so a stop and restart resumes from
 the committed offsets and state with nothing lost or repeated.
 
 Each job has one checkpoint per source path: a later run over a topic that has
-grown reads the new files only.
+grown reads the new files only, and one over a topic that was rewritten starts afresh.
 
 Windows of an append-mode aggregation are emitted once the watermark passes
 them.  The windows still open after a bounded run stay in the stream's state,
@@ -25,21 +25,32 @@ from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.functions.timefns import parse_v1_event_time
 from riskflow.operators.scorer import basic_rules, score_behavioural
 from riskflow.operators.velocity import sliding_counts
-from riskflow.session import workspace
+from riskflow.session import file_list, workspace
+from riskflow.sources.published import read_note, write_note
 from riskflow.sources.tables import append_by_date, table_path
 from riskflow.sources.topic import decode_transactions, read_topic_files
 
 
-def _run(query) -> None:
+def run_stream(query) -> None:
+    """Wait for a bounded stream to end; raise what went wrong in it."""
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
 
 
-def _job_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """Output and checkpoint folder of a job over one source path, the same on every run."""
+def job_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    """Output and checkpoint folder of a job over one source path.
+
+    They stay the same while the source only gains files.  Where a file that an
+    earlier run knew has changed or gone, the source is another one, and the job starts afresh in new folders.
+    """
     base = workspace(spark, "streams", f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
-    return f"{base}/out", f"{base}/checkpoint"
+    note, files = read_note(spark, f"{base}/source"), file_list(spark, source)
+    start = note.get("start", 0)
+    if any(files.get(name) != state for name, state in note.get("files", {}).items()):
+        start += 1
+    write_note(spark, f"{base}/source", {"start": start, "files": files})
+    return f"{base}/{start}/out", f"{base}/{start}/checkpoint"
 
 
 # ---------------------------------------------------------------------------
@@ -61,8 +72,8 @@ def land_stream(records: DataFrame, out: str, checkpoint: str, trigger: dict | N
 def land_topic_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the topic into a Parquet folder through a checkpoint and return its content."""
     source = table_path(tables_dir, "tx_topic")
-    out, checkpoint = _job_dirs(spark, "landed", source)
-    _run(land_stream(read_topic_files(spark, source, max_files_per_trigger), out, checkpoint))
+    out, checkpoint = job_dirs(spark, "landed", source)
+    run_stream(land_stream(read_topic_files(spark, source, max_files_per_trigger), out, checkpoint))
     return spark.read.parquet(out).select(*LANDED_COLUMNS)
 
 
@@ -93,12 +104,12 @@ def _drain_velocity(spark: SparkSession, tables_dir: str, rules: RuleConfig) ->
     messages that can lie in them.
     """
     source = table_path(tables_dir, "tx_topic")
-    out, checkpoint = _job_dirs(spark, "velocity", source)
+    out, checkpoint = job_dirs(spark, "velocity", source)
     messages = _timed_messages(read_topic_files(spark, source), rules.stream_lateness).select(
         "partition", "offset", "transaction_id", "user_id", "event_time")
     # Counts first: whatever they have seen is then among the landed messages.
     for name, rows in (("counts", sliding_counts_stream(messages, rules)), ("messages", messages)):
-        _run(rows.writeStream.format("parquet").outputMode("append").option("path", f"{out}/{name}")
+        run_stream(rows.writeStream.format("parquet").outputMode("append").option("path", f"{out}/{name}")
              .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
     landed, closed = spark.read.parquet(f"{out}/messages"), spark.read.parquet(f"{out}/counts")
     last_end = closed.agg(F.max("window_end")).first()[0]
@@ -159,7 +170,7 @@ def score_batches(records: DataFrame, out: str, checkpoint: str, rules: RuleConf
 def drain_topic_to_scored(spark: SparkSession, source: str, out: str, checkpoint: str,
                           rules: RuleConfig = DEFAULT_RULES, max_files_per_trigger: int | None = None) -> None:
     """Bounded run of the stream scorer over everything the topic holds now."""
-    _run(score_batches(read_topic_files(spark, source, max_files_per_trigger), out, checkpoint, rules))
+    run_stream(score_batches(read_topic_files(spark, source, max_files_per_trigger), out, checkpoint, rules))
 
 
 def console_monitor(scored: DataFrame, columns: list[str]):
@@ -199,7 +210,7 @@ def stream_score_topic(spark: SparkSession, tables_dir: str, rules: RuleConfig =
     Returns the scored table with its ``event_date`` and ``batch_id`` partitions.
     """
     source = table_path(tables_dir, "tx_topic")
-    out, checkpoint = _job_dirs(spark, "stream_scored", source)
+    out, checkpoint = job_dirs(spark, "stream_scored", source)
     drain_topic_to_scored(spark, source, out, checkpoint, rules, max_files_per_trigger)
     return spark.read.parquet(out)
 

@@ -18,11 +18,11 @@ def test_land_restart_no_loss_no_repeat(spark, odd_dir, scratch_dir):
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
     topic.where("partition < 6").write.parquet(f"{source}/a")
     stream = S.read_topic_files(spark, source + "/*")
-    S._run(S.land_stream(stream, out, ckpt))
+    S.run_stream(S.land_stream(stream, out, ckpt))
     first = spark.read.parquet(out).count()
     topic.where("partition >= 6").write.parquet(f"{source}/b")
-    S._run(S.land_stream(S.read_topic_files(spark, source + "/*"), out, ckpt))
-    S._run(S.land_stream(S.read_topic_files(spark, source + "/*"), out, ckpt))
+    S.run_stream(S.land_stream(S.read_topic_files(spark, source + "/*"), out, ckpt))
+    S.run_stream(S.land_stream(S.read_topic_files(spark, source + "/*"), out, ckpt))
     landed = spark.read.parquet(out)
     assert 0 < first < landed.count() == topic.count()
     assert landed.select("partition", "offset").distinct().count() == topic.count()
@@ -89,8 +89,8 @@ def test_fan_out_feeds_every_sink_once(spark, tiny_dir, scratch_dir):
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(raw_out)
 
     ckpt = os.path.join(scratch_dir, "ckpt")
-    S._run(S.fan_out(decoded, [scored_sink, raw_sink], ckpt))
-    S._run(S.fan_out(decoded, [scored_sink, raw_sink], ckpt))
+    S.run_stream(S.fan_out(decoded, [scored_sink, raw_sink], ckpt))
+    S.run_stream(S.fan_out(decoded, [scored_sink, raw_sink], ckpt))
     n = spark.read.parquet(source).count()
     assert spark.read.parquet(scored_out).count() == n
     assert spark.read.parquet(raw_out).count() == n
@@ -142,8 +142,8 @@ def test_failing_batch_is_not_committed(spark, tiny_dir, scratch_dir):
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     with pytest.raises(Exception):
-        S._run(S.fan_out(decoded, [failing], ckpt))
-    S._run(S.fan_out(decoded, [working], ckpt))
+        S.run_stream(S.fan_out(decoded, [failing], ckpt))
+    S.run_stream(S.fan_out(decoded, [working], ckpt))
     assert spark.read.parquet(out).count() == spark.read.parquet(source).count()
 
 
