@@ -12,29 +12,19 @@ from pyspark.sql import functions as F
 
 from riskflow.config import DEFAULT_RULES, MODEL_FEATURES, MODEL_LABEL, RuleConfig
 from riskflow.operators import prepare, sampling, scoring
-from riskflow.session import checkpoint_dir, input_fingerprint, workspace
+from riskflow.session import checkpoint_dir, source_workspace
+from riskflow.sources.published import replace_table
 from riskflow.sources.tables import (
     RAW_TRANSACTIONS,
     SCORED_TRANSACTIONS,
     read_named,
     read_table,
     table_path,
-    write_version,
 )
 
 
-def snapshot_path(spark: SparkSession, name: str, source: str) -> str:
-    """Where a job's output table for one input lives: keyed by the input's files.
-
-    Distinct inputs never share an output folder, so a DataFrame returned for
-    one input can never read another input's rewrite.
-    """
-    return workspace(spark, "tables", f"{name}-{input_fingerprint(spark, source)}")
-
-
 def _snapshot(spark: SparkSession, df: DataFrame, name: str, source: str) -> DataFrame:
-    path = snapshot_path(spark, name, source)
-    return spark.read.parquet(write_version(df, path))
+    return replace_table(df, source_workspace(spark, "tables", name, source))
 
 
 def prepare_model_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:

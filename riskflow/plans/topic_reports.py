@@ -32,12 +32,12 @@ def decode_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_transactions(_topic(spark, tables_dir), keep=("partition", "offset"))
 
 
-_DECODE_CTE = r"""
-t AS (SELECT "partition", "offset", "timestamp" AS broker_time, key, value,
+DECODE_CTE = r"""
+t AS (SELECT topic, "partition", "offset", "timestamp" AS broker_time, key, value,
              decode(value) AS v FROM tx_topic),
 j AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS j FROM t),
 d AS (
-  SELECT "partition", "offset", broker_time, key, value,
+  SELECT topic, "partition", "offset", broker_time, key, value, j IS NOT NULL AS whole,
          j->>'$.transaction_id' AS transaction_id,
          j->>'$.user_id' AS user_id,
          CASE WHEN json_type(j, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
@@ -56,7 +56,7 @@ d AS (
 )"""
 
 DECODE_TOPIC_MESSAGES_SQL = f"""
-WITH {_DECODE_CTE}
+WITH {DECODE_CTE}
 SELECT "partition", "offset", transaction_id, user_id, amount, currency, country, "type", merchant,
        "timestamp", timestamp_utc
 FROM d
@@ -71,7 +71,7 @@ def parse_v1_event_time_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 PARSE_V1_EVENT_TIME_SQL = rf"""
-WITH {_DECODE_CTE}
+WITH {DECODE_CTE}
 SELECT "partition", "offset", "timestamp" AS timestamp_text,
        CASE WHEN regexp_full_match("timestamp", '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}\.\d{{1,6}}')
             THEN timezone('UTC', try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f')) END AS event_time
@@ -118,7 +118,7 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATE_MESSAGE_REPORT_SQL = f"""
-WITH {_DECODE_CTE}, r AS (
+WITH {DECODE_CTE}, r AS (
   SELECT "partition", "offset", timestamp_utc AS event_time, broker_time,
          max(timestamp_utc) OVER (PARTITION BY "partition" ORDER BY "offset"
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS running_max
@@ -157,7 +157,7 @@ def topic_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TOPIC_QUALITY_REPORT_SQL = rf"""
-WITH {_DECODE_CTE}
+WITH {DECODE_CTE}
 SELECT "partition", count(*) AS messages, count(DISTINCT value) AS distinct_values,
        count(*) FILTER (WHERE transaction_id IS NULL AND user_id IS NULL AND amount IS NULL
                           AND currency IS NULL AND country IS NULL AND "type" IS NULL
@@ -199,7 +199,7 @@ def decoded_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SCORE_TOPIC_TRANSACTIONS_SQL = f"""
-WITH {_DECODE_CTE},
+WITH {DECODE_CTE},
 rates(code, rate) AS (
   VALUES ('USD', 1.0), ('EUR', 1.1), ('GBP', 1.25), ('JPY', 0.0067), ('SGD', 0.73), ('MYR', 0.21)
 ),
@@ -244,7 +244,7 @@ def score_topic_basic(spark: SparkSession, tables_dir: str, rules: RuleConfig =
 
 
 SCORE_TOPIC_BASIC_SQL = rf"""
-WITH {_DECODE_CTE},
+WITH {DECODE_CTE},
 tm AS (
   SELECT d.*, CASE WHEN regexp_full_match("timestamp", '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}\.\d{{1,6}}')
                    THEN timezone('UTC', try_strptime("timestamp", '%Y-%m-%d %H:%M:%S.%f')) END AS event_time

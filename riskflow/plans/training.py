@@ -21,7 +21,8 @@ from riskflow.functions.timefns import calendar_features
 from riskflow.operators import boosting, evaluate, prepare, sampling, scoring, train
 from riskflow.operators.quality import fill_defaults, validate_input
 from riskflow.plans.predictions import ratio_alert
-from riskflow.session import checkpoint_dir, input_fingerprint, path_exists, workspace
+from riskflow.session import checkpoint_dir, file_list, input_fingerprint, path_exists, source_workspace, workspace
+from riskflow.sources.published import read_note, read_table_now, replace_table, write_note
 from riskflow.sources.tables import (
     RAW_TRANSACTIONS,
     SCORED_TRANSACTIONS,
@@ -32,7 +33,7 @@ from riskflow.sources.tables import (
     write_snapshot,
     write_version,
 )
-from riskflow.streaming.topic_streams import drain_topic_to_scored
+from riskflow.streaming.daily_topic import score_topic_days
 
 LOGISTIC_FEATURES = ("amount_imputed", "user_tx_count_imputed", "hour_of_day", "day_of_week", "type_index")
 
@@ -108,8 +109,7 @@ def infer_basic_predictions(spark: SparkSession, tables_dir: str,
     scored = scoring.score(rows, model)
     out = scored.select("transaction_id", "user_id", "amount", "rapid_transaction",
                         F.col("prediction").cast("double").alias("prediction"))
-    path = f"{model_dir}/basic_predictions"
-    return spark.read.parquet(write_version(out, path))
+    return replace_table(out, source_workspace(spark, "tables", "basic_predictions", table_path(tables_dir, RAW_TRANSACTIONS)))
 
 
 # ---------------------------------------------------------------------------
@@ -127,7 +127,7 @@ def fit_boosted(spark: SparkSession, scored: DataFrame, model_dir: str,
     model with its features and threshold, the search table, feature
     importances and the test metrics under ``model_dir``.
     """
-    write_snapshot(prepare.prepare_model_features(scored), f"{model_dir}/model_ready")
+    replace_table(prepare.prepare_model_features(scored), f"{model_dir}/model_ready")
     rows = prepare.model_ready_label_rows(scored, carry=("transaction_id",))
     split = sampling.stratified_split(rows, MODEL_LABEL, rules.test_fraction, rules.seed)
     split_path = f"{model_dir}/split"
@@ -239,7 +239,8 @@ def plain_daily_predictions(spark: SparkSession, tables_dir: str, rules: RuleCon
     path = workspace(spark, "models", f"plain-{uuid.uuid4().hex}")
     train.save_model(spark, model, path, MODEL_FEATURES, rules.decision_threshold)
     now = dt.datetime.now(dt.timezone.utc)
-    return score_daily(spark, scored, path, f"{path}/fraud_predictions", now.date(), int(now.timestamp()), rules)[0]
+    out = source_workspace(spark, "tables", "plain_predictions", table_path(tables_dir, SCORED_TRANSACTIONS))
+    return score_daily(spark, scored, path, out, now.date(), int(now.timestamp()), rules)[0]
 
 
 #: Fits fast enough to be repeated for every week of a history.
@@ -361,26 +362,36 @@ def infer_daily_predictions(spark: SparkSession, tables_dir: str, rules: RuleCon
     now = time.time()
     run_ts = int(now) if run_ts is None else run_ts
     run_date = run_date or dt.datetime.fromtimestamp(run_ts, dt.timezone.utc).date()
-    out_path = f"{model_dir}/fraud_predictions"
+    out_path = source_workspace(spark, "tables", "fraud_predictions", scored_path)
     written, _summary = score_daily(spark, read_table(spark, scored_path), model_dir, out_path,
                                     run_date, run_ts, rules)
     return written
 
 
-def run_full_cycle(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Drain the topic into the scored table, train the boosted model, score and alert.
+def run_full_cycle(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES, n_candidates: int = 20,
+                   run_ts: int | None = None) -> DataFrame:
+    """Bring the scored table up to date with the topic, train the boosted model, score and alert.
 
-    Returns the run's summary row: rows, flagged, ratio, threshold, alert.
+    Finished steps of a run are noted, so a run that was stopped goes on after the last of them; a topic
+    that has grown since then starts a new run.  Returns the run's summary: rows, flagged, ratio, alert and date.
     """
     topic = table_path(tables_dir, "tx_topic")
-    base = workspace(spark, "cycles", input_fingerprint(spark, topic))
-    scored_path, checkpoint = f"{base}/scored_transactions", f"{base}/checkpoint"
-    drain_topic_to_scored(spark, topic, scored_path, checkpoint, rules)
-    model_dir = _ensure_boosted(spark, scored_path, rules)
-    run_ts = int(time.time())
-    run_date = dt.datetime.fromtimestamp(run_ts, dt.timezone.utc).date()
-    out_path = f"{base}/fraud_predictions"
-    _written, summary = score_daily(spark, read_table(spark, scored_path), model_dir, out_path,
-                                    run_date, run_ts, rules)
-    return summary
-
+    base = source_workspace(spark, "cycles", "payments", topic)
+    note_path, files = f"{base}/run", file_list(spark, topic)
+    run = read_note(spark, note_path)
+    if run.get("files") != files or run.get("finished"):
+        now = int(time.time()) if run_ts is None else run_ts
+        run = {"files": files, "run_ts": now, "done": [], "model": f"{base}/models/{uuid.uuid4().hex}"}
+    scored_path, out_path = f"{base}/scored_transactions", f"{base}/fraud_predictions"
+    run_date = dt.datetime.fromtimestamp(run["run_ts"], dt.timezone.utc).date()
+    steps = {
+        "land": lambda: replace_table(spark.read.parquet(f"{score_topic_days(spark, tables_dir, rules)}/scored"), scored_path),
+        "train": lambda: fit_boosted(spark, read_table_now(spark, scored_path), run["model"], rules, n_candidates),
+        "score": lambda: score_daily(spark, read_table_now(spark, scored_path), run["model"], out_path, run_date, run["run_ts"], rules),
+    }
+    for name, step in steps.items():
+        if name not in run["done"]:
+            step()
+            run["done"].append(name)
+            write_note(spark, note_path, run | {"finished": name == "score"})
+    return spark.read.parquet(f"{out_path}_runs").where(F.col("date") == F.lit(run_date))

@@ -100,6 +100,11 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def source_workspace(spark: SparkSession, kind: str, name: str, source: str) -> str:
+    """A path under the shared working folder for what a job makes of one source path: the same on every run."""
+    return workspace(spark, kind, f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+
+
 def file_list(spark: SparkSession, path: str) -> dict[str, str]:
     """Every file at or below ``path`` with its length and time of writing; nothing where ``path`` does not exist."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

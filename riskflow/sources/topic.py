@@ -62,16 +62,26 @@ def decoded_struct(value: Column | str = "value") -> Column:
     return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
+def number_text(text: Column, field: str, decoded: Column) -> Column:
+    """The text of a field as the message has it: JSON decoding writes a number with a fraction or exponent anew (1.50 as 1.5).
+
+    Only such numbers are looked up in the message, by their field and value.
+    """
+    found = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'), F.lit(1))
+    same = F.filter(found, lambda number: number.try_cast("double") == decoded.try_cast("double"))
+    rewritten = decoded.rlike(r"^-?\d+\.\d+(E-?\d+)?$")
+    return F.when(rewritten, F.coalesce(F.get(same, F.lit(0)), decoded)).otherwise(decoded)
+
+
 def decode_transactions(df: DataFrame, keep: list[str] | tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Bytes -> JSON -> flat typed columns, one row per record.
 
-    Text fields keep their exact text (a JSON number gives its digits);
+    Text fields keep their exact text (a JSON number gives its own digits);
     ``amount`` is a JSON number or NULL; ``timestamp_utc`` is an instant parsed
     from ISO 8601 text (no zone means UTC).  Malformed messages survive as rows
     with every field NULL, and unknown fields are ignored.
     """
-    data = decoded_struct("value").alias("m")
-    out = df.select(*keep, data)
+    out = df.select(*keep, decoded_struct("value").alias("m"), F.col("value").cast("string").alias("_text"))
     amount = F.col("m.amount")
     fields = []
     for name in MESSAGE_FIELDS:
@@ -82,5 +92,5 @@ def decode_transactions(df: DataFrame, keep: list[str] | tuple[str, ...] = ("par
         elif name == "timestamp_utc":
             fields.append(parse_iso_instant(F.col("m.timestamp_utc")).alias("timestamp_utc"))
         else:
-            fields.append(F.col(f"m.{name}").alias(name))
+            fields.append(number_text(F.col("_text"), name, F.col(f"m.{name}")).alias(name))
     return out.select(*keep, *fields)

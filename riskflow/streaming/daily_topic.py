@@ -126,7 +126,8 @@ def score_days(records: DataFrame, folder: str, checkpoint: str, rules: RuleConf
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _drain_days(spark: SparkSession, tables_dir: str, rules: RuleConfig) -> str:
+def score_topic_days(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> str:
+    """Score what the topic has gained since the last run; returns the folder with the tables ``scored`` and ``monitor``."""
     source = table_path(tables_dir, "tx_topic")
     out, checkpoint = job_dirs(spark, "daily_scores", source)
     run_stream(score_days(read_topic_files(spark, source), out, checkpoint, rules))
@@ -135,13 +136,13 @@ def _drain_days(spark: SparkSession, tables_dir: str, rules: RuleConfig) -> str:
 
 def stream_score_topic_by_batch(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Every topic message with its five rule flags, judged among the messages of its own day."""
-    out = _drain_days(spark, tables_dir, rules)
+    out = score_topic_days(spark, tables_dir, rules)
     return spark.read.parquet(f"{out}/scored").select(DAILY_SCORES)
 
 
 def stream_fraud_monitor(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """The monitor beside the daily scores: messages, fraud and its value for each day, and fraud up to that day."""
-    out = _drain_days(spark, tables_dir, rules)
+    out = score_topic_days(spark, tables_dir, rules)
     so_far = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
     return spark.read.parquet(f"{out}/monitor").select(
         "batch_date", "messages", "labelled", "fraudulent", "fraud_ratio", "alert", "fraud_usd",

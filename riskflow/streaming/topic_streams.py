@@ -16,8 +16,6 @@ watermark ahead and later messages are never late because of it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.functions.timefns import parse_v1_event_time
 from riskflow.operators.scorer import basic_rules, score_behavioural
 from riskflow.operators.velocity import sliding_counts
-from riskflow.session import file_list, workspace
+from riskflow.session import file_list, source_workspace
 from riskflow.sources.published import read_note, write_note
 from riskflow.sources.tables import append_by_date, table_path
 from riskflow.sources.topic import decode_transactions, read_topic_files
@@ -44,7 +42,7 @@ def job_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     They stay the same while the source only gains files.  Where a file that an
     earlier run knew has changed or gone, the source is another one, and the job starts afresh in new folders.
     """
-    base = workspace(spark, "streams", f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+    base = source_workspace(spark, "streams", job, source)
     note, files = read_note(spark, f"{base}/source"), file_list(spark, source)
     start = note.get("start", 0)
     if any(files.get(name) != state for name, state in note.get("files", {}).items()):

@@ -43,3 +43,12 @@ def test_only_one_complete_object_decodes(spark, value, user):
     """The values are made up for this test."""
     record = spark.createDataFrame([(0, 0, None if value is None else value.encode())], "partition int, offset long, value binary")
     assert decode_transactions(record).first()["user_id"] == user
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    """Messages made up for the test; a quoted number and one inside other text are not taken for the field's."""
+    cases = {'1.50': "1.50", '1e5': "1e5", '-2.0E-3': "-2.0E-3", '7': "7", '12345678901234567890': "12345678901234567890", '"1.5"': "1.5", 'null': None, '0.10': "0.10"}
+    rows = [(k, bytearray(f'{{"merchant": "say \\"user_id\\": 9.90", "user_id" : {value}, "amount": 1.50}}'.encode())) for k, value in enumerate(cases)]
+    got = decode_transactions(spark.createDataFrame(rows, "offset int, value binary"), keep=("offset",)).orderBy("offset").collect()
+    assert [r.user_id for r in got] == list(cases.values())
+    assert {r.amount for r in got} == {1.5} and {r.merchant for r in got} == {'say "user_id": 9.90'}

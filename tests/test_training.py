@@ -166,3 +166,23 @@ def test_weekly_replay_without_fraud_or_rows(spark, tiny_dir, scratch_dir):
     got = training.replay_weeks(scored, f"{scratch_dir}/a").collect()
     assert got and all(r["test_rows"] > 0 and r["flagged"] is None and r["f1"] is None for r in got)
     assert training.replay_weeks(scored.where(F.lit(False)), f"{scratch_dir}/b").count() == 0
+
+
+def test_full_cycle_goes_on_after_its_last_step(spark, small_dir, scratch_dir, monkeypatch):
+    """A stop between training and scoring: the rerun scores with the model already there; a third run starts anew."""
+    topic = spark.read.parquet(f"{small_dir}/tx_topic.parquet").where(F.dayofmonth("timestamp") <= 6)
+    topic.write.parquet(f"{scratch_dir}/tx_topic.parquet")
+    fits, fit, score = [], training.fit_boosted, training.score_daily
+    monkeypatch.setattr(training, "fit_boosted", lambda *args: (fits.append(args), fit(*args)))
+
+    def stopped(*args):
+        raise RuntimeError("stopped before scoring")
+
+    monkeypatch.setattr(training, "score_daily", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        training.run_full_cycle(spark, scratch_dir, n_candidates=2, run_ts=1750896000)
+    monkeypatch.setattr(training, "score_daily", score)
+    summary = training.run_full_cycle(spark, scratch_dir, n_candidates=2, run_ts=1750982400).collect()
+    assert len(fits) == 1 and [(r["rows"], r["date"]) for r in summary] == [(topic.count(), dt.date(2025, 6, 26))]
+    again = training.run_full_cycle(spark, scratch_dir, n_candidates=2, run_ts=1750982400).first()
+    assert len(fits) == 2 and again["date"] == dt.date(2025, 6, 27)
