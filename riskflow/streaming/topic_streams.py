@@ -144,6 +144,43 @@ def velocity_stream_join(spark: SparkSession, tables_dir: str,
         "partition", "offset", "transaction_id", "user_id", "event_time", "window_start", "window_end", "tx_count")
 
 
+def join_counts_stream(messages: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Each streamed message joined to its own user's count in every sliding window that holds it, once the window closes.
+
+    Messages wait in the state of the join until the watermark passes their windows, so the state
+    holds no more than the messages of the allowed lateness.  A message without a user has no count.
+    """
+    w = F.window(F.col("event_time"), rules.sliding_window, rules.sliding_slide).alias("window")
+    # The window carries the watermark through the join; a second column with one is not allowed beside it.
+    waiting = messages.where(F.col("event_time").isNotNull()).select(
+        "partition", "offset", "transaction_id", "user_id", F.unix_micros("event_time").alias("_at"), w)
+    counts = messages.where(F.col("user_id").isNotNull()).groupBy("user_id", w).agg(F.count(F.lit(1)).alias("tx_count"))
+    return waiting.join(counts, ["user_id", "window"], "left").select(
+        "partition", "offset", "transaction_id", "user_id", F.timestamp_micros("_at").alias("event_time"),
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "tx_count")
+
+
+def velocity_join_as_windows_close(spark: SparkSession, tables_dir: str, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Messages joined to their window counts as a stream; what still waits for its window to close is counted on read."""
+    landed = land_topic_stream(spark, tables_dir).select(
+        "partition", "offset", "transaction_id", "user_id", parse_v1_event_time(F.col("timestamp")).alias("event_time"))
+    source = table_path(tables_dir, "tx_topic")
+    out, checkpoint = job_dirs(spark, "velocity_join", source)
+    messages = _timed_messages(read_topic_files(spark, source), rules.stream_lateness)
+    run_stream(join_counts_stream(messages, rules).writeStream.format("parquet").outputMode("append").option("path", out)
+               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    joined = spark.read.parquet(out)
+    w = F.window(F.col("event_time"), rules.sliding_window, rules.sliding_slide)
+    expected = landed.where(F.col("event_time").isNotNull()).select("*", w.start.alias("window_start"), w.end.alias("window_end"))
+    waiting = expected.join(joined.select("partition", "offset", "window_start"), ["partition", "offset", "window_start"], "left_anti")
+    open_windows = waiting.select("user_id", "window_start").distinct()
+    counts = (expected.join(open_windows, ["user_id", "window_start"], "left_semi").groupBy("user_id", "window_start")
+              .agg(F.count(F.lit(1)).alias("tx_count")))
+    rest = waiting.join(counts, ["user_id", "window_start"], "left").unionByName(
+        landed.where(F.col("event_time").isNull()), allowMissingColumns=True)
+    return joined.unionByName(rest.select(joined.columns))
+
+
 # ---------------------------------------------------------------------------
 
 def score_batches(records: DataFrame, out: str, checkpoint: str, rules: RuleConfig = DEFAULT_RULES,

@@ -182,3 +182,20 @@ def test_streams_go_on_when_the_topic_grows(spark, odd_dir, scratch_dir):
     assert streamed.count() == streamed.select(*keys).distinct().count()
     late = batch.exceptAll(streamed).count()
     assert late <= batch.count() // 100 and streamed.count() >= batch.count() - late
+
+
+def test_streamed_join_equals_the_join_on_read(spark, odd_dir, scratch_dir):
+    """Over two runs with a restart between them; the first run leaves its last windows open."""
+    topic, source = spark.read.parquet(f"{odd_dir}/tx_topic.parquet"), f"{scratch_dir}/tx_topic.parquet"
+    early = F.dayofmonth("timestamp") <= 14
+    topic.where(early).coalesce(1).write.parquet(source)
+    first = S.velocity_join_as_windows_close(spark, scratch_dir)
+    once = S.velocity_stream_join(spark, scratch_dir)
+    assert first.count() == once.count() and first.exceptAll(once.select(first.columns)).count() == 0
+    topic.where(~early).coalesce(1).write.mode("append").parquet(source)
+    joined = S.velocity_join_as_windows_close(spark, scratch_dir)
+    assert joined.count() == joined.select("partition", "offset", "window_start").distinct().count()
+    want = S.velocity_stream_join(spark, odd_dir).select(joined.columns)
+    differ = joined.exceptAll(want).count()
+    # Messages later than the allowed ten minutes miss the streamed counts of their windows.
+    assert joined.count() == want.count() and differ <= want.count() // 100
