@@ -13,12 +13,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskflow.plans import features, landed, payments, predictions, scored_reports, topic_reports, training
-from riskflow.streaming import topic_streams
+from riskflow.plans import features, landed, payments, predictions, production, scored_reports, topic_reports, training
+from riskflow.streaming import daily_topic, topic_streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: fn
-    for module in (landed, payments, scored_reports, predictions, topic_reports, features, training, topic_streams)
+    for module in (landed, payments, scored_reports, predictions, topic_reports, features, training, production, topic_streams, daily_topic)
     for name, fn in vars(module).items()
     if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
     and fn.__code__.co_varnames[:2] == ("spark", "tables_dir")
