@@ -81,7 +81,8 @@ def replace_parts(df: DataFrame, path: str, part: str, values: Iterable) -> None
     fresh = {v: 1 - places.get(v, 1) for v in values}
     ones = [v for v in values if fresh[v]]
     placed = df.withColumn("place", F.col(part).cast("string").isin(ones).cast("int") if ones else F.lit(0))
-    (placed.observe(found, F.collect_set(F.col(part).cast("string")).alias("parts"))
+    # Files of a good size: small parts in one, large ones in several.
+    (placed.hint("rebalance", part).observe(found, F.collect_set(F.col(part).cast("string")).alias("parts"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part, "place").parquet(f"{path}/parts"))
     written = set(found.get["parts"])
     if not written <= set(values):
