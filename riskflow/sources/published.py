@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Key of a table without parts in the pointer file.
@@ -76,17 +76,19 @@ def replace_parts(df: DataFrame, path: str, part: str, values: Iterable) -> None
 
     A value without rows in ``df`` loses its part; other parts stay.  ``df`` may be computed from the table itself.
     """
-    spark, places, found = df.sparkSession, _places(df.sparkSession, path), Observation()
+    spark, places = df.sparkSession, _places(df.sparkSession, path)
     values = [str(v) for v in values]
     fresh = {v: 1 - places.get(v, 1) for v in values}
     ones = [v for v in values if fresh[v]]
-    placed = df.withColumn("place", F.col(part).cast("string").isin(ones).cast("int") if ones else F.lit(0))
     # Files of a good size: small parts in one, large ones in several.
-    (placed.hint("rebalance", part).observe(found, F.collect_set(F.col(part).cast("string")).alias("parts"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part, "place").parquet(f"{path}/parts"))
-    written = set(found.get["parts"])
-    if not written <= set(values):
-        raise ValueError(f"rows of parts that are not to be replaced: {sorted(written - set(values))}")
+    placed = df.withColumn("place", F.col(part).cast("string").isin(ones).cast("int") if ones else F.lit(0)).hint("rebalance", part).persist()
+    try:
+        written = {r[0] for r in placed.select(F.col(part).cast("string")).distinct().collect()}
+        if not written <= set(values):
+            raise ValueError(f"rows of parts that are not to be replaced: {sorted(written - set(values))}")
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part, "place").parquet(f"{path}/parts")
+    finally:
+        placed.unpersist()
     _switch(spark, path, {v: p for v, p in (places | fresh).items() if v not in values or v in written})
 
 
