@@ -39,7 +39,20 @@ def word_runs(table: pa.Table, window: int) -> Runs:
     width = window - GRAM + 1
     minimum = sliding_min(mix(gram), width) if len(word) >= window else np.zeros(0, np.uint64)
     text, first, count = cut_runs(minimum, words.first, window)
-    return Runs(words.data, minimum[first], text, first, count, words.start[first], words.end[first + count + window - 2])
+    return Runs(words.data, minimum[first], text, first, count, words.start[first], words.end[first + count + window - 2],
+                functools.partial(window_digests, word, window))
+
+
+def window_digests(word: np.ndarray, window: int, at: np.ndarray) -> np.ndarray:
+    """Two hashes of the ``window`` words from each position in ``at`` on, put together from ever longer sequences."""
+    out = np.empty((len(at), 2), np.uint64)
+    for k, odd in enumerate((np.uint64(3), np.uint64(5)) if len(at) else ()):
+        part, span = mix(word * odd), 1
+        while span * 2 <= window:
+            part = mix(part[:-span] * odd + part[span:])
+            span *= 2
+        out[:, k] = mix(part[at] * odd + part[at + window - span])
+    return out
 
 
 def number_windows(word: np.ndarray, window: int) -> np.ndarray:

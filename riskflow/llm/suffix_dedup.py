@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.llm.blocks import NO_ID, Runs, covered, cut_runs, earlier_windows, sliding_min
-from riskflow.llm.words import column_bytes, eight_bytes, ranges
+from riskflow.llm.words import column_bytes, eight_bytes, mix, ranges
 
 WINDOW = 50
 #: Bytes of the grams whose smallest hash names a window.
@@ -53,7 +53,17 @@ def byte_runs(table: pa.Table, window: int) -> Runs:
         b = min(n, a + _STEP)
         minimum[a:b] = sliding_min(gram_hashes(eights, a, b + width - 1), width)
     text, first, count = cut_runs(minimum, offsets, window)
-    return Runs(data, minimum[first], text, first, count, first, first + count + window - 1)
+    return Runs(data, minimum[first], text, first, count, first, first + count + window - 1, functools.partial(window_digests, eights, window))
+
+
+def window_digests(eights: np.ndarray, window: int, at: np.ndarray) -> np.ndarray:
+    """Two hashes of the ``window`` bytes from each position in ``at`` on."""
+    out = np.zeros((len(at), 2), np.uint64)
+    for k in [*range(0, window - 8, 8), window - 8]:
+        here = eights[at + k]
+        out[:, 0] = mix(out[:, 0] * _A + here)
+        out[:, 1] = mix(out[:, 1] * _B + here * _C)
+    return out
 
 
 def sort_by_prefix(data: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
