@@ -160,10 +160,23 @@ def compare_strings(strings: pa.Array, doc: np.ndarray, window: int) -> tuple[np
     return count, earlier[at]
 
 
-def remove_bytes(table: pa.Table, windows: np.ndarray, window: int) -> pa.Table:
+def whole_characters(gone: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``gone`` and the other bytes of the UTF-8 characters that it touches."""
+    inner = data & 0xC0 == 0x80
+    inner[offsets[:-1][offsets[:-1] < len(data)]] = False
+    for _ in range(3):  # a character has at most three bytes after its first
+        gone[:-1] |= gone[1:] & inner[1:]
+    for _ in range(3):
+        gone[1:] |= gone[:-1] & inner[1:]
+    return gone
+
+
+def remove_bytes(table: pa.Table, windows: np.ndarray, window: int, characters: bool = False) -> pa.Table:
     data, offsets = column_bytes(table["text"])
     n = int(offsets[-1])
     gone = covered(windows, n, window)
+    if characters:
+        gone = whole_characters(gone, data[:n], offsets)
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before, after = np.concatenate([[False], gone]), np.concatenate([gone, [False]])
@@ -180,16 +193,17 @@ def remove_bytes(table: pa.Table, windows: np.ndarray, window: int) -> pa.Table:
     })
 
 
-def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW, carried: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW, carried: tuple[str, ...] = (), characters: bool = False) -> DataFrame:
     """(doc_id, text_hash, kept, removed) per row of ``documents``: the bytes left, and the byte ranges taken out.
 
     A byte goes if a string of ``window`` bytes around it also starts in a
     document with a smaller ``doc_id``.  Strings are judged on the input, not
     on what is left.  ``window`` is at least 32.  Columns named in ``carried``
-    come back too, in a struct of that name.
+    come back too, in a struct of that name.  With ``characters``, a character
+    of which a byte goes does so whole, and what is left is valid UTF-8.
     """
     if window < 32:
         raise ValueError("window must be at least 32 bytes")
     out = earlier_windows(documents, functools.partial(byte_runs, window=window), functools.partial(compare_strings, window=window),
-                          functools.partial(remove_bytes, window=window), "doc_id long, text_hash long, kept binary, removed array<struct<start: long, end: long>>", carried)
+                          functools.partial(remove_bytes, window=window, characters=characters), "doc_id long, text_hash long, kept binary, removed array<struct<start: long, end: long>>", carried)
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
