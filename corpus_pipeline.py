@@ -6,6 +6,10 @@ input.  All stages but the last return the columns of ``documents``.
 
 Rows are matched by ``doc_id`` and a hash of their text, so rows with a missing
 or repeated ``doc_id`` keep their own verdicts.
+
+Defined results for odd rows: documents with a missing, empty or blank text fail
+the quality rules; of equal rows one stays; an empty table gives no sequences;
+further columns of ``documents`` are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -45,12 +49,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut byte strings out of documents that an earlier document has too; documents with nothing left by that go.
 
-    A character of which only some bytes are left goes whole.
+    A character of which a byte goes does so whole.  A missing text becomes an empty one.
     """
     others = tuple(name for name in docs.columns if name != "text")
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    whole = F.size("removed") == 0
-    cut = remove_repeated_bytes(docs, carried=others).select("carried", whole.alias("whole"), F.when(whole, F.col("kept").cast("string")).otherwise(left).alias("text"))
+    cut = remove_repeated_bytes(docs, carried=others, characters=True).select("carried", (F.size("removed") == 0).alias("whole"), F.col("kept").cast("string").alias("text"))
     cut = cut.where(F.col("whole") | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("whole"), F.col("carried.n_chars")).otherwise(F.length("text").cast("long"))}
     return cut.select(*(changed[name] if name in changed else F.col("carried").getField(name) for name in docs.columns)).toDF(*docs.columns)
