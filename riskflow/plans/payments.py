@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskflow.config import DEFAULT_RULES, RuleConfig
 from riskflow.functions.rules import to_usd
 from riskflow.operators.history import attach_history
+from riskflow.operators.network import fraud_exposure
 from riskflow.operators.scorer import score_behavioural
 from riskflow.session import checkpoint_dir, workspace
 from riskflow.sources.tables import RAW_TRANSACTIONS, SCORED_TRANSACTIONS, read_named, write_version
@@ -191,3 +192,12 @@ SELECT transaction_id, user_id, amount, currency, country, "type", merchant, tim
        stored_rows, stored_label, (risk_score >= 4)::INTEGER IS DISTINCT FROM stored_label AS label_changed
 FROM s
 """
+
+
+def network_fraud_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close each user and merchant is to known fraud in the network of who paid whom, to find suspects without a label."""
+    stored = read_named(spark, tables_dir, SCORED_TRANSACTIONS).where(
+        F.col("transaction_id").isNotNull() & F.col("user_id").isNotNull() & F.col("merchant").isNotNull())
+    paid = stored.groupBy(F.col("user_id").alias("user"), "merchant", "transaction_id").agg(
+        F.coalesce(F.bool_or(F.col("is_fraudulent") == 1), F.lit(False)).alias("fraud"))
+    return fraud_exposure(paid.groupBy("user", "merchant").agg(F.count("*").alias("n"), F.bool_or("fraud").alias("fraud")))
