@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,29 +37,38 @@ def fraud_exposure(links: DataFrame) -> DataFrame:
     everyone passes the rest on in proportion to ``n``.  ``lift`` is the exposure
     over what the node's weight alone would give it.
 
-    A step passes exposure from users to merchants and back.  Steps start from
-    shares by weight, which are close to the result wherever the network is well
-    connected, and each leaves at most ``PASSED_ON`` squared of the error per weight.
-    That bounds the error of every node, and steps end when it is small enough.
-    Only three totals a step reach the Spark driver.
+    A step passes exposure from users to merchants and back.  That alone would leave
+    ``PASSED_ON`` squared of the error each time; stepping further, with a share of
+    the step before (second-order Richardson iteration), leaves about 0.31 of it.  How much one
+    more pass would change per weight bounds the error of every node, and steps
+    end when that is small enough.  Only four totals a step reach the Spark driver.
     """
     links = _weighted(links).checkpoint()
     users = links.groupBy("user").agg(F.first("user_weight").alias("weight"), F.first("seed").alias("seed")).checkpoint()
     total, seeds = users.agg(F.sum("weight"), F.count_if("seed")).first()
     left = PASSED_ON ** 2
-    state = users.withColumns({"reached": F.col("seed"), "exposure": (F.lit(1 / (1 + PASSED_ON)) * F.col("weight") / F.lit(total or 1)) if seeds else F.lit(0.0)})
-    settled = not seeds
+    stride = 1 / (1 - left / 2)
+    momentum = 2 / (1 + math.sqrt(1 - (stride * left / 2) ** 2))
+    guess = F.lit(1 / (1 + PASSED_ON)) * F.col("weight") / F.lit(total or 1) if seeds else F.lit(0.0)
+    state = users.withColumns({"reached": F.col("seed"), "exposure": guess, "next": guess})
+    settled, first = not seeds, True
     while not settled:
-        known = links.join(state.select("user", "reached", "exposure"), "user")
+        known = links.join(state.select("user", "reached", F.col("exposure").alias("earlier"), F.col("next").alias("exposure")), "user")
         paid = _merchants(known).select("merchant", F.col("reached").alias("near"), F.col("exposure").alias("held"))
         back = known.join(paid, "merchant").groupBy("user").agg(
-            F.first("user_weight").alias("weight"), F.first("seed").alias("seed"), F.first("reached").alias("was_reached"), F.first("exposure").alias("before"),
+            *(F.first(name).alias(new) for name, new in (("user_weight", "weight"), ("seed", "seed"), ("reached", "was_reached"), ("earlier", "earlier"), ("exposure", "before"))),
             F.bool_or("near").alias("reached"), (PASSED_ON * F.sum(F.col("held") * F.col("n") / F.col("merchant_weight"))).alias("got"))
-        state = back.withColumn("exposure", F.col("got") + F.when(F.col("seed"), (1 - PASSED_ON) / seeds).otherwise(0.0)).drop("got").checkpoint()
-        change = F.abs(F.col("exposure") - F.col("before"))
-        new, moved, least, relative = state.where("reached").agg(
-            F.count_if(~F.col("was_reached")), F.max(change / F.col("weight")), F.min(F.col("exposure") / F.col("weight")), F.max(change / F.col("exposure"))).first()
-        settled = not new and (moved * left / (1 - left) <= MAX_ERROR * least or relative <= SETTLED)
+        passed = back.withColumn("passed", F.col("got") + F.when(F.col("seed"), (1 - PASSED_ON) / seeds).otherwise(0.0))
+        change = F.col("passed") - F.col("before")
+        ahead = F.col("before") + stride * change
+        state = passed.select("user", "weight", "seed", "was_reached", "reached", "passed", F.abs(change).alias("change"), F.col("before").alias("exposure"),
+                              (ahead if first else momentum * ahead + (1 - momentum) * F.col("earlier")).alias("next")).checkpoint()
+        new, moving, moved, least = state.where("reached").agg(
+            F.count_if(~F.col("was_reached")), F.count_if(F.col("change") > SETTLED * F.col("passed")),
+            F.max(F.col("change") / F.col("weight")), F.min(F.col("passed") / F.col("weight"))).first()
+        settled, first = not new and (not moving or moved * left / (1 - left) <= MAX_ERROR * least), False
+    if seeds:
+        state = state.withColumn("exposure", F.col("passed"))
     merchants = _merchants(links.join(state.select("user", "reached", "exposure"), "user"))
     columns = ("seed", "weight", F.when(F.col("reached"), F.col("exposure")).otherwise(0.0).alias("exposure"))
     nodes = state.select(F.lit("user").alias("kind"), F.col("user").alias("name"), *columns).unionAll(
