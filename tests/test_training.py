@@ -186,3 +186,12 @@ def test_full_cycle_goes_on_after_its_last_step(spark, small_dir, scratch_dir, m
     assert len(fits) == 1 and [(r["rows"], r["date"]) for r in summary] == [(topic.count(), dt.date(2025, 6, 26))]
     again = training.run_full_cycle(spark, scratch_dir, n_candidates=2, run_ts=1750982400).first()
     assert len(fits) == 2 and again["date"] == dt.date(2025, 6, 27)
+
+
+def test_joint_ranges_hold_every_feature_once():
+    columns = np.random.default_rng(3).integers(0, [[2], [3], [25], [8], [33]], (5, 400))
+    groups = boosting.joint_ranges(columns)
+    assert [f for features, _, _ in groups for f in features] == [0, 1, 2, 3, 4] and len(groups) < 5
+    for features, widths, key in groups:
+        assert np.prod(widths) <= boosting.JOINT_RANGES
+        assert (np.stack(np.unravel_index(key, widths)) == columns[features]).all()
