@@ -195,3 +195,13 @@ def test_joint_ranges_hold_every_feature_once():
     for features, widths, key in groups:
         assert np.prod(widths) <= boosting.JOINT_RANGES
         assert (np.stack(np.unravel_index(key, widths)) == columns[features]).all()
+
+
+def test_a_level_of_a_tree_sums_few_of_the_cells(monkeypatch):
+    """Cells with the same features count as one, and a node is not summed where its sibling and parent are."""
+    random = np.random.default_rng(3)
+    ranges = np.repeat(random.integers(0, 4, (500, 6)), 8, axis=0)
+    label, n, summed, plain = np.tile([0, 1], 2000), random.integers(1, 9, 4000), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest, **named: (summed.append(len(x)), plain(x, *rest, **named))[1])
+    feature, *_ = boosting.grow_trees(ranges, label, n, 2.0, train.Candidate(0, 10, 5, 0.3, 1.0, "all", 0.0, 1))
+    assert (feature >= 0).any() and sum(summed) < 10 * 5 * len(n)
