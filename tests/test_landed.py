@@ -54,3 +54,11 @@ def test_fanout_of_a_busy_user_is_made_by_many_tasks(spark, monkeypatch):
     assert (found["busy"]["n"], found["busy"]["pairs"]) == (99_000, 99_000)
     assert (found["quiet"]["n"], found["quiet"]["pairs"]) == (100, 100)
     assert found["busy"]["tasks"] > 3
+
+
+def test_sliding_windows_are_dealt_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(velocity, "WINDOW_ROWS", 100)
+    rows = spark.range(1000).select((F.col("id") % 7).alias("user_id"), F.timestamp_seconds(F.col("id") * 3).alias("at"))
+    counts = velocity.sliding_counts(rows, "user_id", "at")
+    assert counts.rdd.getNumPartitions() == 10
+    assert counts.agg(F.sum("tx_count")).first()[0] == 5000
