@@ -67,6 +67,17 @@ def test_daily_scores_and_monitor(spark, odd_dir, scratch_dir, monkeypatch):
     assert_same(monitor, f"SELECT * EXCLUDE fraudulent_to_date FROM ({Q.FRAUD_MONITOR_SQL})", scratch_dir)
 
 
+def test_daily_statistics_stay_off_the_driver(spark, odd_dir, scratch_dir, monkeypatch):
+    """However many days there are, none of them broadcasts its statistics."""
+    days, score = [], D.score_behavioural
+    monkeypatch.setattr(D, "score_behavioural", lambda *args, **options: days.append(score(*args, **options)) or days[-1])
+    D.score_new_days(spark.read.parquet(f"{odd_dir}/tx_topic.parquet").where(F.dayofmonth("timestamp") <= 2), 0, scratch_dir)
+    assert len(days) == 2
+    for day in days:
+        day.collect()
+        assert "Broadcast" not in day._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_rewritten_topic_is_read_afresh(spark, odd_dir, scratch_dir):
     topic, source = spark.read.parquet(f"{odd_dir}/tx_topic.parquet"), f"{scratch_dir}/tx_topic.parquet"
     topic.where("partition < 6").write.parquet(source)
