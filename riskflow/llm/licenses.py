@@ -7,10 +7,11 @@ one of those pairs: only lines around them need a closer look.  A passage counts
 where none of its lines is a notice of the same family by itself.
 
 A multinomial logistic regression over hashed words and word pairs then has to
-give the notice the same licence family.  It learns from the known texts and
-from a bounded sample of the documents' other lines.  Half of that sample is
-held back: a family counts only if it is more probable than any family is for
-nearly all lines held back.
+give the notice the same licence family, and has to find that more probable than
+no licence at all.  It learns from the known texts and from every line and
+passage of the documents that has a telling pair but belongs to no notice: these
+are what a notice could be taken for.  Equal ones are learned from once, with
+their number as weight, and together they weigh as much as the known texts.
 
 Defined results for odd rows: documents without text have no notices; a missing
 ``doc_id`` comes back missing; repeated rows give their notices as often as they
@@ -32,10 +33,10 @@ from riskflow.llm.license_texts import NOTICES
 
 NONE = "none"
 FEATURES = 1 << 14
-#: Other paragraphs to learn from, and copies of each notice beside them.
-OTHER_PARAGRAPHS, NOTICE_COPIES = 2000, 20
-#: Share of paragraphs held back that no family may reach, and of a notice's words that a paragraph has to have.
-UNKNOWN_SHARE, CONFIRMING_SHARE = 0.999, 0.7
+#: Share of a notice's words and word pairs that a paragraph has to have.
+CONFIRMING_SHARE = 0.7
+#: Distinct paragraphs that one task learns from.
+TASK_PARAGRAPHS = 1 << 17
 #: Lines with letters from one telling word pair to the next in a passage.
 GAP = 3
 
@@ -94,31 +95,39 @@ def _candidates(documents: DataFrame) -> DataFrame:
     return units.select("row", "doc_id", "told", "passage", F.get(own, F.lit(0))["no"].alias("paragraph_no"), "unit.alone", F.array_join(F.transform(own, lambda x: x["line"]), "\n").alias("paragraph"))
 
 
+def _with_share(candidates: DataFrame) -> DataFrame:
+    """Add ``grams`` and ``notice_share``: how much of a known notice of the family ``told`` the paragraph has, at most."""
+    wording = F.broadcast(_notices(candidates.sparkSession).groupBy(F.col("family").alias("told")).agg(F.collect_list(grams(F.col("paragraph"))).alias("notices")))
+    share = F.array_max(F.transform("notices", lambda notice: F.size(F.array_intersect(notice, F.col("grams"))) / F.size(F.array_distinct(notice))))
+    return candidates.withColumn("grams", grams(F.col("paragraph"))).join(wording, "told").withColumn("notice_share", share).drop("notices")
+
+
+def other_paragraphs(candidates: DataFrame) -> DataFrame:
+    """(paragraph, n): the distinct candidates that are neither a notice nor a part of one anywhere, and how many there are of each."""
+    passage_share = F.max("notice_share").over(Window.partitionBy("row", "told", "passage"))
+    each = candidates.select("paragraph", passage_share.alias("share")).groupBy("paragraph").agg(F.max("share").alias("share"), F.count("*").alias("n"))
+    return each.where(F.col("share") < CONFIRMING_SHARE).select("paragraph", "n")
+
+
 def find_licenses(documents: DataFrame) -> DataFrame:
     """(doc_id, paragraph_no, family, probability, notice_share, paragraph): each licence notice in each document, and the number of its first line."""
-    spark = documents.sparkSession
-    ids = documents.select("doc_id", F.xxhash64("doc_id").alias("order")).where("doc_id is not null").orderBy("order").limit(OTHER_PARAGRAPHS)
-    other = documents.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi").select(F.explode(F.split("text", "\n")).alias("paragraph"))
-    other = other.where(~F.lower("paragraph").rlike(ANY_TELLING) & F.col("paragraph").rlike(r"\p{L}")).orderBy(F.xxhash64("paragraph")).limit(2 * OTHER_PARAGRAPHS)
-    held_back = F.xxhash64("paragraph", F.lit(1)) % 2 == 0
+    candidates, notices = _with_share(_candidates(documents)), _notices(documents.sparkSession)
     families = [NONE, *sorted(NOTICES)]
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
     label = F.array_position(F.lit(families), F.col("family")) - 1
-    examples = _notices(spark).withColumn("weight", F.lit(float(NOTICE_COPIES))).unionByName(
-        other.where(~held_back).select(F.lit(NONE).alias("family"), "paragraph", F.lit(1.0).alias("weight")))
-    examples = hashing.transform(examples.select(label.cast("double").alias("label"), "weight", grams(F.col("paragraph")).alias("grams"))).coalesce(2).cache()
+    other = other_paragraphs(candidates).persist()
+    distinct, total = other.agg(F.count("*"), F.sum("n")).first()
+    known = sum(map(len, NOTICES.values()))
+    examples = notices.withColumn("weight", F.lit(1.0)).unionByName(
+        other.select(F.lit(NONE).alias("family"), "paragraph", (F.col("n") * F.lit(known / (total or 1))).alias("weight")))
+    examples = hashing.transform(examples.select(label.cast("double").alias("label"), "weight", grams(F.col("paragraph")).alias("grams")))
+    examples = examples.select("label", "weight", "features").repartition(2 + distinct // TASK_PARAGRAPHS).persist()
     model = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, maxIter=30).fit(examples)
     examples.unpersist()
+    other.unpersist()
 
-    def scored(rows: DataFrame) -> DataFrame:
-        each = model.transform(hashing.transform(rows.withColumn("grams", grams(F.col("paragraph"))))).withColumn("each", F.slice(vector_to_array("probability"), 2, len(NOTICES)))
-        return each.withColumn("best", F.array_max("each")).withColumn("family", F.element_at(F.lit(families[1:]), F.array_position("each", F.col("best")).cast("int")))
-
-    limit = scored(other.where(held_back)).agg(F.percentile("best", F.lit(UNKNOWN_SHARE))).first()[0] or 0.0
-    wording = F.broadcast(_notices(spark).groupBy(F.col("family").alias("told")).agg(F.collect_list(grams(F.col("paragraph"))).alias("notices")))
-    share = F.array_max(F.transform("notices", lambda notice: F.size(F.array_intersect(notice, F.col("grams"))) / F.size(F.array_distinct(notice))))
-    found = scored(_candidates(documents)).where((F.col("best") > limit) & (F.col("family") == F.col("told"))).join(wording, "told")
-    found = found.withColumn("notice_share", share).where(F.col("notice_share") >= CONFIRMING_SHARE)
+    confirmed = model.transform(hashing.transform(candidates.where(F.col("notice_share") >= CONFIRMING_SHARE)))
+    found = confirmed.withColumn("family", F.element_at(F.lit(families), F.col("prediction").cast("int") + 1)).where(F.col("family") == F.col("told"))
     lines_found = F.max("alone").over(Window.partitionBy("row", "told", "passage"))
     return found.withColumn("lines_found", lines_found).where(F.col("alone") | ~F.col("lines_found")).select(
-        "doc_id", "paragraph_no", "family", F.col("best").alias("probability"), "notice_share", "paragraph")
+        "doc_id", "paragraph_no", "family", F.array_max(vector_to_array("probability")).alias("probability"), "notice_share", "paragraph")

@@ -265,6 +265,20 @@ def test_license_texts_and_headers(spark):
         (0, "All-rights-reserved"), (1, "CC-BY-SA"), (2, "GPL"), (3, "GPL"), (4, "MIT"), (5, "MIT"), (6, "All-rights-reserved"), (6, "BSD"), (8, "LGPL"), (9, "CC-BY"), (9, "MIT")]
 
 
+def test_license_classifier_learns_from_every_other_line(spark):
+    """Of all lines with a telling word pair, only those of notices are left out, also where a notice runs over several lines."""
+    like = "The cat of the house slept under the old table"
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    texts = [like] * 2500 + [f"{like} {k}th{chr(97 + k)}" for k in range(20)] + ["Released under the MIT License.", gpl, "Rivers and hills", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    other = licenses.other_paragraphs(licenses._with_share(licenses._candidates(docs)))
+    copies = {r.paragraph: r.n for r in other.collect()}
+    per_line = copies[like] // 2500
+    assert per_line >= 1 and copies == {like: 2500 * per_line} | {f"{like} {k}th{chr(97 + k)}": per_line for k in range(20)}
+    assert sorted((r.doc_id, r.family) for r in licenses.find_licenses(docs).collect()) == [(2520, "MIT"), (2521, "GPL")]
+
+
 def test_toxicity_of_documents_not_learned_from(spark):
     random.seed(4)
     # Insults here are made up for the test.
