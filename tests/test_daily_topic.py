@@ -31,6 +31,17 @@ def test_each_message_lands_once(spark, odd_dir, scratch_dir):
     assert_same(D.land_new_messages(spark, scratch_dir), Q.LANDED_ONCE_SQL, odd_dir)
 
 
+def test_a_run_reads_only_what_is_new(spark, odd_dir, scratch_dir, monkeypatch):
+    """Every append renews the source's ``_SUCCESS`` mark; that alone does not make it another source."""
+    sizes, land = [], D.land_messages
+    monkeypatch.setattr(D, "land_messages", lambda batch, *rest: sizes.append(batch.count()) or land(batch, *rest))
+    parts = days_of(spark.read.parquet(f"{odd_dir}/tx_topic.parquet"))[:2]
+    for instalment in parts:
+        instalment.write.mode("append").parquet(f"{scratch_dir}/tx_topic.parquet")
+        D.land_new_messages(spark, scratch_dir)
+    assert sizes == [instalment.count() for instalment in parts]
+
+
 def test_a_batch_may_land_again(spark, odd_dir, scratch_dir):
     """Also after a stop between the quarantine and the messages, and with the later copy of a message first."""
     topic = spark.read.parquet(f"{odd_dir}/tx_topic.parquet")
