@@ -76,6 +76,17 @@ def test_cells_stay_within_their_bound(spark, monkeypatch):
     assert {tuple(r) for r in again.collect()} == {tuple(r.values()) for r in cells.select(["f0", "f1", "f2", "label", "n"]).to_pylist()}
 
 
+def test_many_borders_are_searched(spark):
+    """The search gives the number that comparisons with every border give, in a plan that does not grow with the borders."""
+    values = [None, float("nan"), float("inf"), float("-inf"), -0.0, 0.0, *[k / 4 for k in range(-50, 50)]]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    few, many = (boosting.with_range_numbers(rows, ["v"], [[k / 2 for k in range(-n, n)]], ["found"]) for n in (4, 20))
+    compared = many.withColumn("expected", boosting.range_number(F.col("v"), [k / 2 for k in range(-20, 20)])).collect()
+    assert len(compared) == len(values) and all(r["found"] == r["expected"] for r in compared)
+    size = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(">")
+    assert size(few) == size(many)
+
+
 def test_boosted_job_end_to_end(spark, odd_dir, scratch_dir):
     """Tuned on few candidates: metrics, the search table, importances, a saved model and daily predictions."""
     scored = spark.read.parquet(f"{odd_dir}/scored_transactions.parquet")
