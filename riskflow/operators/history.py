@@ -23,10 +23,12 @@ def attach_history(payments: DataFrame, recent: int = 5) -> DataFrame:
     ``recent`` is the reach in seconds of ``prior_count_<recent>s``.
     """
     columns, reach = payments.columns, recent * SECOND
+    timed = payments.withColumn("_at", F.unix_micros("timestamp_utc")).withColumn("_hour", F.floor(F.col("_at") / F.lit(HOUR)))
     # Amounts are summed as differences from the user's first one: equal amounts deviate by exactly 0, and later payments change nothing.
-    first = payments.groupBy("user_id").agg(F.min(F.struct("timestamp_utc", "amount"))["amount"].alias("_first"))
-    rows = (payments.join(first, "user_id").withColumn("_at", F.unix_micros("timestamp_utc"))
-            .withColumns({"_hour": F.floor(F.col("_at") / F.lit(HOUR)), "_off": F.col("amount") - F.col("_first")}))
+    # It is looked up by user and hour, since a join by user would bring all payments of a user into one task.
+    first = timed.groupBy("user_id", "_hour").agg(F.min(F.struct("timestamp_utc", "amount")).alias("_start")).select(
+        "user_id", "_hour", F.min("_start").over(Window.partitionBy("user_id"))["amount"].alias("_first"))
+    rows = timed.join(first, ["user_id", "_hour"]).withColumn("_off", F.col("amount") - F.col("_first"))
 
     before = Window.partitionBy("user_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = rows.groupBy("user_id", "_hour").agg(

@@ -45,6 +45,13 @@ def test_history_across_hours_and_at_one_instant(spark):
     assert attach_history(rows.where(F.lit(False))).count() == 0
 
 
+def test_history_spreads_the_payments_of_one_user(spark):
+    """No join brings all payments of a user into one task: each also goes by the hour."""
+    rows = spark.sql("SELECT 'u' AS user_id, 1.0D AS amount, 'm' AS merchant, timestamp_micros(id * 600000000) AS timestamp_utc FROM range(60)")
+    joins = [line for line in attach_history(rows)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and all("_hour" in line for line in joins)
+
+
 def test_drift_of_equal_moved_and_missing_weeks(spark):
     rows = spark.createDataFrame([(0, 1.0, 1), (0, 2.0, 1), (2, 2.0, 9), (2, 1.0, 9), (5, 1.0, 1)], "week int, same double, moved int")
     got = {(r["week"], r["feature"]): (r["rows"], r["earlier_rows"], r["distance"]) for r in drift_by_period(rows, "week", ["same", "moved"]).collect()}
